@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.functions.keys import title_key
-from linkgraph.operators.links import link_counts, link_edges
+from linkgraph.operators.links import COUNTS_SQL, EDGES_SQL, link_counts, link_edges
+from linkgraph.operators.pages import CURRENT_ARTICLES_SQL
 
 DEGREE_COLUMNS = ["page_id", "page_title", "time_stamp", "out_degree", "in_degree"]
 
@@ -81,11 +82,15 @@ def incoming_links(articles: DataFrame, salt_buckets: int = 64) -> DataFrame:
         F.col("page_title").alias("source_title"),
         F.pmod(F.xxhash64("page_id"), F.lit(salt_buckets)).alias("salt"),
     )
+    # Titles travel wrapped in a struct: collect_list skips null values, and
+    # a linking article without a title still counts as one entry.
     partial = edges.groupBy("link", "salt").agg(
-        F.array_sort(F.collect_list("source_title")).alias("titles")
+        F.array_sort(F.collect_list(F.struct("source_title"))).alias("titles")
     )
     merged = partial.groupBy("link").agg(
-        F.array_sort(F.flatten(F.collect_list("titles"))).alias("incoming")
+        F.array_sort(
+            F.transform(F.flatten(F.collect_list("titles")), lambda t: t["source_title"])
+        ).alias("incoming")
     )
     return articles.join(merged, articles["page_title"] == merged["link"]).select(
         "page_id", "page_title", "incoming", F.size("incoming").cast("bigint").alias("in_degree")
@@ -171,3 +176,94 @@ def case_variant_targets(articles: DataFrame) -> DataFrame:
     misses = counts.join(exact, "link", "left_anti").withColumn("key", title_key(F.col("link")))
     keyed = articles.groupBy(title_key(F.col("page_title")).alias("key")).agg(F.min("page_id").alias("page_id"))
     return misses.join(keyed, "key").select("link", "page_id", "in_degree")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+_BASE = CURRENT_ARTICLES_SQL + COUNTS_SQL
+_DEG = "page_id, page_title, time_stamp, out_degree, in_degree"
+
+PAGE_DEGREES_SQL = _BASE + f"\nSELECT {_DEG} FROM articles JOIN counts ON page_title = link"
+PAGE_DEGREES_WITH_ORPHANS_SQL = (
+    _BASE
+    + "\nSELECT page_id, page_title, time_stamp, out_degree, coalesce(in_degree, 0) AS in_degree"
+    + " FROM articles LEFT JOIN counts ON page_title = link"
+)
+RESOLVE_EDGES_SQL = (
+    CURRENT_ARTICLES_SQL
+    + EDGES_SQL
+    + "\nSELECT e.page_id, a.page_id AS link_id, a.page_title FROM edges e JOIN articles a ON e.link = a.page_title"
+)
+CITATION_COUNTS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + EDGES_SQL
+    + "\nSELECT a.page_id AS link_id, count(*) AS in_degree FROM edges e JOIN articles a ON e.link = a.page_title GROUP BY a.page_id"
+)
+PAGE_DEGREES_BY_ID_SQL = PAGE_DEGREES_SQL
+INCOMING_LINKS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + EDGES_SQL
+    + """
+SELECT a.page_id, a.page_title, list_sort(list(e.page_title)) AS incoming, count(*) AS in_degree
+FROM edges e JOIN articles a ON e.link = a.page_title GROUP BY a.page_id, a.page_title"""
+)
+ORPHAN_ARTICLES_SQL = (
+    CURRENT_ARTICLES_SQL
+    + EDGES_SQL
+    + "\nSELECT page_id, page_title, time_stamp FROM articles a WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.link = a.page_title)"
+)
+WANTED_PAGES_SQL = (
+    _BASE
+    + "\nSELECT link, in_degree FROM counts WHERE NOT EXISTS (SELECT 1 FROM current_pages p WHERE p.ns = 0 AND p.page_title = counts.link)"
+)
+DEAD_END_ARTICLES_SQL = CURRENT_ARTICLES_SQL + "\nSELECT page_id, page_title, time_stamp FROM articles WHERE out_degree = 0"
+SELF_LINKS_SQL = CURRENT_ARTICLES_SQL + "\nSELECT page_id, page_title FROM articles WHERE list_contains(links, page_title)"
+RECIPROCAL_LINKS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + """
+SELECT DISTINCT a.page_id AS page_id_a, a.page_title AS title_a, b.page_id AS page_id_b, b.page_title AS title_b
+FROM articles a JOIN articles b ON a.page_id < b.page_id
+WHERE list_contains(a.links, b.page_title) AND list_contains(b.links, a.page_title)"""
+)
+PAGE_DEGREES_VIA_REDIRECTS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + EDGES_SQL
+    + """,
+resolution AS (
+  SELECT page_title AS title, page_id AS resolved_id FROM articles
+  UNION ALL
+  SELECT r.page_title, a.page_id FROM current_pages r JOIN articles a ON a.page_title = r.redirect_title
+  WHERE r.ns = 0 AND r.is_redirect AND NOT EXISTS (SELECT 1 FROM articles x WHERE x.page_title = r.page_title)),
+resolved AS (SELECT DISTINCT e.page_id, r.resolved_id FROM edges e JOIN resolution r ON e.link = r.title)
+SELECT a.page_id, a.page_title, count(*) AS in_degree FROM resolved JOIN articles a ON a.page_id = resolved.resolved_id
+GROUP BY a.page_id, a.page_title"""
+)
+_KEY = "lower(trim(regexp_replace(replace({0}, '_', ' '), ' +', ' ', 'g')))"
+CASE_VARIANT_TARGETS_SQL = (
+    _BASE
+    + f"""
+SELECT c.link, min(a.page_id) AS page_id, any_value(c.in_degree) AS in_degree
+FROM counts c JOIN articles a ON {_KEY.format('c.link')} = {_KEY.format('a.page_title')}
+WHERE NOT EXISTS (SELECT 1 FROM articles x WHERE x.page_title = c.link)
+GROUP BY c.link"""
+)
+EXTRACT_LINKS_NAMESPACE_AWARE_SQL = (
+    CURRENT_ARTICLES_SQL
+    + r"""
+SELECT page_id, list_sort(list_distinct(list_filter(
+  list_transform(regexp_extract_all(coalesce("text", ''), '\[\[([^\[\]]+)\]\]', 1), lambda x: split_part(x, '|', 1)),
+  lambda t: NOT (contains(t, ':') AND (
+    lower(split_part(t, ':', 1)) IN ('talk', 'user', 'project', 'file', 'image', 'media', 'template',
+                                     'category', 'help', 'portal', 'special')
+    OR regexp_full_match(split_part(t, ':', 1), '[a-z]{2,3}')))))) AS links
+FROM articles"""
+)
+EXTRACT_LINKS_NORMALIZED_SQL = (
+    CURRENT_ARTICLES_SQL
+    + """
+SELECT page_id, list_sort(list_distinct(list_filter(list_transform(links, lambda x:
+    upper(left(trim(regexp_replace(replace(split_part(x, '#', 1), '_', ' '), ' +', ' ', 'g')), 1))
+    || substr(trim(regexp_replace(replace(split_part(x, '#', 1), '_', ' '), ' +', ' ', 'g')), 2)),
+  lambda y: y <> ''))) AS links
+FROM articles"""
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgraph.functions.wikitext import link_tokens
+from linkgraph.operators.pages import CURRENT_ARTICLES_SQL
 
 PERMALINK_BASE = "https://lorawiki.example/?curid="
 
@@ -104,3 +105,36 @@ def token_counts(articles: DataFrame) -> DataFrame:
         .groupBy("link")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+EXTRACT_LINKS_SQL = CURRENT_ARTICLES_SQL + "\nSELECT page_id, links FROM articles"
+OUT_DEGREE_SQL = CURRENT_ARTICLES_SQL + "\nSELECT page_id, out_degree FROM articles"
+TITLE_LOOKUP_SQL = CURRENT_ARTICLES_SQL + "\nSELECT page_id AS link_id, page_title FROM articles"
+EDGES_SQL = ",\nedges AS (SELECT page_id, page_title, unnest(links) AS link FROM articles)"
+LINK_EDGES_SQL = CURRENT_ARTICLES_SQL + EDGES_SQL + "\nSELECT page_id, page_title, link FROM edges"
+COUNTS_SQL = EDGES_SQL + ",\ncounts AS (SELECT link, count(*) AS in_degree FROM edges GROUP BY link)"
+LINK_COUNTS_SQL = CURRENT_ARTICLES_SQL + COUNTS_SQL + "\nSELECT link, in_degree FROM counts"
+TOP_LINK_TARGETS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + COUNTS_SQL
+    + """
+SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, link) AS INTEGER) AS rank, link, in_degree
+FROM counts ORDER BY in_degree DESC, link LIMIT 10"""
+)
+LINK_PREVIEW_SQL = (
+    CURRENT_ARTICLES_SQL + "\nSELECT page_id, array_to_string(links[1:100], ', ') AS preview FROM articles"
+)
+PAGE_PERMALINKS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + "\nSELECT page_id, page_title, 'https://lorawiki.example/?curid=' || CAST(page_id AS VARCHAR) AS permalink FROM articles"
+)
+TOKENS_SQL = r""",
+tokens AS (
+  SELECT page_id, CAST(generate_subscripts(t, 1) AS INTEGER) AS ordinal, unnest(t) AS token
+  FROM (SELECT page_id, regexp_extract_all(coalesce("text", ''), '\[\[[^\[\]]+\]\]') AS t FROM articles))"""
+EXTRACT_LINK_TOKENS_SQL = CURRENT_ARTICLES_SQL + TOKENS_SQL + "\nSELECT page_id, ordinal, token FROM tokens"
+TOKEN_COUNTS_SQL = (
+    CURRENT_ARTICLES_SQL + TOKENS_SQL + "\nSELECT token AS link, count(*) AS occurrences FROM tokens GROUP BY token"
+)

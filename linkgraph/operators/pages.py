@@ -66,8 +66,20 @@ def flatten_rows(raw: DataFrame) -> DataFrame:
 
 
 def newest_first() -> list[Column]:
-    """Version order: latest time_stamp first (null oldest), then greatest revision id."""
-    return [F.col("time_stamp").desc_nulls_last(), F.col("revision_id").desc_nulls_last()]
+    """Version order: latest time_stamp first (null oldest), then greatest revision id.
+
+    Copies equal in both should be the same page, but loads do deliver such
+    copies with the text deleted in one of them; the later load wins, then
+    the copy whose text is present, then the greatest shard name, so the
+    choice never depends on partitioning.
+    """
+    return [
+        F.col("time_stamp").desc_nulls_last(),
+        F.col("revision_id").desc_nulls_last(),
+        F.col("loaded_at").desc_nulls_last(),
+        F.col("deleted").asc_nulls_last(),
+        F.col("shard").desc_nulls_last(),
+    ]
 
 
 def keep_newest(rows: DataFrame, key: str = "page_id", order: list[Column] | None = None) -> DataFrame:
@@ -239,3 +251,90 @@ def shard_overlap_report(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+# --- reference SQL ------------------------------------------------------------
+# The same rules stated in plain SQL (DuckDB dialect, input tables as views
+# named after them).  Tests run these over small inputs and compare.
+
+PAGE_ROWS_SQL = r"""page_rows AS (
+  SELECT id AS page_id, ns, title AS page_title, redirect IS NOT NULL AS is_redirect,
+         redirect._title AS redirect_title, r.id AS revision_id, r."timestamp" AS "timestamp",
+         CASE WHEN r."text"._deleted IS NULL THEN r."text"._VALUE END AS "text",
+         coalesce(r."text"._deleted IS NOT NULL, false) AS deleted,
+         CASE WHEN regexp_full_match(r."timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+              THEN try_strptime(r."timestamp", '%Y-%m-%dT%H:%M:%SZ') END AS time_stamp,
+         shard, loaded_at
+  FROM (SELECT *, list_max(revision) AS r FROM wiki_pages)
+  WHERE _corrupt_record IS NULL AND id IS NOT NULL)"""
+
+LINKS_SQL = r"""list_sort(list_distinct(list_transform(
+    list_filter(regexp_extract_all(coalesce("text", ''), '\[\[([^\[\]]+)\]\]', 1), lambda x: NOT contains(x, ':')),
+    lambda x: split_part(x, '|', 1))))"""
+
+CURRENT_PAGES_SQL = (
+    "WITH "
+    + PAGE_ROWS_SQL
+    + r""",
+current_pages AS (
+  SELECT * EXCLUDE (_v) FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id
+      ORDER BY time_stamp DESC NULLS LAST, revision_id DESC NULLS LAST,
+               loaded_at DESC NULLS LAST, deleted ASC NULLS LAST, shard DESC NULLS LAST) AS _v
+    FROM page_rows) WHERE _v = 1)"""
+)
+
+CURRENT_ARTICLES_SQL = (
+    CURRENT_PAGES_SQL
+    + f""",
+articles AS (
+  SELECT *, CAST(len(links) AS BIGINT) AS out_degree FROM (
+    SELECT page_id, page_title, revision_id, time_stamp, "text", {LINKS_SQL} AS links
+    FROM current_pages WHERE ns = 0 AND NOT is_redirect))"""
+)
+
+MAIN_ARTICLES_SQL = """SELECT id, title, shard, loaded_at FROM wiki_pages
+WHERE _corrupt_record IS NULL AND ns = 0 AND redirect IS NULL"""
+
+ARTICLE_TEXT_SQL = r"""SELECT id AS page_id, title AS page_title, r.id AS revision_id, r."timestamp" AS "timestamp",
+  CASE WHEN r."text"._deleted IS NULL THEN r."text"._VALUE END AS "text",
+  CASE WHEN regexp_full_match(r."timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+       THEN try_strptime(r."timestamp", '%Y-%m-%dT%H:%M:%SZ') END AS time_stamp
+FROM (SELECT *, list_max(revision) AS r FROM wiki_pages)
+WHERE _corrupt_record IS NULL AND ns = 0 AND redirect IS NULL"""
+
+PAGE_CATALOG_SQL = f"SELECT DISTINCT page_id, page_title, time_stamp FROM ({ARTICLE_TEXT_SQL})"
+
+DEDUPE_PAGES_SQL = (
+    CURRENT_PAGES_SQL
+    + "\nSELECT page_id, ns, page_title, is_redirect, revision_id, time_stamp FROM current_pages"
+)
+
+READ_REVISIONS_SQL = """SELECT r.id AS revision_id, r."timestamp" AS "timestamp",
+  CASE WHEN r."text"._deleted IS NULL THEN r."text"._VALUE END AS "text",
+  coalesce(r."text"._deleted IS NOT NULL, false) AS deleted
+FROM (SELECT unnest(revision) AS r FROM wiki_pages)"""
+
+QUARANTINE_SQL = r"""SELECT id, shard, loaded_at, reason FROM (
+  SELECT id, shard, loaded_at, CASE
+    WHEN _corrupt_record IS NOT NULL THEN 'corrupt'
+    WHEN id IS NULL THEN 'missing_id'
+    WHEN revision IS NULL OR len(revision) = 0 THEN 'no_revision'
+    WHEN NOT coalesce(regexp_full_match(list_max(revision)."timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z'), false)
+      OR try_strptime(list_max(revision)."timestamp", '%Y-%m-%dT%H:%M:%SZ') IS NULL THEN 'bad_timestamp'
+    END AS reason
+  FROM wiki_pages) WHERE reason IS NOT NULL"""
+
+NAMESPACE_CENSUS_SQL = (
+    CURRENT_PAGES_SQL
+    + "\nSELECT ns, is_redirect, count(*) AS pages FROM current_pages GROUP BY ns, is_redirect"
+)
+
+SHARD_OVERLAP_SQL = (
+    "WITH "
+    + PAGE_ROWS_SQL
+    + """
+SELECT page_id, count(*) AS copies, count(DISTINCT shard) AS shards, count(DISTINCT revision_id) AS versions,
+  arg_max(revision_id, (time_stamp IS NOT NULL, time_stamp, revision_id)) AS kept_revision_id
+FROM page_rows GROUP BY page_id HAVING count(*) > 1"""
+)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.keys import search_key
 from linkgraph.functions.times import midnight_of, strict_date
-from linkgraph.operators.links import PERMALINK_BASE, permalink, with_rank
+from linkgraph.operators.links import COUNTS_SQL, PERMALINK_BASE, permalink, with_rank
+from linkgraph.operators.pages import CURRENT_ARTICLES_SQL
 
 DEFAULT_START = "2008-01-01"
 DEFAULT_END = "2019-07-01"
@@ -259,3 +260,94 @@ def stale_popular_by_request(degrees: DataFrame, requests: DataFrame, k: int = 1
     return valid.join(ranked, ["start_ts", "end_ts"]).select(
         "request_id", F.col("rank").cast("int"), "page_id", "page_title", "time_stamp", "in_degree", "out_degree"
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+_IN_RANGE = "time_stamp BETWEEN TIMESTAMP '2008-01-01 00:00:00' AND TIMESTAMP '2019-07-01 00:00:00'"
+_DEGREES = (
+    CURRENT_ARTICLES_SQL
+    + COUNTS_SQL
+    + ",\ndegrees AS (SELECT a.*, c.in_degree FROM articles a JOIN counts c ON a.page_title = c.link)"
+    + ",\nall_degrees AS (SELECT a.*, coalesce(c.in_degree, 0) AS in_degree FROM articles a LEFT JOIN counts c ON a.page_title = c.link)"
+)
+
+EDITED_BETWEEN_SQL = CURRENT_ARTICLES_SQL + f"\nSELECT page_id, page_title, time_stamp FROM articles WHERE {_IN_RANGE}"
+STALE_POPULAR_PAGES_SQL = (
+    _DEGREES
+    + f"""
+SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, page_id) AS INTEGER) AS rank,
+  page_id, page_title, time_stamp, out_degree, in_degree
+FROM degrees WHERE {_IN_RANGE} ORDER BY in_degree DESC, page_id LIMIT 100"""
+)
+MONTHLY_FRESHNESS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + "\nSELECT date_trunc('month', time_stamp) AS month, count(*) AS frequency FROM articles GROUP BY 1"
+)
+DAILY_FRESHNESS_SQL = (
+    CURRENT_ARTICLES_SQL
+    + f"\nSELECT date_trunc('day', time_stamp) AS day, count(*) AS frequency FROM articles WHERE {_IN_RANGE} GROUP BY 1 ORDER BY 1 LIMIT 20"
+)
+RANDOM_PAGES_SQL = (
+    CURRENT_ARTICLES_SQL
+    + "\nSELECT page_id, page_title FROM articles ORDER BY md5('42:' || CAST(page_id AS VARCHAR)), page_id LIMIT 1"
+)
+STALENESS_BY_YEAR_SQL = (
+    _DEGREES
+    + """
+SELECT CAST(year(time_stamp) AS INTEGER) AS edit_year, count(*) AS articles,
+  count(*) FILTER (WHERE in_degree > 0) AS linked_articles, CAST(sum(in_degree) AS BIGINT) AS total_in_degree
+FROM all_degrees GROUP BY 1"""
+)
+TOP_STALE_PER_YEAR_SQL = (
+    _DEGREES
+    + """
+SELECT * FROM (
+  SELECT CAST(year(time_stamp) AS INTEGER) AS edit_year,
+    CAST(row_number() OVER (PARTITION BY year(time_stamp) ORDER BY in_degree DESC, page_id) AS INTEGER) AS rank,
+    page_id, page_title, time_stamp, in_degree
+  FROM degrees WHERE time_stamp IS NOT NULL) WHERE rank <= 10"""
+)
+IN_DEGREE_HISTOGRAM_SQL = _DEGREES + "\nSELECT in_degree, count(*) AS articles FROM all_degrees GROUP BY in_degree"
+FIND_PAGE_SQL = (
+    _DEGREES
+    + """
+SELECT page_id, page_title, time_stamp, out_degree, in_degree FROM degrees
+WHERE page_title IN (SELECT query FROM title_searches WHERE query IS NOT NULL)"""
+)
+ANSWER_TITLE_SEARCHES_SQL = (
+    _DEGREES
+    + """,
+searches AS (SELECT DISTINCT ON (search_id) search_id, searched_at, query FROM title_searches),
+lookup AS (SELECT DISTINCT ON (page_title) * FROM degrees ORDER BY page_title, page_id)
+SELECT s.search_id, s.searched_at, s.query, l.page_id IS NOT NULL AS found, l.page_id, l.page_title, l.time_stamp,
+  l.out_degree, l.in_degree, array_to_string(l.links[1:100], ', ') AS preview,
+  CASE WHEN l.page_id IS NOT NULL THEN 'https://lorawiki.example/?curid=' || CAST(l.page_id AS VARCHAR) END AS permalink
+FROM searches s LEFT JOIN lookup l ON s.query = l.page_title"""
+)
+_SKEY = "lower(trim(regexp_replace(replace(nfc_normalize({0}), '_', ' '), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')))"
+SEARCH_MISS_REPORT_SQL = (
+    CURRENT_ARTICLES_SQL
+    + f""",
+searches AS (SELECT DISTINCT ON (search_id) search_id, query FROM title_searches),
+misses AS (SELECT query, count(*) AS searches FROM searches WHERE query IS NOT NULL
+  AND query NOT IN (SELECT page_title FROM articles WHERE page_title IS NOT NULL) GROUP BY query),
+keyed AS (SELECT {_SKEY.format('page_title')} AS key, arg_min(page_title, page_id) AS suggestion FROM articles GROUP BY 1)
+SELECT m.query, m.searches, k.suggestion FROM misses m LEFT JOIN keyed k ON {_SKEY.format('m.query')} = k.key"""
+)
+STALE_POPULAR_BY_REQUEST_SQL = (
+    _DEGREES
+    + r""",
+valid AS (
+  SELECT request_id, CAST(start_date AS DATE)::TIMESTAMP AS s, CAST(end_date AS DATE)::TIMESTAMP AS e FROM (
+    SELECT request_id,
+      CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(start_date, '%Y-%m-%d') END AS start_date,
+      CASE WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(end_date, '%Y-%m-%d') END AS end_date
+    FROM range_requests)
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date)
+SELECT * FROM (
+  SELECT v.request_id,
+    CAST(row_number() OVER (PARTITION BY v.request_id ORDER BY d.in_degree DESC, d.page_id) AS INTEGER) AS rank,
+    d.page_id, d.page_title, d.time_stamp, d.in_degree, d.out_degree
+  FROM valid v JOIN degrees d ON d.time_stamp BETWEEN v.s AND v.e) WHERE rank <= 100"""
+)
