@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.wikitext import namespace_aware_targets, normalized_targets
 from linkgraph.operators import degrees as deg
+from linkgraph.operators import graph as gr
+from linkgraph.operators import harvest as hv
+from linkgraph.operators import history as hist
 from linkgraph.operators import links as lk
 from linkgraph.operators import pages as pg
 from linkgraph.operators import reports as rp
+from linkgraph.operators import sketches as sk
 from linkgraph.session import ensure_utc
 from linkgraph.sources.tables import read_table
 
@@ -243,3 +247,93 @@ def search_miss_report(spark: SparkSession, base: str) -> DataFrame:
 def stale_popular_by_request(spark: SparkSession, base: str) -> DataFrame:
     degrees = deg.page_degrees(_articles(spark, base))
     return rp.stale_popular_by_request(degrees, read_table(spark, base, "range_requests"))
+
+
+# --- history dumps ---------------------------------------------------------
+
+
+def _history(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, base, "revision_history")
+
+
+def revision_text(spark: SparkSession, base: str) -> DataFrame:
+    return hist.revision_text(_history(spark, base))
+
+
+def ingest_history_dump(spark: SparkSession, base: str) -> DataFrame:
+    return hist.flat_revisions(_history(spark, base))
+
+
+def link_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    return hist.link_lifetimes(hist.lifetime_revisions(_history(spark, base)))
+
+
+def link_churn_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return hist.link_churn_monthly(hist.link_lifetimes(hist.lifetime_revisions(_history(spark, base))))
+
+
+def revision_activity(spark: SparkSession, base: str) -> DataFrame:
+    return hist.revision_activity(_history(spark, base))
+
+
+def current_from_history(spark: SparkSession, base: str) -> DataFrame:
+    return hist.current_from_history(_history(spark, base))
+
+
+# --- dump manifests ----------------------------------------------------------
+
+
+def _listings(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "dump_index")
+
+
+def harvest_hrefs(spark: SparkSession, base: str) -> DataFrame:
+    return hv.harvest_hrefs(_listings(spark, base))
+
+
+def match_resources(spark: SparkSession, base: str) -> DataFrame:
+    return hv.match_resources(hv.harvest_hrefs(_listings(spark, base)))
+
+
+def build_manifest(spark: SparkSession, base: str) -> DataFrame:
+    return hv.build_manifest(hv.match_resources(hv.harvest_hrefs(_listings(spark, base))))
+
+
+def manifest_destinations(spark: SparkSession, base: str) -> DataFrame:
+    manifest = hv.build_manifest(hv.match_resources(hv.harvest_hrefs(_listings(spark, base))))
+    return hv.manifest_destinations(manifest)
+
+
+def harvest_dump_manifest(spark: SparkSession, base: str) -> DataFrame:
+    return hv.harvest_dump_manifest(_listings(spark, base))
+
+
+# --- estimates -----------------------------------------------------------------
+
+
+def approx_distinct_targets(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_distinct_targets(_articles(spark, base))
+
+
+def approx_top_link_targets(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_top_link_targets(_articles(spark, base))
+
+
+def approx_edit_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_edit_age_quantiles(_articles(spark, base))
+
+
+# --- graph algorithms ---------------------------------------------------------
+
+
+def link_rank(spark: SparkSession, base: str) -> DataFrame:
+    return gr.link_rank(_articles(spark, base))
+
+
+def hops_from_page(spark: SparkSession, base: str) -> DataFrame:
+    return gr.hops_from_page(_articles(spark, base))
+
+
+def link_components(spark: SparkSession, base: str) -> DataFrame:
+    return gr.link_components(_articles(spark, base))
