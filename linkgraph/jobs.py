@@ -21,6 +21,10 @@ from linkgraph.operators import links as lk
 from linkgraph.operators import pages as pg
 from linkgraph.operators import reports as rp
 from linkgraph.operators import sketches as sk
+from linkgraph.plans import history as hplan
+from linkgraph.plans import ingest as ing
+from linkgraph.plans import publish as pub
+from linkgraph.plans.store import Store, scratch_store
 from linkgraph.session import ensure_utc
 from linkgraph.sources.tables import read_table
 
@@ -88,8 +92,9 @@ def link_edges(spark: SparkSession, base: str) -> DataFrame:
     return lk.link_edges(_articles(spark, base))
 
 
-def link_counts(spark: SparkSession, base: str) -> DataFrame:
-    return lk.link_counts(_articles(spark, base))
+def link_counts(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Counts per target string, stored as the link-count table."""
+    return ing.store_link_counts(_articles(spark, base), _store(spark, "link-counts", store))
 
 
 def top_link_targets(spark: SparkSession, base: str) -> DataFrame:
@@ -108,8 +113,10 @@ def extract_link_tokens(spark: SparkSession, base: str) -> DataFrame:
     return lk.link_token_rows(_articles(spark, base, article_columns=lk.token_columns()))
 
 
-def token_counts(spark: SparkSession, base: str) -> DataFrame:
-    return lk.token_counts(_articles(spark, base, article_columns=lk.token_columns()))
+def token_counts(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Raw token occurrences, replacing the stored token-count table."""
+    counts = lk.token_counts(_articles(spark, base, article_columns=lk.token_columns()))
+    return ing.store_token_counts(counts, _store(spark, "token-counts", store))
 
 
 def extract_links_namespace_aware(spark: SparkSession, base: str) -> DataFrame:
@@ -261,12 +268,16 @@ def revision_text(spark: SparkSession, base: str) -> DataFrame:
     return hist.revision_text(_history(spark, base))
 
 
-def ingest_history_dump(spark: SparkSession, base: str) -> DataFrame:
-    return hist.flat_revisions(_history(spark, base))
+def ingest_history_dump(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Store flat revisions and link lifetimes; return the stored revisions."""
+    revisions, _ = hplan.ingest_history_dump(_history(spark, base), _store(spark, "history", store))
+    return revisions
 
 
-def link_lifetimes(spark: SparkSession, base: str) -> DataFrame:
-    return hist.link_lifetimes(hist.lifetime_revisions(_history(spark, base)))
+def link_lifetimes(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Link lifetimes, stored as the table keyed by (article_id, link_name)."""
+    revisions = hist.lifetime_revisions(_history(spark, base))
+    return hplan.store_link_lifetimes(revisions, _store(spark, "lifetimes", store))
 
 
 def link_churn_monthly(spark: SparkSession, base: str) -> DataFrame:
@@ -337,3 +348,46 @@ def hops_from_page(spark: SparkSession, base: str) -> DataFrame:
 
 def link_components(spark: SparkSession, base: str) -> DataFrame:
     return gr.link_components(_articles(spark, base))
+
+
+# --- loads that store tables ---------------------------------------------------
+# Without a store of their own, these write to a new folder under the
+# session's shared checkpoint folder and return what they stored.
+
+
+def _store(spark: SparkSession, name: str, store: Store | None) -> Store:
+    return store if store is not None else scratch_store(spark, name)
+
+
+def ingest_current_dump(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    return ing.ingest_current_dump(_raw(spark, base), _store(spark, "ingest", store))
+
+
+def build_page_degrees(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    store = _store(spark, "degrees", store)
+    if not store.exists("pages"):
+        ing.ingest_current_dump(_raw(spark, base), store)
+    return ing.build_page_degrees(store)
+
+
+def merge_batches(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    return ing.merge_batches(_raw(spark, base), _store(spark, "merge", store))
+
+
+def publish_jdbc_tables(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
+    """Publish pages, edges, link counts and page degrees; read degrees back.
+
+    Without a URL the tables go to an in-memory Derby database inside this
+    Spark process, which only this process can see.
+    """
+    store = _store(spark, "publish", None)
+    ing.ingest_current_dump(_raw(spark, base), store)
+    ing.build_page_degrees(store)
+    url = url or f"jdbc:derby:memory:{store.root.rsplit('/', 1)[-1]};create=true"
+    pub.publish_store(store, url)
+    return pub.read_published(spark, url, "page_degrees")
+
+
+def quarantine_report(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Store bad rows with their raw record; return counts per reason and shard."""
+    return ing.quarantine(_raw(spark, base), _store(spark, "quarantine", store))
