@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkgraph.operators.pages import CURRENT_PAGES_SQL
 from linkgraph.session import checkpoint_dir
 
 
@@ -131,3 +132,14 @@ def resolve_redirect_chains(pages: DataFrame, max_rounds: int | None = None) ->
         .cast("int")
         .alias("hops"),
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+REDIRECT_MAP_SQL = (
+    CURRENT_PAGES_SQL
+    + """
+SELECT r.page_id, r.page_title, r.redirect_title AS target,
+  (SELECT min(a.page_id) FROM current_pages a WHERE a.ns = 0 AND NOT a.is_redirect AND a.page_title = r.redirect_title) AS target_page_id
+FROM current_pages r WHERE r.is_redirect"""
+)

@@ -46,8 +46,8 @@ class Store:
                 found.append(int(name[2:]))
         return sorted(found)
 
-    def current_path(self, table: str) -> str | None:
-        versions = self._versions(table)
+    def current_path(self, table: str, at_most: int | None = None) -> str | None:
+        versions = [v for v in self._versions(table) if at_most is None or v <= at_most]
         return f"{self.table_root(table)}/v={versions[-1]}" if versions else None
 
     def exists(self, table: str) -> bool:
@@ -55,8 +55,9 @@ class Store:
 
     # -- read and write ------------------------------------------------------
 
-    def read(self, table: str) -> DataFrame:
-        path = self.current_path(table)
+    def read(self, table: str, at_most: int | None = None) -> DataFrame:
+        """The newest finished version (or the newest not above ``at_most``)."""
+        path = self.current_path(table, at_most)
         if path is None:
             raise FileNotFoundError(f"no finished version of table {table!r} under {self.root}")
         return self.spark.read.parquet(path)
@@ -72,6 +73,19 @@ class Store:
         self._made.append(path)
         return self.spark.read.parquet(path)
 
+    def write_at(self, table: str, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as exactly ``version`` of the table, replacing any earlier attempt.
+
+        Streaming jobs key versions by micro-batch id: a batch replayed after a
+        failure rewrites the same version from the same inputs.
+        """
+        path = f"{self.table_root(table)}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def exists_at(self, table: str, at_most: int) -> bool:
+        return self.current_path(table, at_most) is not None
+
     def prune(self, table: str, keep: int = 1) -> None:
         """Delete older versions of ``table`` that this store object wrote itself."""
         current = self.current_path(table)
