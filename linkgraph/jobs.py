@@ -25,7 +25,7 @@ from linkgraph.plans import history as hplan
 from linkgraph.plans import ingest as ing
 from linkgraph.plans import publish as pub
 from linkgraph.plans.store import Store, scratch_store
-from linkgraph.session import ensure_utc
+from linkgraph.session import checkpoint_dir, ensure_utc
 from linkgraph.sources.tables import read_table
 
 
@@ -34,8 +34,26 @@ def _raw(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "wiki_pages")
 
 
-def _articles(spark: SparkSession, base: str, **kwargs) -> DataFrame:
-    return pg.current_articles(_raw(spark, base), **kwargs)
+def _articles(spark: SparkSession, base: str, reuse: bool = False, **kwargs) -> DataFrame:
+    """Current articles with links.
+
+    With ``reuse`` (jobs that read the articles more than once, e.g. to count
+    links and then join the counts back) the table is materialised once with
+    ``checkpoint()`` into the shared checkpoint folder: the page text is then
+    scanned and its links extracted once, not once per use.  The stored rows
+    hold link arrays only, no text.
+    """
+    articles = pg.current_articles(_raw(spark, base), **kwargs)
+    if reuse:
+        checkpoint_dir(spark)
+        articles = articles.checkpoint()
+    return articles
+
+
+def _pages(spark: SparkSession, base: str, with_links: bool = False) -> DataFrame:
+    """Current pages of every namespace, materialised once for jobs that read them twice."""
+    checkpoint_dir(spark)
+    return pg.current_pages(_raw(spark, base), with_links=with_links).checkpoint()
 
 
 # --- raw rows --------------------------------------------------------------
@@ -133,35 +151,35 @@ def extract_links_normalized(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_degrees(spark: SparkSession, base: str) -> DataFrame:
-    return deg.page_degrees(_articles(spark, base))
+    return deg.page_degrees(_articles(spark, base, reuse=True))
 
 
 def page_degrees_with_orphans(spark: SparkSession, base: str) -> DataFrame:
-    return deg.page_degrees_with_orphans(_articles(spark, base))
+    return deg.page_degrees_with_orphans(_articles(spark, base, reuse=True))
 
 
 def resolve_edges(spark: SparkSession, base: str) -> DataFrame:
-    return deg.resolve_edges(_articles(spark, base))
+    return deg.resolve_edges(_articles(spark, base, reuse=True))
 
 
 def citation_counts(spark: SparkSession, base: str) -> DataFrame:
-    return deg.citation_counts(_articles(spark, base))
+    return deg.citation_counts(_articles(spark, base, reuse=True))
 
 
 def page_degrees_by_id(spark: SparkSession, base: str) -> DataFrame:
-    return deg.page_degrees_by_id(_articles(spark, base))
+    return deg.page_degrees_by_id(_articles(spark, base, reuse=True))
 
 
 def incoming_links(spark: SparkSession, base: str) -> DataFrame:
-    return deg.incoming_links(_articles(spark, base))
+    return deg.incoming_links(_articles(spark, base, reuse=True))
 
 
 def orphan_articles(spark: SparkSession, base: str) -> DataFrame:
-    return deg.orphan_articles(_articles(spark, base))
+    return deg.orphan_articles(_articles(spark, base, reuse=True))
 
 
 def wanted_pages(spark: SparkSession, base: str) -> DataFrame:
-    pages = pg.current_pages(_raw(spark, base), with_links=True)
+    pages = _pages(spark, base, with_links=True)
     return deg.wanted_pages(pages, pg.articles_of(pages).withColumn("out_degree", F.size("links")))
 
 
@@ -174,28 +192,28 @@ def self_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reciprocal_links(spark: SparkSession, base: str) -> DataFrame:
-    return deg.reciprocal_links(_articles(spark, base))
+    return deg.reciprocal_links(_articles(spark, base, reuse=True))
 
 
 def page_degrees_via_redirects(spark: SparkSession, base: str) -> DataFrame:
-    pages = pg.current_pages(_raw(spark, base), with_links=True)
+    pages = _pages(spark, base, with_links=True)
     return deg.page_degrees_via_redirects(pages, pg.articles_of(pages))
 
 
 def case_variant_targets(spark: SparkSession, base: str) -> DataFrame:
-    return deg.case_variant_targets(_articles(spark, base))
+    return deg.case_variant_targets(_articles(spark, base, reuse=True))
 
 
 def redirect_map(spark: SparkSession, base: str) -> DataFrame:
     from linkgraph.operators.redirects import redirect_map as build
 
-    return build(pg.current_pages(_raw(spark, base)))
+    return build(_pages(spark, base))
 
 
 def resolve_redirect_chains(spark: SparkSession, base: str) -> DataFrame:
     from linkgraph.operators.redirects import resolve_redirect_chains as build
 
-    return build(pg.current_pages(_raw(spark, base)))
+    return build(_pages(spark, base))
 
 
 # --- reports -----------------------------------------------------------------
@@ -206,7 +224,7 @@ def edited_between(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_popular_pages(spark: SparkSession, base: str) -> DataFrame:
-    return rp.stale_popular_pages(deg.page_degrees(_articles(spark, base)))
+    return rp.stale_popular_pages(deg.page_degrees(_articles(spark, base, reuse=True)))
 
 
 def monthly_freshness(spark: SparkSession, base: str) -> DataFrame:
@@ -222,15 +240,15 @@ def random_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staleness_by_year(spark: SparkSession, base: str) -> DataFrame:
-    return rp.staleness_by_year(deg.with_in_degree(_articles(spark, base), keep_unlinked=True))
+    return rp.staleness_by_year(deg.with_in_degree(_articles(spark, base, reuse=True), keep_unlinked=True))
 
 
 def top_stale_per_year(spark: SparkSession, base: str) -> DataFrame:
-    return rp.top_stale_per_year(deg.page_degrees(_articles(spark, base)))
+    return rp.top_stale_per_year(deg.page_degrees(_articles(spark, base, reuse=True)))
 
 
 def in_degree_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return rp.in_degree_histogram(deg.with_in_degree(_articles(spark, base), keep_unlinked=True))
+    return rp.in_degree_histogram(deg.with_in_degree(_articles(spark, base, reuse=True), keep_unlinked=True))
 
 
 def _searches(spark: SparkSession, base: str) -> DataFrame:
@@ -238,21 +256,21 @@ def _searches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def find_page(spark: SparkSession, base: str) -> DataFrame:
-    return rp.find_page(deg.page_degrees(_articles(spark, base)), _searches(spark, base))
+    return rp.find_page(deg.page_degrees(_articles(spark, base, reuse=True)), _searches(spark, base))
 
 
 def answer_title_searches(spark: SparkSession, base: str) -> DataFrame:
-    articles = _articles(spark, base)
+    articles = _articles(spark, base, reuse=True)
     degrees = deg.with_in_degree(articles)
     return rp.answer_title_searches(degrees, _searches(spark, base))
 
 
 def search_miss_report(spark: SparkSession, base: str) -> DataFrame:
-    return rp.search_miss_report(_articles(spark, base), _searches(spark, base))
+    return rp.search_miss_report(_articles(spark, base, reuse=True), _searches(spark, base))
 
 
 def stale_popular_by_request(spark: SparkSession, base: str) -> DataFrame:
-    degrees = deg.page_degrees(_articles(spark, base))
+    degrees = deg.page_degrees(_articles(spark, base, reuse=True))
     return rp.stale_popular_by_request(degrees, read_table(spark, base, "range_requests"))
 
 
@@ -339,15 +357,15 @@ def approx_edit_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def link_rank(spark: SparkSession, base: str) -> DataFrame:
-    return gr.link_rank(_articles(spark, base))
+    return gr.link_rank(_articles(spark, base, reuse=True))
 
 
 def hops_from_page(spark: SparkSession, base: str) -> DataFrame:
-    return gr.hops_from_page(_articles(spark, base))
+    return gr.hops_from_page(_articles(spark, base, reuse=True))
 
 
 def link_components(spark: SparkSession, base: str) -> DataFrame:
-    return gr.link_components(_articles(spark, base))
+    return gr.link_components(_articles(spark, base, reuse=True))
 
 
 # --- loads that store tables ---------------------------------------------------

@@ -20,8 +20,15 @@ from linkgraph.functions.times import parse_wiki_time
 from linkgraph.functions.wikitext import link_targets
 
 
-def newest_revision(revision: Column) -> Column:
-    """The revision element with the greatest id (null for a null or empty array)."""
+def newest_revision(revision: Column, ordered: bool = False) -> Column:
+    """The revision element with the greatest id (null for a null or empty array).
+
+    Structs compare field by field, so when the element's first field is the
+    id (``ordered``) ``array_max`` alone picks it; otherwise the elements are
+    first rebuilt with the id in front.
+    """
+    if ordered:
+        return F.array_max(revision)
     return F.array_max(
         F.transform(
             revision,
@@ -32,6 +39,13 @@ def newest_revision(revision: Column) -> Column:
     )
 
 
+def _id_first(raw: DataFrame) -> bool:
+    field = raw.schema["revision"].dataType
+    element = getattr(field, "elementType", None)
+    names = [f.name for f in getattr(element, "fields", [])]
+    return names == ["id", "timestamp", "text"]
+
+
 def is_valid() -> Column:
     return F.col("_corrupt_record").isNull() & F.col("id").isNotNull()
 
@@ -47,7 +61,7 @@ def flatten_rows(raw: DataFrame) -> DataFrame:
     Columns: page_id, ns, page_title, is_redirect, redirect_title,
     revision_id, timestamp, text, deleted, time_stamp, shard, loaded_at.
     """
-    rev = newest_revision(F.col("revision"))
+    rev = newest_revision(F.col("revision"), ordered=_id_first(raw))
     deleted = rev["text"]["_deleted"].isNotNull()
     return raw.select(
         F.col("id").alias("page_id"),
