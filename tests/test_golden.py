@@ -72,9 +72,9 @@ def test_normalized_rules(spark):
 
 def test_keys(spark):
     # Made-up searches: a decomposed u-umlaut, tabs, underscores.
-    df = spark.createDataFrame([("Zürich_\tTown  ",), ("  A__b ",)], "q string")
+    df = spark.createDataFrame([("Zu\u0308rich_\tTown  ",), ("  A__b ",)], "q string")
     got = [r.k for r in df.select(search_key(F.col("q")).alias("k")).collect()]
-    assert got == ["zürich town", "a b"]
+    assert got == ["z\u00fcrich town", "a b"]
     got = [r.k for r in df.select(title_key(F.col("q")).alias("k")).collect()]
     assert got[1] == "a b"
 
