@@ -292,14 +292,20 @@ def ingest_history_dump(spark: SparkSession, base: str, store: Store | None = No
     return revisions
 
 
+def _lifetime_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Collapsed, dated revisions with links, materialised once (no text)."""
+    checkpoint_dir(spark)
+    return hist.lifetime_revisions(_history(spark, base)).checkpoint()
+
+
 def link_lifetimes(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Link lifetimes, stored as the table keyed by (article_id, link_name)."""
-    revisions = hist.lifetime_revisions(_history(spark, base))
+    revisions = _lifetime_revisions(spark, base)
     return hplan.store_link_lifetimes(revisions, _store(spark, "lifetimes", store))
 
 
 def link_churn_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return hist.link_churn_monthly(hist.link_lifetimes(hist.lifetime_revisions(_history(spark, base))))
+    return hist.link_churn_monthly(hist.link_lifetimes(_lifetime_revisions(spark, base)))
 
 
 def revision_activity(spark: SparkSession, base: str) -> DataFrame:
