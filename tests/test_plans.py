@@ -66,7 +66,7 @@ def test_merging_a_batch_twice_changes_nothing(spark, scratch_dir):
     store = Store(spark, scratch_dir)
     keys = ing.batch_keys(raw)
     for key in keys + keys[:1]:
-        ing.merge_batch(raw.where(F.to_date("loaded_at") == F.lit(key)), store)
+        ing.merge_batch(raw.where(ing.loaded_on(key)), store)
     ing.write_derived(store)
     got = deg.with_in_degree(ing.stored_articles(store.read("pages")), store.read("link_counts"), keep_unlinked=True)
     want = deg.page_degrees_with_orphans(current_articles(raw))
