@@ -178,7 +178,7 @@ def case_variant_targets(articles: DataFrame) -> DataFrame:
     return misses.join(keyed, "key").select("link", "page_id", "in_degree")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ----------------------------------
 
 _BASE = CURRENT_ARTICLES_SQL + COUNTS_SQL
 _DEG = "page_id, page_title, time_stamp, out_degree, in_degree"

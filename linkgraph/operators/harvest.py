@@ -71,7 +71,7 @@ def harvest_dump_manifest(listings: DataFrame, base: str = MIRROR_BASE, store: s
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ----------------------------------
 
 HREFS_SQL = r"""hrefs AS (
   SELECT page_id, CAST(generate_subscripts(h, 1) AS INTEGER) AS ordinal, unnest(h) AS href FROM (

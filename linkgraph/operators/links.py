@@ -107,7 +107,7 @@ def token_counts(articles: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ----------------------------------
 
 EXTRACT_LINKS_SQL = CURRENT_ARTICLES_SQL + "\nSELECT page_id, links FROM articles"
 OUT_DEGREE_SQL = CURRENT_ARTICLES_SQL + "\nSELECT page_id, out_degree FROM articles"

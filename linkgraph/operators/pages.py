@@ -267,7 +267,7 @@ def shard_overlap_report(raw: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ----------------------------------
 # The same rules stated in plain SQL (DuckDB dialect, input tables as views
 # named after them).  Tests run these over small inputs and compare.
 

@@ -134,7 +134,7 @@ def resolve_redirect_chains(pages: DataFrame, max_rounds: int | None = None) ->
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ----------------------------------
 
 REDIRECT_MAP_SQL = (
     CURRENT_PAGES_SQL

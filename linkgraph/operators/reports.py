@@ -262,7 +262,7 @@ def stale_popular_by_request(degrees: DataFrame, requests: DataFrame, k: int = 1
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results in plain SQL (DuckDB) ----------------------------------
 
 _IN_RANGE = "time_stamp BETWEEN TIMESTAMP '2008-01-01 00:00:00' AND TIMESTAMP '2019-07-01 00:00:00'"
 _DEGREES = (

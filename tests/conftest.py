@@ -17,7 +17,10 @@ TABLES = ("wiki_pages", "revision_history", "dump_index", "title_searches", "ran
 
 def data_dir(scale: str) -> str:
     """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")

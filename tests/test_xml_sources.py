@@ -12,7 +12,7 @@ from linkgraph.sources import xml
 
 # A made-up seven-page dump with one malformed page element added.
 DUMP = """<mediawiki>
-<siteinfo><sitename>Fixture</sitename></siteinfo>
+<siteinfo><sitename>Sample</sitename></siteinfo>
 <page><title>X</title><ns>0</ns><id>1</id>
   <revision><id>11</id><timestamp>2019-06-01T10:00:00Z</timestamp>
   <text xml:space="preserve">[[Y]] [[Z]] [[Y|again]] [[Category:Letters]]</text></revision></page>
