@@ -94,3 +94,14 @@ def normalized_targets(text: Column) -> Column:
 
     normalized = F.transform(link_targets(text), normalized_link)
     return F.array_sort(F.array_distinct(F.filter(normalized, lambda t: t != F.lit(""))))
+
+
+# Category links: [[Category:Name]] or [[Category:Name|sort key]], prefix in any ASCII case.
+CATEGORY_PATTERN = r"\[\[[ ]*[Cc][Aa][Tt][Ee][Gg][Oo][Rr][Yy][ ]*:([^\[\]|]+)(?:\|[^\[\]]*)?\]\]"
+
+
+def category_names(text: Column) -> Column:
+    """Sorted distinct category names of a wikitext column, trimmed of spaces."""
+    names = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CATEGORY_PATTERN), 1)
+    trimmed = F.filter(F.transform(names, lambda n: F.trim(n)), lambda n: n != F.lit(""))
+    return F.array_sort(F.array_distinct(trimmed))

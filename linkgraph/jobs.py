@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.functions.wikitext import namespace_aware_targets, normalized_targets
+from linkgraph.functions.wikitext import category_names, namespace_aware_targets, normalized_targets
 from linkgraph.operators import degrees as deg
 from linkgraph.operators import graph as gr
 from linkgraph.operators import harvest as hv
@@ -251,6 +251,13 @@ def in_degree_histogram(spark: SparkSession, base: str) -> DataFrame:
     return rp.in_degree_histogram(deg.with_in_degree(_articles(spark, base, reuse=True), keep_unlinked=True))
 
 
+def category_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Articles and incoming links per category and year of last edit."""
+    cols = {"categories": category_names(F.col("text"))}
+    articles = _articles(spark, base, reuse=True, article_columns=cols)
+    return rp.category_freshness(deg.with_in_degree(articles, keep_unlinked=True))
+
+
 def _searches(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "title_searches")
 

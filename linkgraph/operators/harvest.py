@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 ANCHOR_PATTERN = r"<[aA] [^>]+>"
 HREF_PATTERN = r'href="([^"]+)"'
-# Current-dump shard names; '.' before bz2 is any character, as in the listing tools.
+# Current-dump shard names; the '.' before bz2 matches any character.
 SHARD_PATTERN = r'lorawiki-[0-9]{8}-pages-meta-current[^/"]*.bz2'
 MIRROR_BASE = "https://dumps.lorawiki.example/lorawiki/"
 STORE_BASE = "store://wiki-current/"

@@ -96,6 +96,36 @@ def in_degree_histogram(with_degrees: DataFrame) -> DataFrame:
     return with_degrees.groupBy("in_degree").agg(F.count(F.lit(1)).alias("articles"))
 
 
+def category_freshness(with_degrees: DataFrame) -> DataFrame:
+    """Per (category, UTC year of last edit): articles, linked articles, total in-degree.
+
+    ``with_degrees`` holds one row per article with ``categories`` and
+    ``in_degree`` (0 when unlinked).  A category holding most articles is
+    reduced map-side by the partial aggregate.
+    """
+    return (
+        with_degrees.select(
+            F.explode("categories").alias("category"), F.year("time_stamp").alias("edit_year"), "in_degree"
+        )
+        .groupBy("category", "edit_year")
+        .agg(
+            F.count(F.lit(1)).alias("articles"),
+            F.count(F.when(F.col("in_degree") > 0, 1)).alias("linked_articles"),
+            F.sum("in_degree").cast("bigint").alias("total_in_degree"),
+        )
+    )
+
+
+def find_title(degrees: DataFrame, title: str) -> DataFrame:
+    """The dashboard's lookup of one typed title: exact, case-sensitive; no row if absent.
+
+    The title is a literal value, never pasted into SQL text.
+    """
+    return degrees.where(F.col("page_title") == F.lit(title)).select(
+        "page_id", "page_title", "time_stamp", "out_degree", "in_degree"
+    )
+
+
 # --- title searches -------------------------------------------------------
 
 
@@ -308,6 +338,18 @@ SELECT * FROM (
     page_id, page_title, time_stamp, in_degree
   FROM degrees WHERE time_stamp IS NOT NULL) WHERE rank <= 10"""
 )
+CATEGORY_FRESHNESS_SQL = (
+    _DEGREES
+    + r""",
+cats AS (
+  SELECT page_id, unnest(list_distinct(list_filter(list_transform(regexp_extract_all(coalesce("text", ''),
+    '\[\[[ ]*[Cc][Aa][Tt][Ee][Gg][Oo][Rr][Yy][ ]*:([^\[\]|]+)(?:\|[^\[\]]*)?\]\]', 1),
+    lambda n: trim(n)), lambda n: n <> ''))) AS category
+  FROM articles)
+SELECT c.category, CAST(year(d.time_stamp) AS INTEGER) AS edit_year, count(*) AS articles,
+  count(*) FILTER (WHERE d.in_degree > 0) AS linked_articles, CAST(sum(d.in_degree) AS BIGINT) AS total_in_degree
+FROM cats c JOIN all_degrees d USING (page_id) GROUP BY 1, 2"""
+)
 IN_DEGREE_HISTOGRAM_SQL = _DEGREES + "\nSELECT in_degree, count(*) AS articles FROM all_degrees GROUP BY in_degree"
 FIND_PAGE_SQL = (
     _DEGREES
