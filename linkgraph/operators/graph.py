@@ -51,6 +51,14 @@ class _Rounds:
         self.previous = kept
         return kept
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """The final state, checkpointed, with the last cached round released."""
+        final = df.checkpoint()
+        if self.previous is not None:
+            self.previous.unpersist()
+            self.previous = None
+        return final
+
 
 def link_rank(
     articles: DataFrame,
@@ -107,7 +115,7 @@ def link_rank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] < tolerance:
             break
-    return ranks.select("page_id", "rank")
+    return rounds.finish(ranks.select("page_id", "rank"))
 
 
 def in_degree_source(edges: DataFrame) -> DataFrame:
@@ -146,7 +154,9 @@ def hops_from_page(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
             break
         visited = visited_rounds.keep(visited.unionByName(reached))
         frontier = reached
-    return visited.select("page_id", F.col("hops").cast("int"))
+    result = visited_rounds.finish(visited.select("page_id", F.col("hops").cast("int")))
+    frontier_rounds.finish(frontier.limit(0))
+    return result
 
 
 def link_components(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
@@ -186,4 +196,4 @@ def link_components(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
         labels = jumped.drop("old")
         if changed == 0:
             break
-    return labels.select("page_id", F.col("label").alias("component"))
+    return rounds.finish(labels.select("page_id", F.col("label").alias("component")))
