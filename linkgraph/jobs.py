@@ -9,6 +9,7 @@ DataFrame.  Jobs that store tables take an extra output folder; see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,22 +39,19 @@ def _articles(spark: SparkSession, base: str, reuse: bool = False, **kwargs) ->
     """Current articles with links.
 
     With ``reuse`` (jobs that read the articles more than once, e.g. to count
-    links and then join the counts back) the table is materialised once with
-    ``checkpoint()`` into the shared checkpoint folder: the page text is then
-    scanned and its links extracted once, not once per use.  The stored rows
-    hold link arrays only, no text.
+    links and then join the counts back) the table is persisted (memory, then
+    disk): every branch of the plan reads the same cached relation, so the
+    page text is scanned and its links extracted once, not once per branch.
+    The cached rows hold link arrays only, no text; a lost executor's
+    partitions are recomputed from the scan.
     """
     articles = pg.current_articles(_raw(spark, base), **kwargs)
-    if reuse:
-        checkpoint_dir(spark)
-        articles = articles.checkpoint()
-    return articles
+    return articles.persist(StorageLevel.MEMORY_AND_DISK) if reuse else articles
 
 
 def _pages(spark: SparkSession, base: str, with_links: bool = False) -> DataFrame:
-    """Current pages of every namespace, materialised once for jobs that read them twice."""
-    checkpoint_dir(spark)
-    return pg.current_pages(_raw(spark, base), with_links=with_links).checkpoint()
+    """Current pages of every namespace, persisted for jobs that read them twice."""
+    return pg.current_pages(_raw(spark, base), with_links=with_links).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --- raw rows --------------------------------------------------------------
@@ -300,9 +298,8 @@ def ingest_history_dump(spark: SparkSession, base: str, store: Store | None = No
 
 
 def _lifetime_revisions(spark: SparkSession, base: str) -> DataFrame:
-    """Collapsed, dated revisions with links, materialised once (no text)."""
-    checkpoint_dir(spark)
-    return hist.lifetime_revisions(_history(spark, base)).checkpoint()
+    """Collapsed, dated revisions with links, persisted for the two branches that read them (no text)."""
+    return hist.lifetime_revisions(_history(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def link_lifetimes(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
