@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.operators.degrees import resolve_edges
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpoint_dir, cut_lineage
 
 CHECKPOINT_EVERY = 5
 
@@ -41,7 +41,7 @@ class _Rounds:
     def keep(self, df: DataFrame) -> DataFrame:
         self.count += 1
         if self.count % self.every == 0:
-            kept = df.checkpoint()
+            kept = cut_lineage(df)
         else:
             kept = df.cache()
             kept.count()
@@ -53,7 +53,7 @@ class _Rounds:
 
     def finish(self, df: DataFrame) -> DataFrame:
         """The final state, checkpointed, with the last cached round released."""
-        final = df.checkpoint()
+        final = cut_lineage(df)
         if self.previous is not None:
             self.previous.unpersist()
             self.previous = None
@@ -77,12 +77,12 @@ def link_rank(
     edges = article_graph(articles)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = (
-        edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")).checkpoint()
+        cut_lineage(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")))
     )
-    info = (
-        nodes.join(outdeg, nodes["page_id"] == outdeg["src"], "left")
-        .select("page_id", F.col("outdeg").isNull().alias("dangling"))
-        .checkpoint()
+    info = cut_lineage(
+        nodes.join(outdeg, nodes["page_id"] == outdeg["src"], "left").select(
+            "page_id", F.col("outdeg").isNull().alias("dangling")
+        )
     )
     n = info.count()
     if n == 0:
@@ -136,8 +136,8 @@ def hops_from_page(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
     before (anti-join); the loop ends when the frontier is empty.
     """
     checkpoint_dir(articles.sparkSession)
-    edges = article_graph(articles).repartition("src").checkpoint()
-    frontier = in_degree_source(edges).withColumn("hops", F.lit(0)).checkpoint()
+    edges = cut_lineage(article_graph(articles).repartition("src"))
+    frontier = cut_lineage(in_degree_source(edges).withColumn("hops", F.lit(0)))
     visited_rounds = _Rounds()
     visited = visited_rounds.keep(frontier)
     frontier_rounds = _Rounds()
@@ -168,11 +168,10 @@ def link_components(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """
     checkpoint_dir(articles.sparkSession)
     directed = article_graph(articles)
-    edges = (
+    edges = cut_lineage(
         directed.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .unionByName(directed.select(F.col("dst").alias("a"), F.col("src").alias("b")))
         .distinct()
-        .checkpoint()
     )
     rounds = _Rounds()
     labels = rounds.keep(articles.select("page_id").distinct().withColumn("label", F.col("page_id")))

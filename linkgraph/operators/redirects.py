@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.pages import CURRENT_PAGES_SQL
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpoint_dir, cut_lineage
 
 
 def _title_owners(pages: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def resolve_redirect_chains(pages: DataFrame, max_rounds: int | None = None) ->
         F.col("owner_id").alias("l_id"),
         F.col("owner_is_redirect").alias("l_redirect"),
     )
-    state = (
+    state = cut_lineage(
         redirects.join(lookup, redirects["ptr"] == lookup["l_title"], "left")
         .select(
             "title",
@@ -83,7 +83,6 @@ def resolve_redirect_chains(pages: DataFrame, max_rounds: int | None = None) ->
             .alias("status"),
             F.when(~F.col("l_redirect"), F.col("l_id")).alias("final_id"),
         )
-        .checkpoint()
     )
     total = state.count()
     rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(total, 2)))) + 2
@@ -100,13 +99,13 @@ def resolve_redirect_chains(pages: DataFrame, max_rounds: int | None = None) ->
         # An open title points at another redirect title: jump to that title's
         # pointer and inherit its outcome when it is settled.
         joined = state.join(nxt, (state["status"] == "open") & (state["ptr"] == nxt["n_title"]), "left")
-        state = joined.select(
+        state = cut_lineage(joined.select(
             "title",
             F.when(F.col("status") == "open", F.col("n_ptr")).otherwise(F.col("ptr")).alias("ptr"),
             F.when(F.col("status") == "open", F.col("hops") + F.col("n_hops")).otherwise(F.col("hops")).alias("hops"),
             F.when(F.col("status") == "open", F.col("n_status")).otherwise(F.col("status")).alias("status"),
             F.when(F.col("status") == "open", F.col("n_final")).otherwise(F.col("final_id")).alias("final_id"),
-        ).checkpoint()
+        ))
 
     settled = state.select(
         "title",

@@ -10,7 +10,8 @@ join partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -64,3 +65,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    An eager checkpoint runs one job to compute the data and another to
+    write it; persisting first lets the second job read the first one's
+    result instead of recomputing it.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = cached.checkpoint()
+    cached.unpersist()
+    return kept
