@@ -11,6 +11,7 @@ round (a change count or an error sum) to decide when to stop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,35 +88,39 @@ def link_rank(
     n = info.count()
     if n == 0:
         return info.select("page_id", F.lit(0.0).alias("rank"))
-    rounds = _Rounds()
-    ranks = rounds.keep(info.withColumn("rank", F.lit(1.0 / n)))
+    ranks = info.withColumn("rank", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         contrib = (
             weighted.join(ranks.select(F.col("page_id").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (
-            ranks.join(contrib, ranks["page_id"] == contrib["dst"], "left")
-            .select(
-                "page_id",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("old"),
-            )
+        new = ranks.join(contrib, ranks["page_id"] == contrib["dst"], "left").select(
+            "page_id",
+            "dangling",
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old"),
         )
-        new = rounds.keep(new)
+        if round_no % CHECKPOINT_EVERY == 0:
+            new = cut_lineage(new)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        # One job per round: the statistics read every row, which also fills
+        # the cache of the new ranks before the old ones are released.
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),
         ).first()
+        ranks.unpersist()
         ranks = new.drop("old")
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] < tolerance:
             break
-    return rounds.finish(ranks.select("page_id", "rank"))
+    result = cut_lineage(ranks.select("page_id", "rank"))
+    new.unpersist()
+    return result
 
 
 def in_degree_source(edges: DataFrame) -> DataFrame:
