@@ -25,6 +25,7 @@ from linkgraph.operators import sketches as sk
 from linkgraph.plans import history as hplan
 from linkgraph.plans import ingest as ing
 from linkgraph.plans import publish as pub
+from linkgraph.plans.manifest import write_manifest
 from linkgraph.plans.store import Store, scratch_store
 from linkgraph.session import checkpoint_dir, ensure_utc
 from linkgraph.sources.tables import read_table
@@ -275,7 +276,7 @@ def search_miss_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_popular_by_request(spark: SparkSession, base: str) -> DataFrame:
-    degrees = deg.page_degrees(_articles(spark, base, reuse=True))
+    degrees = deg.page_degrees(_articles(spark, base, reuse=True)).persist(StorageLevel.MEMORY_AND_DISK)
     return rp.stale_popular_by_request(degrees, read_table(spark, base, "range_requests"))
 
 
@@ -344,8 +345,10 @@ def manifest_destinations(spark: SparkSession, base: str) -> DataFrame:
     return hv.manifest_destinations(manifest)
 
 
-def harvest_dump_manifest(spark: SparkSession, base: str) -> DataFrame:
-    return hv.harvest_dump_manifest(_listings(spark, base))
+def harvest_dump_manifest(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """(name, url, destination) per shard; the URLs are also written as sorted text lines."""
+    path = path or f"{_store(spark, 'manifest', None).root}/manifest.txt"
+    return write_manifest(_listings(spark, base), path)
 
 
 # --- estimates -----------------------------------------------------------------

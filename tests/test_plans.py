@@ -105,3 +105,11 @@ def test_published_link_counts(spark, scratch_dir):
     pub.publish_store(store, url)
     back = pub.read_published(spark, url, "link_counts")
     assert spark_rows(back) == spark_rows(store.read("link_counts"))
+
+
+def test_manifest_text_is_sorted_urls(spark, scratch_dir):
+    path = scratch_dir + "/manifest"
+    rows = jobs.harvest_dump_manifest(spark, data_dir("sf0.01"), path=path).collect()
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines == sorted(r.url for r in rows)
+    assert len(lines) == len(set(lines)) > 0
