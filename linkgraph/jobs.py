@@ -59,34 +59,42 @@ def _pages(spark: SparkSession, base: str, with_links: bool = False) -> DataFram
 
 
 def main_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed rows of main-namespace, non-redirect pages; every copy and version kept."""
     return pg.main_articles(_raw(spark, base))
 
 
 def article_text(spark: SparkSession, base: str) -> DataFrame:
+    """Each main-article row flattened to its newest revision: ids, raw and parsed time, text."""
     return pg.article_text(_raw(spark, base))
 
 
 def page_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (page id, title, last edit) combinations among main-article rows, before deduplication."""
     return pg.page_catalog(_raw(spark, base))
 
 
 def read_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Every revision element as its own row (any namespace, no page id), with a deleted flag."""
     return pg.read_revisions(_raw(spark, base))
 
 
 def quarantine_bad_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Rows a load must not use, each with the first reason that applies."""
     return pg.quarantine_bad_pages(_raw(spark, base))
 
 
 def dedupe_pages(spark: SparkSession, base: str) -> DataFrame:
+    """One row per page id: the newest version, of every namespace, redirects included."""
     return pg.dedupe_pages(_raw(spark, base))
 
 
 def namespace_census(spark: SparkSession, base: str) -> DataFrame:
+    """Current pages per namespace and redirect flag: a profile of what a dump holds."""
     return pg.namespace_census(_raw(spark, base))
 
 
 def shard_overlap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Pages loaded more than once, with copy, shard and version counts and the revision kept."""
     return pg.shard_overlap_report(_raw(spark, base))
 
 
@@ -94,18 +102,22 @@ def shard_overlap_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def title_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Article id to title dictionary used to turn link targets into page ids."""
     return pg.title_lookup(_articles(spark, base))
 
 
 def extract_links(spark: SparkSession, base: str) -> DataFrame:
+    """Each current article's sorted set of link targets."""
     return lk.extract_links(_articles(spark, base))
 
 
 def out_degree(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct link targets per article, existing or not."""
     return lk.out_degree(_articles(spark, base))
 
 
 def link_edges(spark: SparkSession, base: str) -> DataFrame:
+    """One (article, target) edge per distinct link."""
     return lk.link_edges(_articles(spark, base))
 
 
@@ -115,18 +127,22 @@ def link_counts(spark: SparkSession, base: str, store: Store | None = None) -> D
 
 
 def top_link_targets(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most linked-to target strings, existing pages or not."""
     return lk.top_link_targets(_articles(spark, base))
 
 
 def link_preview(spark: SparkSession, base: str) -> DataFrame:
+    """First 100 link targets of each article as a comma-separated preview."""
     return lk.link_preview(_articles(spark, base))
 
 
 def page_permalinks(spark: SparkSession, base: str) -> DataFrame:
+    """A stable ?curid= permalink for each article."""
     return lk.page_permalinks(_articles(spark, base))
 
 
 def extract_link_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw [[...]] token of each article in text order, repeats kept."""
     return lk.link_token_rows(_articles(spark, base, article_columns=lk.token_columns()))
 
 
@@ -137,11 +153,13 @@ def token_counts(spark: SparkSession, base: str, store: Store | None = None) ->
 
 
 def extract_links_namespace_aware(spark: SparkSession, base: str) -> DataFrame:
+    """Link targets dropping only namespace and interlanguage links, not every colon."""
     cols = {"aware_links": namespace_aware_targets(F.col("text"))}
     return _articles(spark, base, article_columns=cols).select("page_id", F.col("aware_links").alias("links"))
 
 
 def extract_links_normalized(spark: SparkSession, base: str) -> DataFrame:
+    """Link targets normalised as titles are written, then deduplicated."""
     cols = {"normal_links": normalized_targets(F.col("text"))}
     return _articles(spark, base, article_columns=cols).select("page_id", F.col("normal_links").alias("links"))
 
@@ -150,66 +168,81 @@ def extract_links_normalized(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """Articles with out- and in-degree; articles nobody links to are left out."""
     return deg.page_degrees(_articles(spark, base, reuse=True))
 
 
 def page_degrees_with_orphans(spark: SparkSession, base: str) -> DataFrame:
+    """Degrees of every article, 0 incoming links included."""
     return deg.page_degrees_with_orphans(_articles(spark, base, reuse=True))
 
 
 def resolve_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Links turned into (source id, target id) pairs where the target title is an article."""
     return deg.resolve_edges(_articles(spark, base, reuse=True))
 
 
 def citation_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming resolved edges per target article id."""
     return deg.citation_counts(_articles(spark, base, reuse=True))
 
 
 def page_degrees_by_id(spark: SparkSession, base: str) -> DataFrame:
+    """Degrees attached by resolved page id; the same rows as the title-based join."""
     return deg.page_degrees_by_id(_articles(spark, base, reuse=True))
 
 
 def incoming_links(spark: SparkSession, base: str) -> DataFrame:
+    """For every linked-to article, the sorted titles of the articles linking to it."""
     return deg.incoming_links(_articles(spark, base, reuse=True))
 
 
 def orphan_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Articles no article links to, for editors to connect."""
     return deg.orphan_articles(_articles(spark, base, reuse=True))
 
 
 def wanted_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Link targets naming no namespace-0 page (red links), by how many articles want them."""
     pages = _pages(spark, base, with_links=True)
     return deg.wanted_pages(pages, pg.articles_of(pages).withColumn("out_degree", F.size("links")))
 
 
 def dead_end_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Articles without outgoing links."""
     return deg.dead_end_articles(_articles(spark, base))
 
 
 def self_links(spark: SparkSession, base: str) -> DataFrame:
+    """Articles linking to their own title."""
     return deg.self_links(_articles(spark, base))
 
 
 def reciprocal_links(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of articles linking to each other."""
     return deg.reciprocal_links(_articles(spark, base, reuse=True))
 
 
 def page_degrees_via_redirects(spark: SparkSession, base: str) -> DataFrame:
+    """In-degree where a link to a redirect credits the redirect's target article."""
     pages = _pages(spark, base, with_links=True)
     return deg.page_degrees_via_redirects(pages, pg.articles_of(pages))
 
 
 def case_variant_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Targets that miss an article title only by case, underscores or spacing."""
     return deg.case_variant_targets(_articles(spark, base, reuse=True))
 
 
 def redirect_map(spark: SparkSession, base: str) -> DataFrame:
+    """Every current redirect with its target title and target article."""
     from linkgraph.operators.redirects import redirect_map as build
 
     return build(_pages(spark, base))
 
 
 def resolve_redirect_chains(spark: SparkSession, base: str) -> DataFrame:
+    """Redirect chains followed to their final article; broken and circular chains flagged."""
     from linkgraph.operators.redirects import resolve_redirect_chains as build
 
     return build(_pages(spark, base))
@@ -219,34 +252,42 @@ def resolve_redirect_chains(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edited_between(spark: SparkSession, base: str) -> DataFrame:
+    """Articles last edited in the default dashboard range (inclusive midnights)."""
     return rp.edited_between(_articles(spark, base)).select("page_id", "page_title", "time_stamp")
 
 
 def stale_popular_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most linked-to articles last edited in the default range: the dashboard's main table."""
     return rp.stale_popular_pages(deg.page_degrees(_articles(spark, base, reuse=True)))
 
 
 def monthly_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Articles by month of last edit, linked or not."""
     return rp.monthly_freshness(_articles(spark, base))
 
 
 def daily_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Articles per day of last edit in the default range; the earliest 20 days."""
     return rp.daily_freshness(_articles(spark, base))
 
 
 def random_pages(spark: SparkSession, base: str) -> DataFrame:
+    """A reproducible random article, independent of partitioning."""
     return rp.random_pages(_articles(spark, base))
 
 
 def staleness_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Articles, linked articles and incoming links by year of last edit."""
     return rp.staleness_by_year(deg.with_in_degree(_articles(spark, base, reuse=True), keep_unlinked=True))
 
 
 def top_stale_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most linked-to articles of each year of last edit."""
     return rp.top_stale_per_year(deg.page_degrees(_articles(spark, base, reuse=True)))
 
 
 def in_degree_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Articles per incoming-link count: how skewed popularity is."""
     return rp.in_degree_histogram(deg.with_in_degree(_articles(spark, base, reuse=True), keep_unlinked=True))
 
 
@@ -262,20 +303,24 @@ def _searches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def find_page(spark: SparkSession, base: str) -> DataFrame:
+    """Searched titles that name a linked-to article exactly, with its degrees."""
     return rp.find_page(deg.page_degrees(_articles(spark, base, reuse=True)), _searches(spark, base))
 
 
 def answer_title_searches(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged search answered with the matching article's degrees, preview and permalink."""
     articles = _articles(spark, base, reuse=True)
     degrees = deg.with_in_degree(articles)
     return rp.answer_title_searches(degrees, _searches(spark, base))
 
 
 def search_miss_report(spark: SparkSession, base: str) -> DataFrame:
+    """Searches matching no title exactly, how often, and a suggested title."""
     return rp.search_miss_report(_articles(spark, base, reuse=True), _searches(spark, base))
 
 
 def stale_popular_by_request(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most linked-to articles for every logged dashboard date range."""
     degrees = deg.page_degrees(_articles(spark, base, reuse=True)).persist(StorageLevel.MEMORY_AND_DISK)
     return rp.stale_popular_by_request(degrees, read_table(spark, base, "range_requests"))
 
@@ -289,6 +334,7 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revision_text(spark: SparkSession, base: str) -> DataFrame:
+    """The text body of every history revision."""
     return hist.revision_text(_history(spark, base))
 
 
@@ -310,14 +356,17 @@ def link_lifetimes(spark: SparkSession, base: str, store: Store | None = None) -
 
 
 def link_churn_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Links added and removed per month across a history dump."""
     return hist.link_churn_monthly(hist.link_lifetimes(_lifetime_revisions(spark, base)))
 
 
 def revision_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per page: revisions, first and last edit, deleted revisions."""
     return hist.revision_activity(_history(spark, base))
 
 
 def current_from_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each page's newest revision rebuilt from a history dump, with its out-degree."""
     return hist.current_from_history(_history(spark, base))
 
 
@@ -329,18 +378,22 @@ def _listings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def harvest_hrefs(spark: SparkSession, base: str) -> DataFrame:
+    """Double-quoted hrefs of every anchor tag in the mirror's listing pages."""
     return hv.harvest_hrefs(_listings(spark, base))
 
 
 def match_resources(spark: SparkSession, base: str) -> DataFrame:
+    """Current-dump shard names found inside the harvested hrefs."""
     return hv.match_resources(hv.harvest_hrefs(_listings(spark, base)))
 
 
 def build_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct shard URLs, sorted."""
     return hv.build_manifest(hv.match_resources(hv.harvest_hrefs(_listings(spark, base))))
 
 
 def manifest_destinations(spark: SparkSession, base: str) -> DataFrame:
+    """Each manifest URL with its storage destination."""
     manifest = hv.build_manifest(hv.match_resources(hv.harvest_hrefs(_listings(spark, base))))
     return hv.manifest_destinations(manifest)
 
@@ -355,14 +408,17 @@ def harvest_dump_manifest(spark: SparkSession, base: str, path: str | None = Non
 
 
 def approx_distinct_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct link targets (HyperLogLog)."""
     return sk.approx_distinct_targets(_articles(spark, base))
 
 
 def approx_top_link_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Most linked-to targets from bounded-memory summaries, with a count error bound."""
     return sk.approx_top_link_targets(_articles(spark, base))
 
 
 def approx_edit_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated quantiles of articles' last-edit times."""
     return sk.approx_edit_age_quantiles(_articles(spark, base))
 
 
@@ -370,14 +426,17 @@ def approx_edit_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def link_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Stationary link-following probability of each article (PageRank)."""
     return gr.link_rank(_articles(spark, base, reuse=True))
 
 
 def hops_from_page(spark: SparkSession, base: str) -> DataFrame:
+    """Shortest link distance from the most linked-to article."""
     return gr.hops_from_page(_articles(spark, base, reuse=True))
 
 
 def link_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected clusters of the link graph, ignoring direction."""
     return gr.link_components(_articles(spark, base, reuse=True))
 
 
@@ -391,10 +450,12 @@ def _store(spark: SparkSession, name: str, store: Store | None) -> Store:
 
 
 def ingest_current_dump(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Load a current dump: quarantine bad rows, keep newest versions, store pages, edges and counts."""
     return ing.ingest_current_dump(_raw(spark, base), _store(spark, "ingest", store))
 
 
 def build_page_degrees(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Build the dashboard's degree table from stored pages and counts, partitioned by year."""
     store = _store(spark, "degrees", store)
     if not store.exists("pages"):
         ing.ingest_current_dump(_raw(spark, base), store)
@@ -402,6 +463,7 @@ def build_page_degrees(spark: SparkSession, base: str, store: Store | None = Non
 
 
 def merge_batches(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Merge loads one at a time into stored pages, then recount: equal to one load of everything."""
     return ing.merge_batches(_raw(spark, base), _store(spark, "merge", store))
 
 
