@@ -167,8 +167,9 @@ def answer_title_searches(degrees: DataFrame, searches: DataFrame, preview_limit
         "in_degree",
         F.array_join(F.slice("links", 1, preview_limit), ", ").alias("preview"),
     )
+    # An empty query never matches, even an article with an empty title.
     found = distinct_searches(searches).join(
-        lookup, F.col("query") == F.col("match_title"), "left"
+        lookup, (F.col("query") == F.col("match_title")) & (F.col("query") != F.lit("")), "left"
     )
     return found.select(
         "search_id",
@@ -365,7 +366,7 @@ lookup AS (SELECT DISTINCT ON (page_title) * FROM degrees ORDER BY page_title, p
 SELECT s.search_id, s.searched_at, s.query, l.page_id IS NOT NULL AS found, l.page_id, l.page_title, l.time_stamp,
   l.out_degree, l.in_degree, array_to_string(l.links[1:100], ', ') AS preview,
   CASE WHEN l.page_id IS NOT NULL THEN 'https://lorawiki.example/?curid=' || CAST(l.page_id AS VARCHAR) END AS permalink
-FROM searches s LEFT JOIN lookup l ON s.query = l.page_title"""
+FROM searches s LEFT JOIN lookup l ON s.query = l.page_title AND s.query <> ''"""
 )
 _SKEY = "lower(trim(regexp_replace(replace(nfc_normalize({0}), '_', ' '), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')))"
 SEARCH_MISS_REPORT_SQL = (
