@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -29,7 +29,7 @@ from linkgraph.operators.pages import flatten_rows, is_valid
 from linkgraph.plans.store import Store
 from linkgraph.streaming.pages import _quarantine, page_file_stream
 
-VERSION_COLUMNS = "page_id long, time_us long, revision_id long, loaded_us long, deleted boolean, shard string, article boolean, links array<string>"
+VERSION_COLUMNS = "page_id long, page_title string, time_us long, revision_id long, loaded_us long, deleted boolean, shard string, article boolean, links array<string>"
 STATE_SCHEMA = "time_us long, revision_id long, loaded_us long, deleted boolean, shard string, article boolean, links array<string>"
 DELTA_SCHEMA = "link string, delta long"
 
@@ -40,6 +40,7 @@ def page_versions(rows: DataFrame) -> DataFrame:
     article = (F.col("ns") == 0) & ~F.col("is_redirect")
     return flat.select(
         "page_id",
+        "page_title",
         F.unix_micros("time_stamp").alias("time_us"),
         "revision_id",
         F.unix_micros("loaded_at").alias("loaded_us"),
@@ -159,3 +160,124 @@ def run_link_count_stream(
         counts = counts.trigger(processingTime="10 seconds")
         quarantine = quarantine.trigger(processingTime="10 seconds")
     return counts.start(), quarantine.start()
+
+
+# --- the article table as a change log ---------------------------------------
+
+CHANGE_SCHEMA = (
+    "page_id long, page_title string, revision_id long, time_us long, article boolean, links array<string>"
+)
+PAGE_STATE_SCHEMA = (
+    "time_us long, revision_id long, loaded_us long, deleted boolean, shard string, page_title string"
+)
+
+
+def page_change_operator():
+    """State function: emit a page's new current version whenever it changes.
+
+    The state holds only the version key and title; the emitted row carries
+    the links.  Self-contained so it is shipped to executors by value.
+    """
+
+    def present(value) -> bool:
+        return value is not None and not (isinstance(value, float) and pd.isna(value))
+
+    def version_key(time_us, revision_id, loaded_us, deleted, shard) -> tuple:
+        return (
+            present(time_us),
+            int(time_us) if present(time_us) else 0,
+            present(revision_id),
+            int(revision_id) if present(revision_id) else 0,
+            present(loaded_us),
+            int(loaded_us) if present(loaded_us) else 0,
+            not bool(deleted),
+            present(shard),
+            shard if present(shard) else "",
+        )
+
+    def operator(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        current_key = version_key(*tuple(state.get)[:5]) if state.exists else None
+        best, best_key = None, current_key
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                cand_key = version_key(row.time_us, row.revision_id, row.loaded_us, row.deleted, row.shard)
+                if best_key is None or cand_key > best_key:
+                    best, best_key = row, cand_key
+        if best is None:
+            return
+        state.update(
+            (
+                int(best.time_us) if present(best.time_us) else None,
+                int(best.revision_id) if present(best.revision_id) else None,
+                int(best.loaded_us) if present(best.loaded_us) else None,
+                bool(best.deleted),
+                best.shard if present(best.shard) else None,
+                best.page_title if present(best.page_title) else None,
+            )
+        )
+        yield pd.DataFrame(
+            {
+                "page_id": [int(key[0])],
+                "page_title": [best.page_title if present(best.page_title) else None],
+                "revision_id": [int(best.revision_id) if present(best.revision_id) else None],
+                "time_us": [int(best.time_us) if present(best.time_us) else None],
+                "article": [bool(best.article)],
+                "links": [list(best.links) if best.links is not None else None],
+            }
+        )
+
+    return operator
+
+
+def page_changes(rows: DataFrame) -> DataFrame:
+    """Streaming rows of pages whose current version changed in a micro-batch."""
+    return page_versions(rows).groupBy("page_id").applyInPandasWithState(
+        page_change_operator(), CHANGE_SCHEMA, PAGE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def write_changes(changes: DataFrame, batch_id: int, store: Store) -> None:
+    """Store a micro-batch's page changes as its own slice (rewritten on replay)."""
+    changes.write.mode("overwrite").parquet(f"{store.table_root('page_changes')}/batch={batch_id}")
+
+
+def current_articles_from_changes(store: Store) -> DataFrame:
+    """The article link table: each page's latest change, if that version is an article."""
+    changes = store.spark.read.parquet(store.table_root("page_changes"))
+    latest = changes.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("page_id").orderBy(F.desc("batch")))
+    ).where(F.col("_n") == 1)
+    return latest.where(F.col("article")).select(
+        "page_id",
+        "page_title",
+        "revision_id",
+        F.timestamp_micros("time_us").alias("time_stamp"),
+        "links",
+        F.size("links").cast("bigint").alias("out_degree"),
+    )
+
+
+def run_page_change_stream(
+    spark: SparkSession,
+    source: str,
+    store: Store,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+):
+    """Keep the article table current as a change log; page versions live in the state store."""
+    rows = page_file_stream(spark, source, files_per_batch)
+    changes = (
+        page_changes(rows)
+        .writeStream.foreachBatch(lambda df, batch_id: write_changes(df, batch_id, store))
+        .option("checkpointLocation", f"{checkpoint}/changes")
+    )
+    quarantine = rows.writeStream.foreachBatch(
+        lambda df, batch_id: _quarantine(df, store, batch_id + 1)
+    ).option("checkpointLocation", f"{checkpoint}/quarantine")
+    if available_now:
+        changes, quarantine = changes.trigger(availableNow=True), quarantine.trigger(availableNow=True)
+    else:
+        changes = changes.trigger(processingTime="10 seconds")
+        quarantine = quarantine.trigger(processingTime="10 seconds")
+    return changes.start(), quarantine.start()

@@ -62,3 +62,15 @@ def test_page_stream_keeps_newest_versions(spark, scratch_dir):
     assert articles == {2: ["A"], 3: ["B"]}
     got = {r.link: r.in_degree for r in store.read("link_counts").collect()}
     assert got == EXPECTED_COUNTS
+
+
+def test_change_log_stream_keeps_newest_versions(spark, scratch_dir):
+    incoming = f"{scratch_dir}/incoming"
+    store = Store(spark, f"{scratch_dir}/store")
+    for i, rows in enumerate(FILES):
+        _deliver(spark, incoming, i, rows)
+        changes, quarantine = scounts.run_page_change_stream(spark, incoming, store, f"{scratch_dir}/ckpt")
+        changes.awaitTermination()
+        quarantine.awaitTermination()
+    articles = {r.page_id: r.links for r in scounts.current_articles_from_changes(store).collect()}
+    assert articles == {2: ["A"], 3: ["B"]}
