@@ -212,9 +212,6 @@ def read_revisions(raw: DataFrame) -> DataFrame:
     )
 
 
-QUARANTINE_REASONS = ("corrupt", "missing_id", "no_revision", "bad_timestamp")
-
-
 def quarantine_reason() -> Column:
     """The first reason, in a fixed order, why a raw row must not be loaded."""
     rev = newest_revision(F.col("revision"))

@@ -7,8 +7,6 @@ tables differ only in columns and save mode.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,12 +100,3 @@ def read_jdbc(
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader.load()
-
-
-def to_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one value per line as text files (e.g. a URL manifest)."""
-    df.select(F.col(column).cast("string")).write.mode("overwrite").text(path)
-
-
-def dumps_json(obj) -> str:
-    return json.dumps(obj, sort_keys=True)

@@ -29,7 +29,6 @@ from linkgraph.operators.pages import flatten_rows, is_valid
 from linkgraph.plans.store import Store
 from linkgraph.streaming.pages import _quarantine, page_file_stream
 
-VERSION_COLUMNS = "page_id long, page_title string, time_us long, revision_id long, loaded_us long, deleted boolean, shard string, article boolean, links array<string>"
 STATE_SCHEMA = "time_us long, revision_id long, loaded_us long, deleted boolean, shard string, article boolean, links array<string>"
 DELTA_SCHEMA = "link string, delta long"
 
