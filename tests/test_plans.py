@@ -113,3 +113,15 @@ def test_manifest_text_is_sorted_urls(spark, scratch_dir):
     lines = [r.value for r in spark.read.text(path).collect()]
     assert lines == sorted(r.url for r in rows)
     assert len(lines) == len(set(lines)) > 0
+
+
+def test_dashboard_reads_only_the_years_in_range(spark, scratch_dir):
+    raw = _raw(spark, "sf0.01")
+    store = Store(spark, scratch_dir)
+    ing.ingest_current_dump(raw, store)
+    ing.build_page_degrees(store)
+    got = ing.dashboard_top(store, "2008-01-01", "2010-07-01")
+    want = jobs.rp.stale_popular_pages(deg.page_degrees(current_articles(raw)), "2008-01-01", "2010-07-01")
+    assert spark_rows(got) == spark_rows(want)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(edit_year" in plan and "edit_year" in plan
