@@ -39,13 +39,20 @@ class _Rounds:
         self.count = 0
         self.previous: DataFrame | None = None
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, stat=None) -> DataFrame:
+        """Cache (or every few rounds checkpoint) the round's state.
+
+        ``stat`` is an aggregate column evaluated over the kept rows in the
+        same job that fills the cache; its value is left in ``self.stat``
+        (the row count when no column is given).
+        """
         self.count += 1
         if self.count % self.every == 0:
             kept = cut_lineage(df)
         else:
             kept = df.cache()
-            kept.count()
+        agg = stat if stat is not None else F.count(F.lit(1))
+        self.stat = kept.agg(agg).first()[0]
         # The new state is materialised before the old one is released.
         if self.previous is not None:
             self.previous.unpersist()
@@ -155,7 +162,7 @@ def hops_from_page(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
             .withColumn("hops", F.lit(depth))
         )
         reached = frontier_rounds.keep(reached)
-        if reached.isEmpty():
+        if frontier_rounds.stat == 0:
             break
         visited = visited_rounds.keep(visited.unionByName(reached))
         frontier = reached
@@ -195,9 +202,8 @@ def link_components(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
         jumped = hooked.join(parent, hooked["label"] == parent["p"], "left").select(
             "page_id", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         )
-        jumped = rounds.keep(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        jumped = rounds.keep(jumped, F.count(F.when(F.col("label") != F.col("old"), 1)))
         labels = jumped.drop("old")
-        if changed == 0:
+        if rounds.stat == 0:
             break
     return rounds.finish(labels.select("page_id", F.col("label").alias("component")))
