@@ -20,32 +20,6 @@ from linkgraph.functions.times import parse_wiki_time
 from linkgraph.functions.wikitext import link_targets
 
 
-def newest_revision(revision: Column, ordered: bool = False) -> Column:
-    """The revision element with the greatest id (null for a null or empty array).
-
-    Structs compare field by field, so when the element's first field is the
-    id (``ordered``) ``array_max`` alone picks it; otherwise the elements are
-    first rebuilt with the id in front.
-    """
-    if ordered:
-        return F.array_max(revision)
-    return F.array_max(
-        F.transform(
-            revision,
-            lambda r: F.struct(
-                r["id"].alias("id"), r["timestamp"].alias("timestamp"), r["text"].alias("text")
-            ),
-        )
-    )
-
-
-def _id_first(raw: DataFrame) -> bool:
-    field = raw.schema["revision"].dataType
-    element = getattr(field, "elementType", None)
-    names = [f.name for f in getattr(element, "fields", [])]
-    return names == ["id", "timestamp", "text"]
-
-
 def is_valid() -> Column:
     return F.col("_corrupt_record").isNull() & F.col("id").isNotNull()
 
@@ -55,25 +29,41 @@ def is_main_article() -> Column:
     return (F.col("ns") == 0) & F.col("redirect").isNull()
 
 
+def newest_revision_index() -> Column:
+    """1-based position of the revision element with the greatest id (then timestamp).
+
+    Built from the ``revision.id`` and ``revision.timestamp`` field arrays,
+    so the scan reads those two fields only; the text is read only by
+    queries that use it.
+    """
+    zipped = F.arrays_zip(
+        F.col("revision.id"),
+        F.col("revision.timestamp"),
+        F.sequence(F.lit(1), F.greatest(F.size(F.col("revision.id")), F.lit(1))),
+    )
+    return F.array_max(zipped).getField("2")
+
+
 def flatten_rows(raw: DataFrame) -> DataFrame:
     """One flat row per raw page row, with its newest revision's fields.
 
     Columns: page_id, ns, page_title, is_redirect, redirect_title,
     revision_id, timestamp, text, deleted, time_stamp, shard, loaded_at.
     """
-    rev = newest_revision(F.col("revision"), ordered=_id_first(raw))
-    deleted = rev["text"]["_deleted"].isNotNull()
+    idx = newest_revision_index()
+    timestamp = F.try_element_at(F.col("revision.timestamp"), idx)
+    deleted = F.try_element_at(F.col("revision.text._deleted"), idx).isNotNull()
     return raw.select(
         F.col("id").alias("page_id"),
         F.col("ns"),
         F.col("title").alias("page_title"),
         F.col("redirect").isNotNull().alias("is_redirect"),
         F.col("redirect._title").alias("redirect_title"),
-        rev["id"].alias("revision_id"),
-        rev["timestamp"].alias("timestamp"),
-        F.when(~deleted, rev["text"]["_VALUE"]).alias("text"),
+        F.try_element_at(F.col("revision.id"), idx).alias("revision_id"),
+        timestamp.alias("timestamp"),
+        F.when(~deleted, F.try_element_at(F.col("revision.text._VALUE"), idx)).alias("text"),
         F.coalesce(deleted, F.lit(False)).alias("deleted"),
-        parse_wiki_time(rev["timestamp"]).alias("time_stamp"),
+        parse_wiki_time(timestamp).alias("time_stamp"),
         F.col("shard"),
         F.col("loaded_at"),
     )
@@ -214,12 +204,12 @@ def read_revisions(raw: DataFrame) -> DataFrame:
 
 def quarantine_reason() -> Column:
     """The first reason, in a fixed order, why a raw row must not be loaded."""
-    rev = newest_revision(F.col("revision"))
+    timestamp = F.try_element_at(F.col("revision.timestamp"), newest_revision_index())
     return (
         F.when(F.col("_corrupt_record").isNotNull(), F.lit("corrupt"))
         .when(F.col("id").isNull(), F.lit("missing_id"))
-        .when(F.coalesce(F.size("revision"), F.lit(0)) <= 0, F.lit("no_revision"))
-        .when(parse_wiki_time(rev["timestamp"]).isNull(), F.lit("bad_timestamp"))
+        .when(F.coalesce(F.size(F.col("revision.id")), F.lit(0)) <= 0, F.lit("no_revision"))
+        .when(parse_wiki_time(timestamp).isNull(), F.lit("bad_timestamp"))
     )
 
 
