@@ -229,3 +229,19 @@ def test_html_listing(spark):
     ]
     dest = sorted(r.destination for r in hv.manifest_destinations(hv.build_manifest(hv.match_resources(hrefs))).collect())
     assert dest == ["store://wiki-current/current1.xml-p1p9.bz2", "store://wiki-current/current2.xml-p10p19.bz2"]
+
+
+def test_title_lookup_takes_titles_literally(spark):
+    # Made-up titles with quotes and SQL-looking text.
+    raw = _pages(
+        spark,
+        [
+            (1, "O'Neil", "2018-01-01T00:00:00Z", "[[x' OR '1'='1]]"),
+            (2, "x' OR '1'='1", "2018-01-01T00:00:00Z", "[[O'Neil]]"),
+            (3, "o'neil", "2018-01-01T00:00:00Z", "[[O'Neil]]"),
+        ],
+    )
+    degrees = deg.page_degrees(current_articles(raw))
+    assert [r.page_id for r in rp.find_title(degrees, "O'Neil").collect()] == [1]
+    assert [r.page_id for r in rp.find_title(degrees, "x' OR '1'='1").collect()] == [2]
+    assert rp.find_title(degrees, "o'neil").count() == 0
