@@ -180,10 +180,13 @@ def link_components(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """
     checkpoint_dir(articles.sparkSession)
     directed = article_graph(articles)
+    # Partitioned once by the join key of every round: each round then
+    # shuffles only the labels, never the (much larger) edge list.
     edges = cut_lineage(
         directed.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .unionByName(directed.select(F.col("dst").alias("a"), F.col("src").alias("b")))
         .distinct()
+        .repartition("b")
     )
     rounds = _Rounds()
     labels = rounds.keep(articles.select("page_id").distinct().withColumn("label", F.col("page_id")))
