@@ -125,3 +125,13 @@ def test_dashboard_reads_only_the_years_in_range(spark, scratch_dir):
     assert spark_rows(got) == spark_rows(want)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(edit_year" in plan and "edit_year" in plan
+
+
+def test_quarantine_report_counts_reasons_per_shard(spark, scratch_dir):
+    raw = _raw(spark)
+    report = {(r.reason, r.shard): r.rows for r in ing.quarantine(raw, Store(spark, scratch_dir)).collect()}
+    bad = jobs.quarantine_bad_pages(spark, data_dir("odd")).collect()
+    want = {}
+    for r in bad:
+        want[(r.reason, r.shard)] = want.get((r.reason, r.shard), 0) + 1
+    assert report == want and sum(report.values()) == len(bad) > 0

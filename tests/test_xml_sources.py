@@ -101,3 +101,17 @@ def test_revision_rows_carry_no_page(spark, scratch_dir):
     assert set(df.columns) == {"id", "timestamp", "text", "_corrupt_record"} or "id" in df.columns
     ids = sorted(r.id for r in df.where(F.col("id").isNotNull()).collect())
     assert ids[:7] == [11, 12, 13, 14, 15, 16, 17]
+
+
+def test_glob_of_shards_reads_as_one_table(spark, scratch_dir):
+    # Two made-up shards: the sample dump and a one-page dump.
+    _write(scratch_dir + "/dumps", "dump-current1.xml", compress=True)
+    other = "<mediawiki><page><title>Extra</title><ns>0</ns><id>9</id><revision><id>19</id><timestamp>2017-01-01T00:00:00Z</timestamp><text>[[X]]</text></revision></page></mediawiki>"
+    with open(scratch_dir + "/dumps/dump-current2.xml.bz2", "wb") as fh:
+        fh.write(bz2.compress(other.encode("utf-8")))
+    df = xml.read_dump_shards(spark, scratch_dir + "/dumps/dump-current*.xml.bz2")
+    rows = df.collect()
+    good = [r for r in rows if r._corrupt_record is None]
+    assert sorted(r.id for r in good) == [1, 2, 3, 4, 5, 6, 7, 9]
+    assert {r.shard for r in good} == {"dump-current1.xml.bz2", "dump-current2.xml.bz2"}
+    assert len(rows) - len(good) == 1
