@@ -27,13 +27,14 @@ from linkgraph.plans import ingest as ing
 from linkgraph.plans import publish as pub
 from linkgraph.plans.manifest import write_manifest
 from linkgraph.plans.store import Store, scratch_store
+from linkgraph.schemas import HISTORY_ROW, PAGE_ROW
 from linkgraph.session import ensure_utc
 from linkgraph.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, base, "wiki_pages")
+    return read_table(spark, base, "wiki_pages", PAGE_ROW)
 
 
 def _articles(spark: SparkSession, base: str, reuse: bool = False, **kwargs) -> DataFrame:
@@ -330,7 +331,7 @@ def stale_popular_by_request(spark: SparkSession, base: str) -> DataFrame:
 
 def _history(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, base, "revision_history")
+    return read_table(spark, base, "revision_history", HISTORY_ROW)
 
 
 def revision_text(spark: SparkSession, base: str) -> DataFrame:

@@ -16,9 +16,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A named Parquet table under ``base`` (a file or a folder of files)."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """A named Parquet table under ``base`` (a file or a folder of files).
+
+    With ``schema`` the columns and types are declared rather than taken
+    from whatever the files hold.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base, name))
 
 
 def write_table(
