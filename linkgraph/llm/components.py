@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.session import cut_lineage
+from linkgraph.llm.tables import written
+
 
 
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
@@ -28,11 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     tasks, since minima are aggregated before they are joined back.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
-    edges, before = cut_lineage(edges), None
+    edges, before = written(edges), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-        edges = cut_lineage(_stars(_stars(edges, large=True), large=False))
+        edges = written(_stars(_stars(edges, large=True), large=False))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

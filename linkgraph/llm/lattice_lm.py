@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm import textarrays as ta
 from linkgraph.llm.postings import distinct_words, sums_by_document, word_postings
-from linkgraph.session import cut_lineage
+from linkgraph.llm.tables import written
 
 SMOOTHING = 0.5
 
@@ -106,7 +106,7 @@ def score_texts(docs: DataFrame, training: Column, model_file: str) -> DataFrame
     end.  Without training documents every count is 0 and all pieces are
     equally likely.  Rows that share a ``doc_id`` are parts of one document.
     """
-    words = cut_lineage(distinct_words(docs, training, lower=True))
+    words = written(distinct_words(docs, training, lower=True))
     seen = words.agg(F.sum("count").alias("total"), F.count(F.when(F.col("count") > 0, 1)).alias("distinct")).first()
     ends = docs.filter(training).count()
     total, distinct = (seen["total"] or 0) + ends, seen["distinct"] + (ends > 0)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm import textarrays as ta
 from linkgraph.llm.bpe import automaton
-from linkgraph.session import cut_lineage
+from linkgraph.llm.tables import written
 
 Pattern = tuple[tuple[int, ...], int]
 
@@ -132,7 +132,7 @@ def pack(pieces: DataFrame, limit: int = 2048) -> DataFrame:
     ranked within hashed shares first, so a length that many pieces have is not
     sorted in one task.  An empty table packs into no sequence.
     """
-    pieces = cut_lineage(pieces)
+    pieces = written(pieces)
     spark = pieces.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)).cast("int"))

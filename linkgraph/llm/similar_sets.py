@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm import textarrays as ta
 from linkgraph.llm.components import connected_components
-from linkgraph.session import cut_lineage
+from linkgraph.llm.tables import written
 
 SHINGLE_WORDS = 5
 SMALL_SET = 6
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
+OUTLINE = 256
 _MANY = np.uint64(1 << 63)
 
 
@@ -127,7 +128,11 @@ def _frequent_shingles(docs: DataFrame, sample: int, most: int = 200_000) -> tup
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and a 128-bit fingerprint of the shingle set (``left``, ``right``)."""
+    """``doc_id``, ``n_shingles``, a 128-bit fingerprint of the shingle set (``left``, ``right``) and its ``outline``.
+
+    The outline counts the shingles per hash bucket, up to 255.  Outlines differ
+    by no more than the sets do, which rules out most false candidates.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches):
@@ -137,11 +142,35 @@ def set_sizes(docs: DataFrame) -> DataFrame:
             for k, salt in enumerate((0x9E6C63D0876A9A47, 0x3C6EF372FE94F82B)):
                 prints[k, text[first]] = _sums_by(first, ta.mix(shingle ^ np.uint64(salt)))
             size = np.bincount(text, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size), *[pa.array(p.view(np.int64)) for p in prints]], ["doc_id", "n_shingles", "left", "right"]
+            bucket = text * OUTLINE + (shingle % np.uint64(OUTLINE)).astype(np.int64)
+            outline = np.minimum(np.bincount(bucket, minlength=OUTLINE * batch.num_rows), 255).astype(np.uint8)
+            columns = [pa.array(size), *[pa.array(p.view(np.int64)) for p in prints], _outlines(outline)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "left", "right", "outline"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, left long, right long, outline binary")
+
+
+def _outlines(counts: np.ndarray) -> pa.Array:
+    ends = np.arange(0, len(counts) + 1, OUTLINE, dtype=np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(counts)])
+
+
+def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and outlines allow the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE).astype(np.int16) for c in ("outline_a", "outline_b")
             )
+            gap = np.abs(left - right).sum(axis=1, dtype=np.int64)
+            total = batch.column("total").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(gap * (100 + percent) <= total * (100 - percent)))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, left long, right long")
+    a = outlines.select(F.col("doc_id").alias("a"), F.col("outline").alias("outline_a"), F.col("n_shingles").alias("n_a"))
+    b = outlines.select(F.col("doc_id").alias("b"), F.col("outline").alias("outline_b"), F.col("n_shingles").alias("n_b"))
+    rows = pairs.join(a, "a").join(b, "b").filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    return rows.select("a", "b", "outline_a", "outline_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(run, "a long, b long")
 
 
 def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
@@ -165,8 +194,10 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets really reach the threshold."""
+def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets really reach the threshold; only texts of these pairs are read into sets."""
+    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = written(_sets(docs.select("doc_id", "text").join(ids, "doc_id")).dropDuplicates(["doc_id"]))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -174,6 +205,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def _unconnected(members: DataFrame) -> DataFrame:
+    """Members of the index entries that still hold more than one component."""
+    spread = members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    return members.join(spread.select("entry"), "entry")
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000) -> DataFrame:
     """Connect documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -183,39 +220,34 @@ def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000)
     shingles are counted to steer index costs; results do not depend on it.
     Rows that share a ``doc_id`` come back as often as they are given.
     """
-    sizes = cut_lineage(set_sizes(docs))
+    sizes = written(set_sizes(docs))
     alike = ["left", "right", "n_shingles"]
     classes = sizes.filter("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"))
-    first = cut_lineage(sizes.join(classes, alike).select("doc_id", "first", "n_shingles"))
+    first = written(sizes.join(classes, alike).select("doc_id", "first"))
 
     entry = Window.partitionBy("entry").orderBy("doc_id")
     index = _index(docs, *_frequent_shingles(docs, sample), percent)
     met = index.withColumn("other", F.coalesce(F.lag("doc_id").over(entry), F.lead("doc_id").over(entry))).filter("other is not null")
-    members = met.join(first, "doc_id").select("entry", F.col("first").alias("doc"), F.col("n_shingles").alias("n")).distinct()
-    members = cut_lineage(members.withColumn("others", F.count("*").over(Window.partitionBy("entry"))).filter("others > 1").drop("others"))
-
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = cut_lineage(_sets(docs.select("doc_id", "text").join(wanted, "doc_id")).dropDuplicates(["doc_id"]))
-    fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    links, open_members = None, members.withColumn("component", F.col("doc"))
+    members = met.join(first, "doc_id").select("entry", F.col("first").alias("doc"), F.col("first").alias("component")).distinct()
+    links, members = None, written(_unconnected(members))
     for last in [False] * PIVOT_ROUNDS + [True]:
         if last:
-            other = open_members.select("entry", F.col("doc").alias("a"), F.col("n").alias("m"), F.col("component").alias("c"))
-            pairs = open_members.join(other, "entry").filter("a < doc and c != component")
+            other = members.select("entry", F.col("doc").alias("a"), F.col("component").alias("c"))
+            pairs = members.join(other, "entry").filter("a < doc and c != component")
         else:
-            pivot = open_members.groupBy("entry").agg(F.min(F.struct(F.col("doc").alias("a"), F.col("n").alias("m"), F.col("component").alias("c"))).alias("p"))
-            pairs = open_members.join(pivot.select("entry", "p.*"), "entry").filter("a != doc and c != component")
-        found = _verified(pairs.filter(fits).select("a", F.col("doc").alias("b")).distinct(), sets, percent)
-        links = cut_lineage(found if links is None else links.unionByName(found))
-        components = cut_lineage(connected_components(links))
+            pivot = members.groupBy("entry").agg(F.min(F.struct(F.col("doc").alias("a"), F.col("component").alias("c"))).alias("p"))
+            pairs = members.join(pivot.select("entry", "p.*"), "entry").filter("a != doc and c != component")
+        possible = written(_possible(pairs.select("a", F.col("doc").alias("b")).distinct(), sizes, percent))
+        found = _verified(possible, docs, percent)
+        links = written(found if links is None else links.unionByName(found))
+        components = written(connected_components(links))
         if last:
             break
         # An entry's pivot is done with; entries whose other members are all connected need no more work.
-        rest = open_members.join(pivot.select("entry", F.col("p.a").alias("doc")), ["entry", "doc"], "left_anti").drop("component")
+        rest = members.join(pivot.select("entry", F.col("p.a").alias("doc")), ["entry", "doc"], "left_anti").drop("component")
         rest = rest.join(components.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        spread = rest.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-        open_members = cut_lineage(rest.join(spread.select("entry"), "entry"))
-        if open_members.isEmpty():
+        members = written(_unconnected(rest))
+        if members.isEmpty():
             break
     reached = first.join(components.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id")).distinct()
     return sizes.select("doc_id", "n_shingles").join(reached, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.components import connected_components
-from linkgraph.session import cut_lineage
+from linkgraph.llm.tables import written
 
 PAIRS_AT_ONCE = 1 << 16
 
@@ -97,7 +97,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, blocks: int = 4, t
     """
     good = F.expr("label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     usable = vectors.filter(good).select("vec_id", "label", "embedding")
-    groups = cut_lineage(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    groups = written(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
 
     def cells(frames):
         for frame in frames:
@@ -129,7 +129,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, blocks: int = 4, t
         .unionByName(homes.select(*columns, F.lit(False).alias("own"), F.lit(True).alias("home"), every.alias("i"), mine.alias("j")))
         .unionByName(guests.select(*columns, F.lit(False).alias("own"), F.lit(False).alias("home"), every.alias("i"), mine.alias("j")))
     )
-    found = cut_lineage(rows.groupBy(*key, "i", "j").applyInPandas(lambda frame: _tile_links(frame, cosine, blocks), "id long, n long, joined long"))
+    found = written(rows.groupBy(*key, "i", "j").applyInPandas(lambda frame: _tile_links(frame, cosine, blocks), "id long, n long, joined long"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("joined").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     classes = groups.join(counts, F.col("first") == F.col("id"), "left").drop("id").join(components, F.col("first") == F.col("id"), "left").select(
