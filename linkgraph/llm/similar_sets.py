@@ -11,8 +11,8 @@ one shingle at most, are a single segment indexed with its one-deletion
 neighbourhood instead.  Candidates that meet in the index are verified exactly.
 
 Equal sets are one class from the start.  Within an index entry documents are
-compared with the entry's smallest member first, and further only as far as
-they are not connected yet, so groups of copies never turn into all pairs.
+compared with one central member first, and further only as far as they are
+not connected yet, so groups of copies do not turn into all pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from linkgraph.llm.tables import written
 SHINGLE_WORDS = 5
 SMALL_SET = 6
 PIVOT_ROUNDS = 2
-OUTLINE = 256
+OUTLINE = 128
+SEGMENTS = 4
 _MANY = np.uint64(1 << 63)
 
 
@@ -66,8 +67,8 @@ def _sums_by(key_starts: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _segments(shingle: np.ndarray, text: np.ndarray, size: np.ndarray, band: np.ndarray, cost: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index entries and their texts: per text the cheapest segments of its band, one more than can be spoilt."""
     top = SMALL_SET * 2.0 ** (band + 1)
-    # Small bands get more segments than shingles, larger ones 1.5 shingles a segment at most.
-    segments = np.where(top < 64, 8 * top, top / 1.5).astype(np.uint64)[text]
+    # With several segments per shingle most hold one or none, which leaves the widest choice of cheap ones.
+    segments = (SEGMENTS * top).astype(np.uint64)[text]
     part = ta.mix(shingle + np.uint64(1)) % segments
     order = np.lexsort((part, text))
     part, owner = part[order], text[order]
@@ -235,8 +236,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000)
             other = members.select("entry", F.col("doc").alias("a"), F.col("component").alias("c"))
             pairs = members.join(other, "entry").filter("a < doc and c != component")
         else:
-            pivot = members.groupBy("entry").agg(F.min(F.struct(F.col("doc").alias("a"), F.col("component").alias("c"))).alias("p"))
-            pairs = members.join(pivot.select("entry", "p.*"), "entry").filter("a != doc and c != component")
+            # What all copies were made from shares most entries with others: it is compared first.
+            met = members.join(members.groupBy("entry").count(), "entry").groupBy("doc").agg(F.sum("count").alias("met"))
+            first_in = F.max(F.struct("met", (-F.col("doc")).alias("order"), F.col("doc").alias("a"), F.col("component").alias("c")))
+            pivot = members.join(met, "doc").groupBy("entry").agg(first_in.alias("p"))
+            pairs = members.join(pivot.select("entry", "p.a", "p.c"), "entry").filter("a != doc and c != component")
         possible = written(_possible(pairs.select("a", F.col("doc").alias("b")).distinct(), sizes, percent))
         found = _verified(possible, docs, percent)
         links = written(found if links is None else links.unionByName(found))
