@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,16 +42,29 @@ def _batch_words(batch: pa.RecordBatch, lower: bool) -> tuple[pa.Array, np.ndarr
     return pa.concat_arrays(strings).take(pa.array(first)), number[order], row[order], times[order]
 
 
-def word_postings(docs: DataFrame, lower: bool = False) -> DataFrame:
-    """``word``, ``docs array<long>`` and ``times array<int>``: a row per word and batch of documents."""
+def word_postings(docs: DataFrame, lower: bool = False, known: dict[str, int] | None = None) -> DataFrame:
+    """``word``, ``docs array<long>`` and ``times array<int>``: a row per word and batch of documents.
+
+    ``known`` gives values of a bounded number of frequent words.  They are
+    summed on the spot: their sum per document comes under the empty word.
+    """
+    frequent = pa.array(list(known or {}), pa.string())
+    worth = np.array([*(known or {}).values(), 0], np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, number, row, times = _batch_words(batch, lower)
+            if len(frequent):
+                value = worth[pc.fill_null(pc.index_in(words, value_set=frequent), -1).to_numpy()][number]
+                total = np.bincount(row, value * times, batch.num_rows).astype(np.int64)
+                rest, some = value == 0, np.flatnonzero(total)
+                number, row, times = (np.append(x[rest], y) for x, y in ((number, np.full(len(some), len(words))), (row, some), (times, total[some])))
+                words = pa.concat_arrays([words, pa.array([""], pa.string())])
             ends = pa.array(np.searchsorted(number, np.arange(len(words) + 1)), pa.int32())
             lists = [pa.ListArray.from_arrays(ends, x) for x in (batch.column("doc_id").take(pa.array(row)), pa.array(times, pa.int32()))]
             whole = pa.RecordBatch.from_arrays([words, *lists], ["word", "docs", "times"])
-            for start in range(0, len(words), 10_000):
+            whole = whole.filter(pc.greater(pc.list_value_length(lists[0]), 0))
+            for start in range(0, whole.num_rows, 10_000):
                 yield whole.slice(start, 10_000)
 
     return docs.select("doc_id", "text").mapInArrow(run, "word string, docs array<long>, times array<int>")
