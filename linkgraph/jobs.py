@@ -9,7 +9,6 @@ DataFrame.  Jobs that store tables take an extra output folder; see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from linkgraph.plans import publish as pub
 from linkgraph.plans.manifest import write_manifest
 from linkgraph.plans.store import Store, scratch_store
 from linkgraph.schemas import HISTORY_ROW, PAGE_ROW
-from linkgraph.session import ensure_utc
+from linkgraph.session import cut_lineage, ensure_utc
 from linkgraph.sources.tables import read_table
 
 
@@ -41,19 +40,18 @@ def _articles(spark: SparkSession, base: str, reuse: bool = False, **kwargs) ->
     """Current articles with links.
 
     With ``reuse`` (jobs that read the articles more than once, e.g. to count
-    links and then join the counts back) the table is persisted (memory, then
-    disk): every branch of the plan reads the same cached relation, so the
-    page text is scanned and its links extracted once, not once per branch.
-    The cached rows hold link arrays only, no text; a lost executor's
-    partitions are recomputed from the scan.
+    links and then join the counts back) the table is checkpointed for this
+    call: every branch of the plan reads the same result, so the page text is
+    scanned and its links extracted once, not once per branch.  The rows hold
+    link arrays only, no text.  A later call reads its input afresh.
     """
     articles = pg.current_articles(_raw(spark, base), **kwargs)
-    return articles.persist(StorageLevel.MEMORY_AND_DISK) if reuse else articles
+    return cut_lineage(articles) if reuse else articles
 
 
 def _pages(spark: SparkSession, base: str, with_links: bool = False) -> DataFrame:
-    """Current pages of every namespace, persisted for jobs that read them twice."""
-    return pg.current_pages(_raw(spark, base), with_links=with_links).persist(StorageLevel.MEMORY_AND_DISK)
+    """Current pages of every namespace, checkpointed for jobs that read them twice."""
+    return cut_lineage(pg.current_pages(_raw(spark, base), with_links=with_links))
 
 
 # --- raw rows --------------------------------------------------------------
@@ -79,9 +77,11 @@ def read_revisions(spark: SparkSession, base: str) -> DataFrame:
     return pg.read_revisions(_raw(spark, base))
 
 
-def quarantine_bad_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Rows a load must not use, each with the first reason that applies."""
-    return pg.quarantine_bad_pages(_raw(spark, base))
+def quarantine_bad_pages(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Store the rows a load must not use, whole and with the first reason that applies; return ids and reasons."""
+    store = _store(spark, "quarantine", store)
+    ing.quarantine(_raw(spark, base), store)
+    return store.read("quarantine").select("id", "shard", "loaded_at", "reason")
 
 
 def dedupe_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -322,7 +322,7 @@ def search_miss_report(spark: SparkSession, base: str) -> DataFrame:
 
 def stale_popular_by_request(spark: SparkSession, base: str) -> DataFrame:
     """The 100 most linked-to articles for every logged dashboard date range."""
-    degrees = deg.page_degrees(_articles(spark, base, reuse=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    degrees = cut_lineage(deg.page_degrees(_articles(spark, base, reuse=True)))
     return rp.stale_popular_by_request(degrees, read_table(spark, base, "range_requests"))
 
 
@@ -346,8 +346,8 @@ def ingest_history_dump(spark: SparkSession, base: str, store: Store | None = No
 
 
 def _lifetime_revisions(spark: SparkSession, base: str) -> DataFrame:
-    """Collapsed, dated revisions with links, persisted for the two branches that read them (no text)."""
-    return hist.lifetime_revisions(_history(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Collapsed, dated revisions with links, checkpointed for the two branches that read them (no text)."""
+    return cut_lineage(hist.lifetime_revisions(_history(spark, base)))
 
 
 def link_lifetimes(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:

@@ -62,6 +62,13 @@ class Store:
             raise FileNotFoundError(f"no finished version of table {table!r} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def read_batches(self, table: str) -> DataFrame:
+        """All finished versions together, for tables to which every micro-batch adds its own rows."""
+        versions = self._versions(table)
+        if not versions:
+            raise FileNotFoundError(f"no finished version of table {table!r} under {self.root}")
+        return self.spark.read.parquet(*[f"{self.table_root(table)}/v={v}" for v in versions])
+
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's next version and return it read back."""
         versions = self._versions(table)
