@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,5 +33,8 @@ def strict_date(raw: Column) -> Column:
 
 
 def midnight_of(day: str) -> Column:
-    """A literal bound: midnight UTC at the start of ``day`` (``YYYY-MM-DD``)."""
+    """A literal bound: midnight UTC at the start of ``day`` (``YYYY-MM-DD``); ``ValueError`` for anything else."""
+    if not re.match(DATE_SHAPE, day):
+        raise ValueError(f"not a YYYY-MM-DD date: {day!r}")
+    dt.date.fromisoformat(day)
     return strict_date(F.lit(day))

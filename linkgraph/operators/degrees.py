@@ -99,7 +99,7 @@ def incoming_links(articles: DataFrame, salt_buckets: int = 64) -> DataFrame:
 
 def orphan_articles(articles: DataFrame) -> DataFrame:
     """Articles whose title no article (itself included) links to."""
-    targets = link_edges(articles).select("link")
+    targets = link_edges(articles).select("link").distinct()
     return articles.join(targets, articles["page_title"] == targets["link"], "left_anti").select(
         "page_id", "page_title", "time_stamp"
     )
