@@ -42,7 +42,7 @@ def pieces_per_word(words: DataFrame, tokenizer: str) -> DataFrame:
     return words.select("word", "count").mapInArrow(run, "word string, count long, pieces int")
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, broadcast: int = 1 << 16) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, broadcast: int = 1 << 17) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
     ``tokenizer`` is a file of the tokenizers library whose pre-tokenizer drops
