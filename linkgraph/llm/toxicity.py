@@ -113,7 +113,7 @@ class ToxicityModel:
         for side in "fb":
             shapes |= {f"x{side}": (3 * h, d), f"u{side}": (3 * h, h), f"c{side}": (3 * h, 1)}
         for name, shape in shapes.items():
-            scale = {"words": 0.1, "grams": 0.3, "bias": 0, "attend": 0.3}.get(name, 0 if name[0] == "c" else 1 / np.sqrt(shape[-1]))
+            scale = {"words": 0.01, "grams": 0.3, "bias": 0, "attend": 0.3}.get(name, 0 if name[0] == "c" else 1 / np.sqrt(shape[-1]))
             self.p[name] = (random.standard_normal(shape) * scale).astype(np.float32)
 
     def word_vectors(self, words: Words) -> np.ndarray:
@@ -185,7 +185,7 @@ class ToxicityModel:
             out["vectors"] += gates @ self.p[f"x{side}"]
         return out
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 5, batch: int = 256, rate: float = 0.01) -> "ToxicityModel":
+    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 5, batch: int = 256, rate: float = 0.02) -> "ToxicityModel":
         """Train with Adam on windows; from the third pass on, a toxic text gives only its most toxic window.
 
         Clean windows that score high are then drawn more often.
@@ -210,18 +210,21 @@ class ToxicityModel:
             if not len(toxic) or not len(clean):
                 self.p["bias"][:] = 10.0 if len(toxic) else -10.0
                 return self
-            for _ in range(max(20, (len(toxic) + len(clean)) // (2 * batch))):
+            for _ in range(max(60, (len(toxic) + len(clean)) // (2 * batch))):
                 some = np.concatenate([random.choice(toxic, batch // 2), random.choice(clean, batch // 2)])
                 local, inverse = np.unique(window[:, some], return_inverse=True)
                 if local[0] != 0:
                     local, inverse = np.append(0, local), inverse + 1
                 vectors = self._vectors_of(words, local)
+                # Half of the words are known by their spelling alone, or rare words would be learned by heart.
+                whole = (random.random(len(local)) < 0.5)[:, None]
+                vectors -= np.where(whole, 0, self.p["words"][words.buckets[local]])
                 found = self.gradients(vectors, inverse.reshape(WINDOW, -1), label[some])
                 by_word = np.zeros((len(words.buckets), self.inputs), np.float32)
                 by_word[local] = found.pop("vectors")
                 by_word[0] = 0
                 entries = ta.ragged(words.gram_bounds[local], np.diff(words.gram_bounds)[local])
-                found["words"] = _sum_rows(by_word[local], words.buckets[local], len(self.p["words"]))
+                found["words"] = _sum_rows(by_word[local] * whole, words.buckets[local], len(self.p["words"]))
                 found["grams"] = _sum_rows(by_word[gram_word[entries]] * share[entries][:, None], words.grams[entries], len(self.p["grams"]))
                 step += 1
                 for name, gradient in found.items():
@@ -242,7 +245,8 @@ class ToxicityModel:
         wrong = np.cumsum(labels[order] == 1) + np.cumsum((labels[order] == 0)[::-1])[::-1] - (labels[order] == 0)
         best = np.flatnonzero(wrong == wrong.min())
         low, high = logit[order[best[0]]], logit[order[min(best[-1] + 1, len(order) - 1)]]
-        self.p["bias"] -= np.float32((low + high) / 2)
+        # New clean texts come closer to the limit than those learned from.
+        self.p["bias"] -= np.float32(0.3 * low + 0.7 * high)
 
     def _vectors_of(self, words: Words, local: np.ndarray) -> np.ndarray:
         number = np.diff(words.gram_bounds)[local]
