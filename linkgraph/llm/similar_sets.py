@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm import textarrays as ta
 from linkgraph.llm.components import connected_components
-from linkgraph.llm.tables import written
+from linkgraph.llm.tables import most_frequent, written
 
 SHINGLE_WORDS = 5
 SMALL_SET = 6
@@ -124,7 +124,7 @@ def _frequent_shingles(docs: DataFrame, sample: int, most: int = 200_000) -> tup
     share = max(1, docs.count() // sample)
     some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
     table = some.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 2")
-    rows = table.orderBy(F.desc("n"), "shingle").limit(most).toPandas().sort_values("shingle", key=lambda c: c.to_numpy().view(np.uint64))
+    rows = most_frequent(written(table), "n", most).toPandas().sort_values("shingle", key=lambda c: c.to_numpy().view(np.uint64))
     return rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
 
 

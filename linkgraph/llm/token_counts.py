@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkgraph.llm.postings import distinct_words, sums_by_document, word_postings
-from linkgraph.llm.tables import written
+from linkgraph.llm.tables import most_frequent, written
 
 
 @functools.lru_cache(maxsize=2)
@@ -51,7 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, broadcast:
     share a ``doc_id`` count as parts of one document.
     """
     words = written(pieces_per_word(distinct_words(docs), tokenizer))
-    known = {row["word"]: row["pieces"] for row in words.orderBy(F.desc("count"), "word").limit(broadcast).collect()}
+    known = {row["word"]: row["pieces"] for row in most_frequent(words, "count", broadcast).collect()}
     summed = docs.sparkSession.createDataFrame([("", 1)], "word string, pieces int")
     values = words.select("word", "pieces").unionByName(summed)
     tokens = sums_by_document(word_postings(docs, known=known), values, n_tokens=F.col("times") * F.col("pieces"))
