@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ SMALL_SET = 6
 PIVOT_ROUNDS = 2
 OUTLINE = 128
 SEGMENTS = 4
+PAIRS_AT_ONCE = 1 << 16
 _MANY = np.uint64(1 << 63)
 
 
@@ -174,6 +176,44 @@ def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
     return rows.select("a", "b", "outline_a", "outline_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(run, "a long, b long")
 
 
+def _close_members(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The pairs of different components within the tiles of ``frame`` whose sizes and outlines allow the threshold."""
+    frame = frame.sort_values(["tile", "component"])
+    tile, component, doc, part, size = (frame[c].to_numpy() for c in ("tile", "component", "doc", "part", "n_shingles"))
+    outline = np.frombuffer(b"".join(frame["outline"]), np.uint8).reshape(-1, OUTLINE).astype(np.int16)
+    inner = part == frame["other"].to_numpy()
+    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(tile) != 0) | (np.diff(component) != 0), [True]]))
+    # Partners of a row are those of its tile behind its own component.
+    begin = np.repeat(cuts[1:], np.diff(cuts))
+    partners = np.searchsorted(tile, tile, "right") - begin
+    before = np.cumsum(partners) - partners
+    found = [np.zeros((0, 2), np.int64)]
+    for rows in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(before // PAIRS_AT_ONCE)) + 1):
+        a, b = np.repeat(rows, partners[rows]), ta.ragged(begin[rows], partners[rows])
+        fit = (inner[a] | (part[a] != part[b])) & (np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent)
+        a, b = a[fit], b[fit]
+        gap = np.abs(outline[a] - outline[b]).sum(axis=1, dtype=np.int64)
+        near = gap * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+        found.append(np.sort(np.stack([doc[a[near]], doc[b[near]]], axis=1), axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+
+
+def _possible_in_entries(members: DataFrame, outlines: DataFrame, percent: int, tile: int) -> DataFrame:
+    """Pairs (a, b) of documents that share an index entry, are not connected yet and may reach the threshold.
+
+    Entries are cut into tiles of about ``tile`` members, which are compared
+    inside tasks; only possible pairs become rows.  Small entries share a task's frame.
+    """
+    entries = written(members.groupBy("entry").agg(F.count("*").alias("n"), F.ceil(F.count("*") / tile).cast("int").alias("tiles")))
+    frames = (entries.agg(F.sum(F.col("n") * F.col("tiles"))).first()[0] or 0) // (2 * tile) + 1
+    part = F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int").alias("part")
+    placed = members.join(entries, "entry").select("entry", "doc", "component", part, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    cell = F.xxhash64("entry", F.least("part", "other"), F.greatest("part", "other"))
+    known = outlines.select(F.col("doc_id").alias("doc"), "n_shingles", "outline")
+    rows = placed.select("doc", "component", "part", "other", cell.alias("tile")).join(known, "doc").withColumn("frame", F.pmod("tile", F.lit(frames)))
+    return rows.groupBy("frame").applyInPandas(lambda frame: _close_members(frame, percent), "a long, b long").distinct()
+
+
 def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches):
@@ -212,13 +252,14 @@ def _unconnected(members: DataFrame) -> DataFrame:
     return members.join(spread.select("entry"), "entry")
 
 
-def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000, tile: int = 2048) -> DataFrame:
     """Connect documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` reachable by links.  Null texts and texts without words have no
     shingles and link with nothing.  ``sample`` bounds the documents whose
-    shingles are counted to steer index costs; results do not depend on it.
+    shingles are counted to steer index costs, ``tile`` the documents compared
+    at once; results do not depend on them.
     Rows that share a ``doc_id`` come back as often as they are given.
     """
     sizes = written(set_sizes(docs))
@@ -233,15 +274,14 @@ def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000)
     links, members = None, written(_unconnected(members))
     for last in [False] * PIVOT_ROUNDS + [True]:
         if last:
-            other = members.select("entry", F.col("doc").alias("a"), F.col("component").alias("c"))
-            pairs = members.join(other, "entry").filter("a < doc and c != component")
+            possible = written(_possible_in_entries(members, sizes, percent, tile))
         else:
             # What all copies were made from shares most entries with others: it is compared first.
             met = members.join(members.groupBy("entry").count(), "entry").groupBy("doc").agg(F.sum("count").alias("met"))
             first_in = F.max(F.struct("met", (-F.col("doc")).alias("order"), F.col("doc").alias("a"), F.col("component").alias("c")))
             pivot = members.join(met, "doc").groupBy("entry").agg(first_in.alias("p"))
             pairs = members.join(pivot.select("entry", "p.a", "p.c"), "entry").filter("a != doc and c != component")
-        possible = written(_possible(pairs.select("a", F.col("doc").alias("b")).distinct(), sizes, percent))
+            possible = written(_possible(pairs.select("a", F.col("doc").alias("b")).distinct(), sizes, percent))
         found = _verified(possible, docs, percent)
         links = written(found if links is None else links.unionByName(found))
         components = written(connected_components(links))

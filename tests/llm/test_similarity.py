@@ -46,6 +46,22 @@ def test_similar_documents(spark):
     assert similar_documents(docs.filter("false")).count() == 0
 
 
+def test_similar_documents_in_tiles(spark):
+    """Chains of copies, each alike to its neighbours only, so that the last comparison has links left to find."""
+    random.seed(5)
+    texts = []
+    for _ in range(3):
+        words = [f"w{random.randint(0, 10**6)}" for _ in range(120)]
+        for _ in range(25):
+            texts.append(" ".join(words))
+            at = random.randrange(110)
+            words[at : at + 8] = [f"n{random.randint(0, 10**6)}" for _ in range(8)]
+    sets = {i: shingles(t) for i, t in enumerate(texts)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs, tile=4).collect()} == components(sets, links)
+
+
 def test_similar_vectors(spark):
     random = np.random.default_rng(2)
     rows = [(0, None, 1), (1, [0.0] * 8, 1), (2, [float("nan")] + [1.0] * 7, 1), (3, [1.0] * 8, None), (4, [1.0] * 8, 1), (5, [2.0] * 8, 1), (6, [1.0] * 8, 1)]
