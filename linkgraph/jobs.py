@@ -326,6 +326,22 @@ def stale_popular_by_request(spark: SparkSession, base: str) -> DataFrame:
     return rp.stale_popular_by_request(degrees, read_table(spark, base, "range_requests"))
 
 
+def daily_freshness_by_request(spark: SparkSession, base: str) -> DataFrame:
+    """The daily chart of last edits for every logged dashboard date range."""
+    return rp.daily_freshness_by_request(_articles(spark, base), read_table(spark, base, "range_requests"))
+
+
+def stale_searched_pages(spark: SparkSession, base: str, start: str = rp.DEFAULT_START, end: str = rp.DEFAULT_END) -> DataFrame:
+    """Articles last edited in a date range that readers search for, with the number of searches."""
+    return rp.stale_searched_pages(deg.page_degrees(_articles(spark, base, reuse=True)), _searches(spark, base), start, end)
+
+
+def link_rank_top(spark: SparkSession, base: str, start: str = rp.DEFAULT_START, end: str = rp.DEFAULT_END) -> DataFrame:
+    """The 100 articles of a date range with the highest link rank, next to their place by incoming links."""
+    articles = _articles(spark, base, reuse=True)
+    return rp.link_rank_top(gr.link_rank(articles), cut_lineage(deg.page_degrees_with_orphans(articles)), start, end)
+
+
 # --- history dumps ---------------------------------------------------------
 
 

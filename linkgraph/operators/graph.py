@@ -11,6 +11,8 @@ round (a change count or an error sum) to decide when to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,23 +127,21 @@ def link_rank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"link ranks still change by {stats['change']} after {max_rounds} rounds")
     result = cut_lineage(ranks.select("page_id", "rank"))
     new.unpersist()
     return result
 
 
-def in_degree_source(edges: DataFrame) -> DataFrame:
-    """One-row DataFrame: the article with most incoming edges (ties: smallest id)."""
-    return (
-        edges.groupBy("dst")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("dst"))
-        .limit(1)
-        .select(F.col("dst").alias("page_id"))
-    )
+def in_degree_source(articles: DataFrame, edges: DataFrame) -> DataFrame:
+    """One-row DataFrame: the article with most incoming edges (ties, or no edges at all: smallest id)."""
+    linked = edges.groupBy(F.col("dst").alias("page_id")).agg(F.count(F.lit(1)).alias("n"))
+    every = articles.select("page_id").distinct().join(linked, "page_id", "left")
+    return every.orderBy(F.desc_nulls_last("n"), F.asc("page_id")).limit(1).select("page_id")
 
 
-def hops_from_page(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def hops_from_page(articles: DataFrame) -> DataFrame:
     """(page_id, hops): breadth-first distances from the most linked-to article.
 
     Each round joins the frontier with the edge list and removes nodes seen
@@ -149,11 +149,11 @@ def hops_from_page(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """
     checkpoint_dir(articles.sparkSession)
     edges = cut_lineage(article_graph(articles).repartition("src"))
-    frontier = cut_lineage(in_degree_source(edges).withColumn("hops", F.lit(0)))
+    frontier = cut_lineage(in_degree_source(articles, edges).withColumn("hops", F.lit(0)))
     visited_rounds = _Rounds()
     visited = visited_rounds.keep(frontier)
     frontier_rounds = _Rounds()
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         reached = (
             frontier.join(edges, frontier["page_id"] == edges["src"])
             .select(F.col("dst").alias("page_id"))
@@ -171,7 +171,7 @@ def hops_from_page(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
     return result
 
 
-def link_components(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def link_components(articles: DataFrame) -> DataFrame:
     """(page_id, component): smallest page id in each undirected component.
 
     Each round every article takes the smallest label among itself and its
@@ -190,7 +190,7 @@ def link_components(articles: DataFrame, max_rounds: int = 10000) -> DataFrame:
     )
     rounds = _Rounds()
     labels = rounds.keep(articles.select("page_id").distinct().withColumn("label", F.col("page_id")))
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (
             edges.join(labels.select(F.col("page_id").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a")

@@ -9,6 +9,7 @@ from linkgraph.functions.keys import search_key
 from linkgraph.functions.times import midnight_of, strict_date
 from linkgraph.operators.links import COUNTS_SQL, PERMALINK_BASE, permalink, with_rank
 from linkgraph.operators.pages import CURRENT_ARTICLES_SQL
+from linkgraph.session import cut_lineage
 
 DEFAULT_START = "2008-01-01"
 DEFAULT_END = "2019-07-01"
@@ -204,6 +205,43 @@ def search_miss_report(articles: DataFrame, searches: DataFrame) -> DataFrame:
     return misses.join(suggestions, "key", "left").select("query", "searches", "suggestion")
 
 
+def link_rank_top(ranks: DataFrame, with_degrees: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, k: int = 100) -> DataFrame:
+    """The k articles of the range with the highest link rank, and each one's place by incoming links.
+
+    ``ranks`` and ``with_degrees`` cover all articles.  A place by incoming
+    links is counted from the number of articles per in-degree, plus those of
+    equal in-degree with a smaller id, so the articles are never sorted as a whole.
+    """
+    articles = edited_between(with_degrees, start, end)
+    order = [F.desc("link_rank"), F.asc("page_id")]
+    ranked = articles.join(ranks.withColumnRenamed("rank", "link_rank"), "page_id")
+    top = with_rank(ranked.orderBy(*order).limit(k), order)
+    higher = Window.orderBy(F.desc("in_degree")).rowsBetween(Window.unboundedPreceding, -1)
+    above = articles.groupBy("in_degree").count().select("in_degree", F.coalesce(F.sum("count").over(higher), F.lit(0)).alias("above"))
+    equal = top.select("in_degree", F.col("page_id").alias("top_id"))
+    before = articles.select("page_id", "in_degree").join(equal, "in_degree").where(F.col("page_id") < F.col("top_id"))
+    before = before.groupBy(F.col("top_id").alias("page_id")).agg(F.count(F.lit(1)).alias("before"))
+    return top.join(above, "in_degree").join(before, "page_id", "left").select(
+        F.col("rank").cast("int").alias("place"),
+        "page_id",
+        "page_title",
+        "time_stamp",
+        "link_rank",
+        "in_degree",
+        (F.col("above") + F.coalesce("before", F.lit(0)) + 1).alias("in_degree_place"),
+    )
+
+
+def stale_searched_pages(degrees: DataFrame, searches: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Linked-to articles last edited in the range whose exact title was searched, and how often.
+
+    Searches are counted per query before the join, so a title typed very often is one row there.
+    """
+    asked = distinct_searches(searches).where(F.col("query") != "").groupBy("query").agg(F.count(F.lit(1)).alias("searches"))
+    found = first_by_title(degrees).join(asked, F.col("page_title") == F.col("query"))
+    return edited_between(found, start, end).select("page_id", "page_title", "time_stamp", "in_degree", "searches")
+
+
 # --- top-k per requested date range ---------------------------------------
 
 DAY_SECONDS = 86400
@@ -236,6 +274,39 @@ def _cover_blocks(first_day: Column, last_day_exclusive: Column) -> Column:
     return F.filter(F.flatten(F.transform(levels, per_level)), lambda b: b.isNotNull())
 
 
+def valid_requests(requests: DataFrame) -> DataFrame:
+    """Requests with two ``YYYY-MM-DD`` dates in order, as midnights ``start_ts`` and ``end_ts``."""
+    bounds = [strict_date(F.col(f"{side}_date")).alias(f"{side}_ts") for side in ("start", "end")]
+    return requests.select("request_id", *bounds).where(F.col("start_ts") <= F.col("end_ts"))
+
+
+def daily_freshness_by_request(articles: DataFrame, requests: DataFrame, days: int = 20) -> DataFrame:
+    """(request_id, day, frequency): the earliest ``days`` non-empty days of every valid requested range.
+
+    Non-empty days are numbered, so a range looks up the ``days`` numbers from
+    its start on, however long it is.  Single-task windows here run over
+    calendar days, not over articles.  Of the end day only its midnight counts.
+    """
+    day = F.date_trunc("day", "time_stamp").alias("day")
+    daily = cut_lineage(
+        articles.where(F.col("time_stamp").isNotNull())
+        .groupBy(day)
+        .agg(F.count(F.lit(1)).alias("whole"), F.count_if(F.col("time_stamp") == F.date_trunc("day", "time_stamp")).alias("midnight"))
+    )
+    valid = valid_requests(requests)
+    ranges = valid.select("start_ts", "end_ts").distinct()
+    earlier = Window.orderBy(_day_index(F.col("at"))).rangeBetween(Window.unboundedPreceding, -1)
+    marks = daily.select(F.col("day").alias("at"), F.lit(1).alias("filled")).unionByName(
+        ranges.select(F.col("start_ts").alias("at"), F.lit(0).alias("filled")).distinct()
+    )
+    numbers = marks.withColumn("number", F.coalesce(F.sum("filled").over(earlier), F.lit(0)))
+    numbered = daily.join(numbers.where("filled = 1").select(F.col("at").alias("day"), "number"), "day")
+    firsts = numbers.where("filled = 0").select(F.col("at").alias("start_ts"), F.explode(F.sequence("number", F.col("number") + days - 1)).alias("number"))
+    frequency = F.when(F.col("day") == F.col("end_ts"), F.col("midnight")).otherwise(F.col("whole")).alias("frequency")
+    charts = ranges.join(firsts, "start_ts").join(numbered, "number").where(F.col("day") <= F.col("end_ts")).select("start_ts", "end_ts", "day", frequency)
+    return valid.join(charts.where("frequency > 0"), ["start_ts", "end_ts"]).select("request_id", "day", "frequency")
+
+
 def stale_popular_by_request(degrees: DataFrame, requests: DataFrame, k: int = 100) -> DataFrame:
     """For every valid requested range, the k most linked-to articles in it.
 
@@ -266,14 +337,7 @@ def stale_popular_by_request(degrees: DataFrame, requests: DataFrame, k: int = 1
         .drop("_n", "day")
     )
 
-    valid = (
-        requests.select(
-            "request_id",
-            strict_date(F.col("start_date")).alias("start_ts"),
-            strict_date(F.col("end_date")).alias("end_ts"),
-        )
-        .where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("start_ts") <= F.col("end_ts")))
-    )
+    valid = valid_requests(requests)
     ranges = valid.select("start_ts", "end_ts").distinct()
     blocks = ranges.select(
         "start_ts",
