@@ -247,9 +247,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _unconnected(members: DataFrame) -> DataFrame:
-    """Members of the index entries that still hold more than one component."""
-    spread = members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    return members.join(spread.select("entry"), "entry")
+    """Members of the index entries that still hold more than one component; of entries with the same members, one."""
+    same = [F.bit_xor(F.xxhash64("doc", F.lit(k))).alias(f"same_{k}") for k in range(2)]
+    entries = members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), *same)
+    return members.join(entries.filter("low != high").groupBy("n", "same_0", "same_1").agg(F.min("entry").alias("entry")).select("entry"), "entry")
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000, tile: int = 2048) -> DataFrame:
