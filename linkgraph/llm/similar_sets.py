@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ SHINGLE_WORDS = 5
 SMALL_SET = 6
 PIVOT_ROUNDS = 2
 OUTLINE = 128
+LONGEST_OUTLINE = 4096
 SEGMENTS = 4
 PAIRS_AT_ONCE = 1 << 16
 _MANY = np.uint64(1 << 63)
@@ -55,7 +57,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         shingle = shingle * ta.StringTable.BASE + np.where(left > k, padded[k : k + len(word)], np.uint64(k))
     keep = (left >= SHINGLE_WORDS) | ((left == number[text]) & (number[text] < SHINGLE_WORDS))
     shingle, text = ta.mix(shingle[keep]), text[keep]
-    order = np.lexsort((shingle, text))
+    order = ta.order_by(shingle, text)
     shingle, text = shingle[order], text[order]
     new = np.ones(len(text), bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (text[1:] != text[:-1])
@@ -72,7 +74,7 @@ def _segments(shingle: np.ndarray, text: np.ndarray, size: np.ndarray, band: np.
     # With several segments per shingle most hold one or none, which leaves the widest choice of cheap ones.
     segments = (SEGMENTS * top).astype(np.uint64)[text]
     part = ta.mix(shingle + np.uint64(1)) % segments
-    order = np.lexsort((part, text))
+    order = ta.order_by(part, text)
     part, owner = part[order], text[order]
     first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(part.astype(np.int64), prepend=-1) != 0))
     entry = ta.mix(_sums_by(first, ta.mix(shingle[order] ^ np.uint64(0x5851F42D4C957F2D))) + part[first] * ta.StringTable.BASE + band[owner[first]].astype(np.uint64))
@@ -80,7 +82,7 @@ def _segments(shingle: np.ndarray, text: np.ndarray, size: np.ndarray, band: np.
     owner = owner[first]
     # Sets of size s and s * 100 / percent at most differ in this many shingles.
     spoilt = np.floor(size * (100 / percent + 1) * (100 - percent) / (100 + percent) + 1e-9).astype(np.int64)
-    order = np.lexsort((entry, price, owner))
+    order = ta.order_by(entry, price, owner)
     entry, owner = entry[order], owner[order]
     held = np.bincount(owner, minlength=len(size))
     place = np.arange(len(owner)) - (np.cumsum(held) - held)[owner]
@@ -127,14 +129,16 @@ def _frequent_shingles(docs: DataFrame, sample: int, most: int = 200_000) -> tup
     some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
     table = some.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 2")
     rows = most_frequent(written(table), "n", most).toPandas().sort_values("shingle", key=lambda c: c.to_numpy().view(np.uint64))
-    return rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    return rows["shingle"].to_numpy(np.int64).view(np.uint64), np.minimum(rows["n"].to_numpy(np.int64), 0xFFFF)
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit fingerprint of the shingle set (``left``, ``right``) and its ``outline``.
+    """``doc_id``, ``n_shingles``, a 128-bit fingerprint of the shingle set (``left``, ``right``), ``outline`` and ``details``.
 
-    The outline counts the shingles per hash bucket, up to 255.  Outlines differ
+    Both outlines count the shingles per hash bucket, up to 255.  They differ
     by no more than the sets do, which rules out most false candidates.
+    ``outline`` has a fixed length; ``details`` grows with the set, since few
+    buckets tell little about long texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,35 +149,51 @@ def set_sizes(docs: DataFrame) -> DataFrame:
             for k, salt in enumerate((0x9E6C63D0876A9A47, 0x3C6EF372FE94F82B)):
                 prints[k, text[first]] = _sums_by(first, ta.mix(shingle ^ np.uint64(salt)))
             size = np.bincount(text, minlength=batch.num_rows)
-            bucket = text * OUTLINE + (shingle % np.uint64(OUTLINE)).astype(np.int64)
-            outline = np.minimum(np.bincount(bucket, minlength=OUTLINE * batch.num_rows), 255).astype(np.uint8)
-            columns = [pa.array(size), *[pa.array(p.view(np.int64)) for p in prints], _outlines(outline)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "left", "right", "outline"])
+            fixed = np.full(batch.num_rows, OUTLINE)
+            grown = np.clip(2 ** np.ceil(np.log2(np.maximum(size, 1) / 4)), OUTLINE, LONGEST_OUTLINE).astype(np.int64)
+            columns = [pa.array(size), *[pa.array(p.view(np.int64)) for p in prints], *[_outlines(shingle, text, width) for width in (fixed, grown)]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "left", "right", "outline", "details"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, left long, right long, outline binary")
+    schema = "doc_id long, n_shingles long, left long, right long, outline binary, details binary"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _outlines(counts: np.ndarray) -> pa.Array:
-    ends = np.arange(0, len(counts) + 1, OUTLINE, dtype=np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(counts)])
+def _outlines(shingle: np.ndarray, text: np.ndarray, width: np.ndarray) -> pa.Array:
+    """Shingles per hash bucket, up to 255, for texts with ``width`` buckets each, a power of two."""
+    ends = np.concatenate([[0], np.cumsum(width)])
+    bucket = ends[text] + (shingle & (width - 1).astype(np.uint64)[text]).astype(np.int64)
+    counts = np.minimum(np.bincount(bucket, minlength=ends[-1]), 255).astype(np.uint8)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(width), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(counts)])
 
 
-def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sizes and outlines allow the threshold."""
+def least_differences(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """By how many shingles the sets of each pair of outlines differ at least; a longer outline is folded to the shorter."""
+    widths = np.stack([pc.binary_length(column).to_numpy(zero_copy_only=False) for column in (left, right)])
+    gaps = np.zeros(len(left), np.int64)
+    for pair in np.unique(widths, axis=1).T:
+        alike = np.flatnonzero((widths == pair[:, None]).all(axis=0))
+        for rows in np.array_split(alike, len(alike) // 1024 + 1):
+            folded = [
+                np.frombuffer(b"".join(column.take(pa.array(rows)).to_pylist()), np.uint8).reshape(len(rows), -1, pair.min()).sum(axis=1, dtype=np.int32)
+                for column in (left, right)
+            ]
+            gaps[rows] = np.abs(folded[0] - folded[1]).sum(axis=1)
+    return gaps
+
+
+def _possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and detailed outlines allow the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE).astype(np.int16) for c in ("outline_a", "outline_b")
-            )
-            gap = np.abs(left - right).sum(axis=1, dtype=np.int64)
+            gap = least_differences(batch.column("details_a"), batch.column("details_b"))
             total = batch.column("total").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array(gap * (100 + percent) <= total * (100 - percent)))
 
-    a = outlines.select(F.col("doc_id").alias("a"), F.col("outline").alias("outline_a"), F.col("n_shingles").alias("n_a"))
-    b = outlines.select(F.col("doc_id").alias("b"), F.col("outline").alias("outline_b"), F.col("n_shingles").alias("n_b"))
+    a = sizes.select(F.col("doc_id").alias("a"), F.col("details").alias("details_a"), F.col("n_shingles").alias("n_a"))
+    b = sizes.select(F.col("doc_id").alias("b"), F.col("details").alias("details_b"), F.col("n_shingles").alias("n_b"))
     rows = pairs.join(a, "a").join(b, "b").filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    return rows.select("a", "b", "outline_a", "outline_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(run, "a long, b long")
+    return rows.select("a", "b", "details_a", "details_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(run, "a long, b long")
 
 
 def _close_members(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -202,15 +222,19 @@ def _possible_in_entries(members: DataFrame, outlines: DataFrame, percent: int,
     """Pairs (a, b) of documents that share an index entry, are not connected yet and may reach the threshold.
 
     Entries are cut into tiles of about ``tile`` members, which are compared
-    inside tasks; only possible pairs become rows.  Small entries share a task's frame.
+    inside tasks; only possible pairs become rows.  Entries with the same
+    smallest member mostly hold the same documents and share a frame, up to a
+    few tiles, so that a pair is reported once for all of them.
     """
-    entries = written(members.groupBy("entry").agg(F.count("*").alias("n"), F.ceil(F.count("*") / tile).cast("int").alias("tiles")))
+    entries = members.groupBy("entry").agg(F.count("*").alias("n"), F.ceil(F.count("*") / tile).cast("int").alias("tiles"), F.min("doc").alias("low"))
+    rows_of_low = F.sum(F.col("n") * F.col("tiles")).over(Window.partitionBy("low"))
+    entries = written(entries.withColumn("family", F.xxhash64("low", F.pmod("entry", F.ceil(rows_of_low / (4 * tile))))))
     frames = (entries.agg(F.sum(F.col("n") * F.col("tiles"))).first()[0] or 0) // (2 * tile) + 1
     part = F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int").alias("part")
-    placed = members.join(entries, "entry").select("entry", "doc", "component", part, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    cell = F.xxhash64("entry", F.least("part", "other"), F.greatest("part", "other"))
+    placed = members.join(entries, "entry").select("entry", "family", "doc", "component", part, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    cell, family = (F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")) for key in ("entry", "family"))
     known = outlines.select(F.col("doc_id").alias("doc"), "n_shingles", "outline")
-    rows = placed.select("doc", "component", "part", "other", cell.alias("tile")).join(known, "doc").withColumn("frame", F.pmod("tile", F.lit(frames)))
+    rows = placed.select("doc", "component", "part", "other", cell.alias("tile"), F.pmod(family, F.lit(frames)).alias("frame")).join(known, "doc")
     return rows.groupBy("frame").applyInPandas(lambda frame: _close_members(frame, percent), "a long, b long").distinct()
 
 
@@ -272,10 +296,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000,
     index = _index(docs, *_frequent_shingles(docs, sample), percent)
     met = index.withColumn("other", F.coalesce(F.lag("doc_id").over(entry), F.lead("doc_id").over(entry))).filter("other is not null")
     members = met.join(first, "doc_id").select("entry", F.col("first").alias("doc"), F.col("first").alias("component")).distinct()
-    links, members = None, written(_unconnected(members))
+    # The index is computed once; what follows reads the few entries that several documents share.
+    links, members = None, written(_unconnected(written(members)))
     for last in [False] * PIVOT_ROUNDS + [True]:
         if last:
-            possible = written(_possible_in_entries(members, sizes, percent, tile))
+            possible = written(_possible(_possible_in_entries(members, sizes, percent, tile), sizes, percent))
         else:
             # What all copies were made from shares most entries with others: it is compared first.
             met = members.join(members.groupBy("entry").count(), "entry").groupBy("doc").agg(F.sum("count").alias("met"))

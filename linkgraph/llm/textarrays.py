@@ -164,6 +164,18 @@ class StringTable:
         return number
 
 
+def order_by(values: np.ndarray, *groups: np.ndarray) -> np.ndarray:
+    """The order by the last of ``groups``, then the ones before it, then ``values``; groups are not negative.
+
+    Group numbers below 65536 are sorted as 16-bit integers, in linear time.
+    """
+    order = np.argsort(values)
+    for group in groups:
+        narrow = group.astype(np.uint16) if group.max(initial=0) <= 0xFFFF else group
+        order = order[np.argsort(narrow[order], kind="stable")]
+    return order
+
+
 def by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
     """Row numbers grouped by equal length, shortest first."""
     order = np.argsort(lengths, kind="stable")

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from linkgraph.llm.similar_sets import similar_documents
+from linkgraph.llm.similar_sets import least_differences, set_sizes, similar_documents
 from linkgraph.llm.similar_vectors import similar_vectors
 
 
@@ -46,6 +46,18 @@ def test_similar_documents(spark):
     assert similar_documents(docs.filter("false")).count() == 0
 
 
+def test_outlines_never_exceed_the_difference(spark):
+    words = [f"w{k}" for k in range(9000)]
+    texts = [" ".join(words[low:high]) for low, high in ((0, 9000), (0, 8000), (3000, 9000), (0, 40), (10, 60), (0, 0))]
+    sets = [shingles(t) for t in texts]
+    rows = set_sizes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").toArrow()
+    for column in ("outline", "details"):
+        outlines = rows.column(column).combine_chunks()
+        pairs = [(a, b) for a in range(len(texts)) for b in range(len(texts))]
+        gaps = least_differences(outlines.take([a for a, _ in pairs]), outlines.take([b for _, b in pairs]))
+        assert all(gap <= len(sets[a] ^ sets[b]) for gap, (a, b) in zip(gaps, pairs))
+
+
 def test_similar_documents_in_tiles(spark):
     """Chains of copies, each alike to its neighbours only, so that the last comparison has links left to find."""
     random.seed(5)
