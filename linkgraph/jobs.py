@@ -9,6 +9,8 @@ DataFrame.  Jobs that store tables take an extra output folder; see
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from linkgraph.plans.store import Store, scratch_store
 from linkgraph.schemas import HISTORY_ROW, PAGE_ROW
 from linkgraph.session import cut_lineage, ensure_utc
 from linkgraph.sources.tables import read_table
+from linkgraph.sources.xml import read_dump_shards
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -252,14 +255,14 @@ def resolve_redirect_chains(spark: SparkSession, base: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 
-def edited_between(spark: SparkSession, base: str) -> DataFrame:
-    """Articles last edited in the default dashboard range (inclusive midnights)."""
-    return rp.edited_between(_articles(spark, base)).select("page_id", "page_title", "time_stamp")
+def edited_between(spark: SparkSession, base: str, start: str = rp.DEFAULT_START, end: str = rp.DEFAULT_END) -> DataFrame:
+    """Articles last edited in a date range (inclusive midnights)."""
+    return rp.edited_between(_articles(spark, base), start, end).select("page_id", "page_title", "time_stamp")
 
 
-def stale_popular_pages(spark: SparkSession, base: str) -> DataFrame:
-    """The 100 most linked-to articles last edited in the default range: the dashboard's main table."""
-    return rp.stale_popular_pages(deg.page_degrees(_articles(spark, base, reuse=True)))
+def stale_popular_pages(spark: SparkSession, base: str, start: str = rp.DEFAULT_START, end: str = rp.DEFAULT_END) -> DataFrame:
+    """The 100 most linked-to articles last edited in a date range: the dashboard's main table."""
+    return rp.stale_popular_pages(deg.page_degrees(_articles(spark, base, reuse=True)), start, end)
 
 
 def monthly_freshness(spark: SparkSession, base: str) -> DataFrame:
@@ -267,9 +270,9 @@ def monthly_freshness(spark: SparkSession, base: str) -> DataFrame:
     return rp.monthly_freshness(_articles(spark, base))
 
 
-def daily_freshness(spark: SparkSession, base: str) -> DataFrame:
-    """Articles per day of last edit in the default range; the earliest 20 days."""
-    return rp.daily_freshness(_articles(spark, base))
+def daily_freshness(spark: SparkSession, base: str, start: str = rp.DEFAULT_START, end: str = rp.DEFAULT_END) -> DataFrame:
+    """Articles per day of last edit in a date range; the earliest 20 days."""
+    return rp.daily_freshness(_articles(spark, base), start, end)
 
 
 def random_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -471,6 +474,18 @@ def ingest_current_dump(spark: SparkSession, base: str, store: Store | None = No
     return ing.ingest_current_dump(_raw(spark, base), _store(spark, "ingest", store))
 
 
+def load_dump_files(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Load XML dump shards into stored pages, edges, link counts and page degrees; return the degrees.
+
+    ``base`` is the folder of the shards (plain or bzip2), or a pattern that names them.
+    """
+    ensure_utc(spark)
+    raw = read_dump_shards(spark, base).withColumn("loaded_at", F.lit(datetime.now(timezone.utc)))
+    store = _store(spark, "dump-files", store)
+    ing.ingest_current_dump(raw, store)
+    return ing.build_page_degrees(store)
+
+
 def build_page_degrees(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Build the dashboard's degree table from stored pages and counts, partitioned by year."""
     store = _store(spark, "degrees", store)

@@ -123,17 +123,15 @@ def self_links(articles: DataFrame) -> DataFrame:
 def reciprocal_links(articles: DataFrame) -> DataFrame:
     """Pairs of distinct articles that each link to the other's title.
 
-    Each direction is a resolved edge; a pair is reciprocal when the edge
-    appears both ways, found by joining the edge list with its reverse on
-    both ends (a hash join on two keys, no pair enumeration).
+    Resolved edges are grouped by their two ends, whichever way they point; a
+    pair is reciprocal when both directions were seen.
     """
-    edges = resolve_edges(articles).select(F.col("page_id").alias("src"), F.col("link_id").alias("dst")).distinct()
-    edges = edges.where(F.col("src") != F.col("dst"))
-    forward = edges.where(F.col("src") < F.col("dst"))
-    backward = edges.where(F.col("src") > F.col("dst")).select(
-        F.col("dst").alias("a"), F.col("src").alias("b")
+    edges = resolve_edges(articles).select(F.col("page_id").alias("a"), F.col("link_id").alias("b")).where("a != b")
+    pairs = (
+        edges.groupBy(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+        .agg(F.bool_or(F.col("a") < F.col("b")).alias("forward"), F.bool_or(F.col("a") > F.col("b")).alias("backward"))
+        .where("forward AND backward")
     )
-    pairs = forward.join(backward, (forward["src"] == backward["a"]) & (forward["dst"] == backward["b"]), "left_semi")
     titles_a = articles.select(F.col("page_id").alias("page_id_a"), F.col("page_title").alias("title_a"))
     titles_b = articles.select(F.col("page_id").alias("page_id_b"), F.col("page_title").alias("title_b"))
     return (

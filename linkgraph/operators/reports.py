@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.keys import search_key
 from linkgraph.functions.times import midnight_of, strict_date
+from linkgraph.operators.hotkeys import hot_keys, join_lookup
 from linkgraph.operators.links import COUNTS_SQL, PERMALINK_BASE, permalink, with_rank
 from linkgraph.operators.pages import CURRENT_ARTICLES_SQL
 from linkgraph.session import cut_lineage
@@ -157,21 +158,21 @@ def find_page(degrees: DataFrame, searches: DataFrame) -> DataFrame:
 def answer_title_searches(degrees: DataFrame, searches: DataFrame, preview_limit: int = 100, base: str = PERMALINK_BASE) -> DataFrame:
     """Every distinct search with its matching article's row, or found = false.
 
-    The lookup side holds one row per title.  Searches repeat one title very
-    often; adaptive skew-join handling splits that key across tasks.
+    The lookup side holds one row per title.  Searches repeat some titles very
+    often; those are spread over tasks.  An empty query never matches, even an
+    article with an empty title.
     """
     lookup = first_by_title(degrees).select(
         "page_id",
+        F.col("page_title").alias("query"),
         F.col("page_title").alias("match_title"),
         "time_stamp",
         "out_degree",
         "in_degree",
         F.array_join(F.slice("links", 1, preview_limit), ", ").alias("preview"),
     )
-    # An empty query never matches, even an article with an empty title.
-    found = distinct_searches(searches).join(
-        lookup, (F.col("query") == F.col("match_title")) & (F.col("query") != F.lit("")), "left"
-    )
+    hot = hot_keys(searches, ["query"])
+    found = join_lookup(distinct_searches(searches), lookup.where("query != ''"), ["query"], hot, "search_id", "left")
     return found.select(
         "search_id",
         "searched_at",
@@ -352,7 +353,8 @@ def stale_popular_by_request(degrees: DataFrame, requests: DataFrame, k: int = 1
         candidates.withColumn("rank", F.row_number().over(Window.partitionBy("start_ts", "end_ts").orderBy(*order)))
         .where(F.col("rank") <= k)
     )
-    return valid.join(ranked, ["start_ts", "end_ts"]).select(
+    dates = ["start_ts", "end_ts"]
+    return join_lookup(valid, ranked, dates, hot_keys(valid, dates), "request_id").select(
         "request_id", F.col("rank").cast("int"), "page_id", "page_title", "time_stamp", "in_degree", "out_degree"
     )
 

@@ -2,17 +2,14 @@
 
 * distinct targets: HyperLogLog++ (``approx_count_distinct``), fixed memory
   per task whatever the number of targets;
-* heaviest targets: mergeable Misra-Gries summaries with a fixed number of
-  counters per task, merged by Spark; every estimate undercounts by at most
-  E / (counters + 1) where E is the total of all counts;
+* heaviest targets: Spark's frequent-items sketch (``approx_top_k``) with a
+  fixed number of counters per task; estimates are off by a few times
+  E / counters at most, where E is the total of all counts;
 * edit-time quantiles: Spark's Greenwald-Khanna sketch (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +17,8 @@ from linkgraph.operators.links import link_edges
 
 # HLL++ relative standard deviation; 0.005 keeps 2 sigma (95 %) under 1 %.
 DISTINCT_RSD = 0.005
-# Misra-Gries counters per summary; error bound E / (COUNTERS + 1) < 0.001 E.
-COUNTERS = 2000
+# Targets tracked per sketch; keeps the error of a count below 0.001 E.
+TRACKED = 10000
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 # Greenwald-Khanna accuracy: rank error at most N / ACCURACY.
 QUANTILE_ACCURACY = 10000
@@ -33,41 +30,10 @@ def approx_distinct_targets(articles: DataFrame, rsd: float = DISTINCT_RSD) -> D
     )
 
 
-def _summaries(k: int):
-    """A per-partition Misra-Gries summariser with at most ``k`` counters.
-
-    Self-contained (no module-level helpers), so it is shipped to executors by
-    value.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        for batch in batches:
-            for key, c in batch["link"].value_counts(sort=False).items():
-                summary[key] = summary.get(key, 0) + int(c)
-            if len(summary) > k:
-                # Subtract the (k+1)-th largest weight; keep what stays positive.
-                cut = sorted(summary.values(), reverse=True)[k]
-                summary = {key: c - cut for key, c in summary.items() if c > cut}
-        yield pd.DataFrame({"link": list(summary.keys()), "weight": list(summary.values())})
-
-    return summarize
-
-
-def approx_top_link_targets(articles: DataFrame, k: int = 10, counters: int = COUNTERS) -> DataFrame:
-    """The k targets with the largest Misra-Gries estimates, in one pass.
-
-    Each task folds its Arrow batches into a summary of at most ``counters``
-    entries.  Summing the task summaries per target keeps the bound: every
-    estimate is at most the true count and at least the true count minus
-    E / (counters + 1).  The top k of the summed estimates is a distributed
-    top-k (``TakeOrderedAndProject``), so no step holds more than
-    ``counters`` entries per task.
-    """
-    edges = link_edges(articles).select("link")
-    partial = edges.mapInPandas(_summaries(counters), "link string, weight long")
-    merged = partial.groupBy("link").agg(F.sum("weight").alias("in_degree"))
-    return merged.orderBy(F.desc("in_degree"), F.asc("link")).limit(k)
+def approx_top_link_targets(articles: DataFrame, k: int = 10, tracked: int = TRACKED) -> DataFrame:
+    """The k targets with the largest estimated counts, in one pass over the links."""
+    top = link_edges(articles).agg(F.expr(f"approx_top_k(link, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("link", "in_degree"))
 
 
 def approx_edit_age_quantiles(articles: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

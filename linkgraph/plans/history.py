@@ -12,7 +12,7 @@ from linkgraph.plans.store import Store
 def ingest_history_dump(history: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Store the flat revision table and the link-lifetime table.
 
-    Returns (stored revisions, unparseable-timestamp report per shard).
+    Returns (stored revisions, stored report of unparseable timestamps per shard).
     Lifetimes are computed from the stored revisions, so the history is
     parsed and its text scanned once.
     """
@@ -21,7 +21,7 @@ def ingest_history_dump(history: DataFrame, store: Store) -> tuple[DataFrame, Da
         "page_id", "revision_id", "time_stamp", "links"
     )
     store_link_lifetimes(lifetime_input, store)
-    return revisions, hist.unparseable_timestamps(history)
+    return revisions, store.write("unparseable_timestamps", hist.unparseable_timestamps(history))
 
 
 def store_link_lifetimes(revisions: DataFrame, store: Store) -> DataFrame:

@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from linkgraph import jobs
 from linkgraph.operators.pages import current_articles
+from linkgraph.plans.store import Store
 from linkgraph.sources import xml
 
 # A made-up seven-page dump with one malformed page element added.
@@ -115,3 +117,25 @@ def test_glob_of_shards_reads_as_one_table(spark, scratch_dir):
     assert sorted(r.id for r in good) == [1, 2, 3, 4, 5, 6, 7, 9]
     assert {r.shard for r in good} == {"dump-current1.xml.bz2", "dump-current2.xml.bz2"}
     assert len(rows) - len(good) == 1
+
+
+def test_page_that_was_cut_off_leaves_its_neighbours_whole(spark, scratch_dir):
+    # Made-up dump: the second and the last page end in the middle.
+    page = "<page><title>P{0}</title><ns>0</ns><id>{0}</id><revision><id>1{0}</id><text>[[P1]]</text></revision></page>\n"
+    cut = "<page><title>Cut {0}</title><ns>0</ns><id>{0}</id><revision><id>7</id><text>[[P"
+    with open(scratch_dir + "/dump.xml", "w") as fh:
+        fh.write("<mediawiki>\n" + page.format(1) + cut.format(8) + "\n" + page.format(2) + page.format(3) + cut.format(9))
+    rows = xml.read_pages(spark, scratch_dir + "/dump.xml").collect()
+    assert sorted(r.id for r in rows if r._corrupt_record is None) == [1, 2, 3]
+    assert sorted(r._corrupt_record[:17] for r in rows if r._corrupt_record) == ["<page><title>Cut ", "<page><title>Cut "]
+
+
+def test_load_dump_files(spark, scratch_dir):
+    """From shards to the degree table: made-up pages 1 and 2 link to each other, 3 links to 1 and to itself."""
+    page = "<page><title>P{0}</title><ns>0</ns><id>{0}</id><revision><id>1{0}</id><timestamp>2015-01-0{0}T00:00:00Z</timestamp><text>{1}</text></revision></page>\n"
+    with open(scratch_dir + "/dump.xml.bz2", "wb") as fh:
+        fh.write(bz2.compress("".join(page.format(*p) for p in ((1, "[[P2]]"), (2, "[[P1]] [[No]]"), (3, "[[P1]] [[P3]]"))).encode()))
+    store = Store(spark, scratch_dir + "/store")
+    degrees = jobs.load_dump_files(spark, scratch_dir + "/*.bz2", store)
+    assert sorted((r.page_id, r.out_degree, r.in_degree, r.edit_year) for r in degrees.collect()) == [(1, 1, 2, 2015), (2, 2, 1, 2015), (3, 2, 1, 2015)]
+    assert sorted(tuple(r) for r in store.read("link_counts").collect()) == [("No", 1), ("P1", 2), ("P2", 1), ("P3", 1)]
