@@ -1,9 +1,11 @@
 """Quality rules on single documents and on lines that many documents of a host share.
 
 Everything is built from Spark SQL functions.  A line is normalised (lower
-case, digits as 0, single spaces) and hashed; the number of documents per host
-that hold it is counted over the whole corpus.  Lines above the limit are boilerplate: they
-are removed, and a document that loses most of its words with them is rejected.
+case, digits as 0, single spaces) and hashed; the number of different texts per host
+that hold it is counted over the whole corpus.  Lines that a large enough share of the
+host's texts hold are boilerplate: they are removed, and a document that loses most of
+its words with them is rejected.  Exact copies count as one text, so copying a text does
+not turn its lines into boilerplate, and the share holds for hosts of any size.
 """
 
 from __future__ import annotations
@@ -76,28 +78,37 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Distinct normalised lines per document: ``doc_id, host, line`` (hash) and ``n_words``, all its repeats together."""
+    """Normalised lines of every document: ``doc_id, host, copy`` (hash of the whole text), ``line`` (hash) and ``n_words``."""
     lines = F.filter(F.split(F.coalesce(F.col("text"), F.lit("")), "\n"), lambda x: x.rlike(WORD))
-    rows = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), F.explode(lines).alias("text"))
+    rows = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), F.xxhash64("text").alias("copy"), F.explode(lines).alias("text"))
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("text"), r"\p{N}", "0"), r"[\x20\x09-\x0D]+", " "))
-    return rows.select("doc_id", "host", F.xxhash64(plain).alias("line"), (F.length(plain) - F.length(F.translate(plain, " ", "")) + 1).alias("n_words"))
+    return rows.select("doc_id", "host", "copy", F.xxhash64(plain).alias("line"), (F.length(plain) - F.length(F.translate(plain, " ", "")) + 1).alias("n_words"))
 
 
-def shared_line_words(docs: DataFrame, limit: int, host: str = "source") -> DataFrame:
-    """Words per ``doc_id`` in lines that more than ``limit`` documents of its host hold."""
+def _shared_lines(docs: DataFrame, lines: DataFrame, limit: int, share: float, host: str) -> DataFrame:
+    """``host, line`` of lines that more than ``limit`` different texts and more than ``share`` of all texts of the host hold."""
+    texts = docs.filter(F.col("text").rlike(WORD)).groupBy(F.coalesce(F.col(host), F.lit("")).alias("host"))
+    hosts = texts.agg(F.countDistinct(F.xxhash64("text")).alias("host_texts"))
+    seen = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("n_texts")).filter(F.col("n_texts") > limit)
+    return seen.join(hosts, "host").filter(F.col("n_texts") > share * F.col("host_texts")).select("host", "line")
+
+
+def shared_line_words(docs: DataFrame, limit: int, share: float, host: str = "source") -> DataFrame:
+    """Words per ``doc_id`` in lines that more than ``limit`` texts and ``share`` of the texts of its host hold."""
     lines = document_lines(docs, host)
-    seen = lines.groupBy("host", "line").agg(F.countDistinct("doc_id").alias("n_docs")).filter(F.col("n_docs") > limit)
+    seen = _shared_lines(docs, lines, limit, share, host)
     return lines.join(seen, ["host", "line"]).groupBy("doc_id").agg(F.sum("n_words").alias("shared_words"))
 
 
-def apply_line_rules(docs: DataFrame, limit: int = 50, most_removed: float = 0.5, host: str = "source") -> DataFrame:
+def apply_line_rules(docs: DataFrame, limit: int = 3, most_removed: float = 0.5, host: str = "source", share: float = 0.05) -> DataFrame:
     """Statistics of every document with ``shared_words`` and the verdict ``kept``.
 
-    A document is kept unless its own counts fail or lines held by more than
-    ``limit`` documents of its host make up more than ``most_removed`` of its
-    words.  Documents without a host form a host of their own.
+    A document is kept unless its own counts fail or shared lines make up more
+    than ``most_removed`` of its words: those held by more than ``limit``
+    different texts of its host and by more than ``share`` of them.  Documents
+    without a host form a host of their own.
     """
-    shared = shared_line_words(docs, limit, host)
+    shared = shared_line_words(docs, limit, share, host)
     rows = document_statistics(docs).alias("d").join(shared.alias("s"), F.expr("d.doc_id <=> s.doc_id"), "left")
     shared_words = F.coalesce("shared_words", F.lit(0)).cast("long")
     return rows.select("d.*", shared_words.alias("shared_words")).withColumn(
@@ -105,13 +116,13 @@ def apply_line_rules(docs: DataFrame, limit: int = 50, most_removed: float = 0.5
     )
 
 
-def without_shared_lines(docs: DataFrame, limit: int = 50, host: str = "source") -> DataFrame:
-    """The documents with the lines taken out that more than ``limit`` documents of their host hold."""
-    numbered = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
+def without_shared_lines(docs: DataFrame, limit: int = 3, host: str = "source", share: float = 0.05) -> DataFrame:
+    """The documents without lines that more than ``limit`` different texts and ``share`` of the texts of their host hold."""
+    numbered = docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("text"), r"\p{N}", "0"), r"[\x20\x09-\x0D]+", " "))
     lines = numbered.withColumn("line", F.xxhash64(plain))
-    seen = lines.filter(F.col("text").rlike(WORD)).groupBy("host", "line").agg(F.countDistinct("doc_id").alias("n_docs"))
-    left = lines.join(seen.filter(F.col("n_docs") > limit), ["host", "line"], "left_anti")
+    seen = _shared_lines(docs, lines.filter(F.col("text").rlike(WORD)), limit, share, host)
+    left = lines.join(seen, ["host", "line"], "left_anti")
     texts = left.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("lines"))
     cleaned = texts.select("doc_id", F.array_join(F.col("lines.text"), "\n").alias("text"))
     return docs.drop("text").join(cleaned, "doc_id", "left").select(*docs.columns)

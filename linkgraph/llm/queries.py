@@ -64,8 +64,8 @@ def language_model_scores(spark: SparkSession, base: str, tokenizers: str | None
 
 
 def line_quality_rules(spark: SparkSession, base: str) -> DataFrame:
-    """Rule counts and verdict for every document, with lines shared by over 50 documents of a source as boilerplate."""
-    return line_rules.apply_line_rules(_table(spark, base, "documents"), limit=50, most_removed=0.5)
+    """Rule counts and verdict for every document, with lines in over 5 % of a source's different texts, and in over 3, as boilerplate."""
+    return line_rules.apply_line_rules(_table(spark, base, "documents"), limit=3, most_removed=0.5, share=0.05)
 
 
 def _training(spark: SparkSession, base: str, label: str) -> DataFrame:

@@ -99,3 +99,17 @@ def test_line_rules(spark):
     assert got[9].base_failed and not got[9].kept and got[10].n_words == 0 and got[11].base_failed
     texts = {r.doc_id: r.text for r in line_rules.without_shared_lines(docs, limit=3).collect()}
     assert texts[1] == f"{body} b" and texts[9] == rows[4][1] and texts[10] is None
+
+
+@pytest.mark.parametrize("size", [20, 400])
+def test_shared_lines_are_a_share_of_different_texts(spark, size):
+    body = lambda name: " ".join(f"{name}{chr(97 + k)}" for k in range(15))
+    letters = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    menu = "home news contact about us"
+    rows = [(i, body(letters(i)) + (f"\n{menu}" if i % 4 == 0 else ""), "a") for i in range(size)]
+    rows += [(1000 + i, f"{body('copied')}\n{body('again')}", "a") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in line_rules.apply_line_rules(docs).collect()}
+    assert all(r.kept and r.shared_words == (5 if i < 1000 and i % 4 == 0 else 0) for i, r in got.items())
+    texts = {r.doc_id: r.text for r in line_rules.without_shared_lines(docs).collect()}
+    assert texts[0] == body("a") and all(texts[i] == text for i, text, _ in rows if i % 4 or i >= 1000)
