@@ -181,12 +181,25 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def _with_letters(text: pa.Array) -> np.ndarray:
+    """Whether each text has a letter."""
+    data, offsets = ta.text_bytes(text)
+    starts, ends, row = ta.word_spans(data, offsets)
+    return np.bincount(row, _letters(data, starts, ends)[0], len(text)) > 0 if len(starts) else np.zeros(len(text), bool)
+
+
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, whose language is known: those predicted ``und`` go."""
+    """The documents, with all their columns, except those predicted ``und``: texts without any letter.
+
+    Without any learned language nothing can be predicted, and all texts with letters stay.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches):
-            names, _ = _predict(model, batch.column("text"))
-            yield batch.filter(pa.array([name != "und" for name in names], pa.bool_()))
+            if model.languages:
+                known = [name != "und" for name in _predict(model, batch.column("text"))[0]]
+            else:
+                known = _with_letters(batch.column("text"))
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkgraph.llm import language, lattice_lm, line_rules, quality, toxicity
 
 #: Made-up syllables of three invented languages.
@@ -61,6 +62,12 @@ def test_languages_and_spans(labelled, odd_docs, no_docs):
     assert language.predict_language(odd_docs, language.fit_language_model(no_docs)).filter("lang_pred != 'und'").count() == 0
 
 
+def test_texts_with_letters_stay_when_no_language_is_learned(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(3, odd_docs.count()))
+
+
 def test_lattice_sums_all_segmentations(vocabulary):
     model, table = lattice_lm._pieces(vocabulary("piece_bpe_32k.model"))
     scores = lattice_lm.np.full(model.get_piece_size(), -2.0)
