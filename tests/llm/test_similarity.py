@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from linkgraph.llm.similar_sets import least_differences, set_sizes, similar_documents
 from linkgraph.llm.similar_vectors import similar_vectors
 
@@ -88,3 +89,12 @@ def test_similar_vectors(spark):
         got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors(vectors, 0.93, tile=tile).collect()}
         groups = components([r[0] for r in rows], links)
         assert got == {i: (sum(i in pair for pair in links), c, i == c) for i, c in groups.items()}
+
+
+def test_one_row_stays_of_every_group_of_near_copies(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    other = " ".join(f"other{i}" for i in range(40))
+    rows = [(1, text), (1, text), (2, text + " end"), (3, other), (4, None), (4, None), (5, text), (5, other + " last"), (None, text), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.remove_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (3, other), (4, None), (None, text), (None, other)], key=str)
