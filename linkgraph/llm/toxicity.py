@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from linkgraph.llm import textarrays as ta
 from linkgraph.llm.samples import labelled_sample
 
-WINDOW, STRIDE = 64, 56
+#: Windows start half a window apart, so one of them holds any passage of up to 33 words whole.
+WINDOW, STRIDE = 64, 32
 WORD_BITS, GRAM_BITS = 13, 15
 
 

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linkgraph.llm import language, lattice_lm, line_rules, quality, toxicity
+from linkgraph.llm import language, lattice_lm, line_rules, quality, textarrays, toxicity
 
 #: Made-up syllables of three invented languages.
 SYLLABLES = {"aa": ["ta", "ro", "mi", "ken", "sul"], "bb": ["sch", "wer", "und", "ig", "ott"], "cc": ["при", "вет", "мир", "дом", "лес"]}
@@ -120,3 +122,10 @@ def test_shared_lines_are_a_share_of_different_texts(spark, size):
     assert all(r.kept and r.shared_words == (5 if i < 1000 and i % 4 == 0 else 0) for i, r in got.items())
     texts = {r.doc_id: r.text for r in line_rules.without_shared_lines(docs).collect()}
     assert texts[0] == body("a") and all(texts[i] == text for i, text, _ in rows if i % 4 or i >= 1000)
+
+
+def test_a_toxicity_window_holds_every_passage_of_half_its_size():
+    text = " ".join(f"w{i}" for i in range(300))
+    words = toxicity.Words.of(*textarrays.text_bytes(pa.array([text])))
+    windows = [set(w) for w in words.windows()[0].T]
+    assert all(any(set(words.word[k : k + 32]) <= w for w in windows) for k in range(300 - 31))
