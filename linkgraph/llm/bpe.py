@@ -1,13 +1,14 @@
 """Byte-level BPE through a tokenization automaton.
 
-The merge list is compiled into a deterministic automaton whose arcs are
-tokens and which accepts exactly the token sequences BPE produces.  It starts
+The merge list defines a deterministic automaton whose arcs are tokens and
+which accepts exactly the token sequences BPE produces.  It starts
 with one state and an arc per byte.  Each merge (u, v) adds a gadget: the
 state behind u loses its arc v, and a new arc uv enters wherever u entered
 and leaves to wherever v left.  The state reached depends only on the last
 token, so a state is stored as the difference its gadget made: which merge
-made the token, from which two parts.  :meth:`MergeAutomaton.follows` reads an
-arc from these tables and keeps it in a flat transition table.
+made the token, from which two parts.  Arcs are not built in advance, as a full
+table has an entry for every pair of tokens: :meth:`MergeAutomaton.follows`
+derives an arc when it is first asked for, by undoing merges, and caches it.
 
 Because every byte string has exactly one accepted path, a word is encoded
 from left to right: for each prefix the last token is the one vocabulary
