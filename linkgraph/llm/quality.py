@@ -24,15 +24,22 @@ GRAM_SIZES = (3, 4, 5)
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Feature buckets of all texts and where each text's begin, one pair per kind of feature."""
+    """Feature buckets of all texts and where each text's begin, one pair per kind of feature.
+
+    N-grams that pass the end of a text read spaces there, so a text has the same features among others as alone.
+    """
     shift = np.uint32(32 - BUCKET_BITS)
     padded = np.concatenate([data, np.full(GRAM_SIZES[-1], 32, np.uint8)])
     value = np.zeros(len(data), np.uint32)
+    passing = np.zeros(0, np.int64)
     for n in range(1, GRAM_SIZES[-1] + 1):
-        value = (value + padded[n - 1 : len(data) + n - 1] + np.uint32(1)) * np.uint32(0x9E3779B1)
+        byte = padded[n - 1 : len(data) + n - 1].copy()
+        byte[passing] = 32
+        value = (value + byte + np.uint32(1)) * np.uint32(0x9E3779B1)
         value ^= value >> np.uint32(15)
         if n in GRAM_SIZES:
             yield (value * np.uint32(0x85EBCA6B)) >> shift, offsets
+        passing = np.concatenate([passing, offsets[1:][offsets[1:] >= n] - n])
     starts, ends, text = ta.word_spans(data, offsets)
     words = ta.span_hashes(ta.prefix_sums(data), starts, ends) >> np.uint64(64 - BUCKET_BITS)
     yield words.astype(np.uint32), np.searchsorted(text, np.arange(len(offsets)))

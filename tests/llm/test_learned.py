@@ -124,6 +124,14 @@ def test_shared_lines_are_a_share_of_different_texts(spark, size):
     assert texts[0] == body("a") and all(texts[i] == text for i, text, _ in rows if i % 4 or i >= 1000)
 
 
+def test_quality_features_do_not_depend_on_neighbours():
+    texts = ["a few words", "", "x", "ab", "", "日本 text", "last one"]
+    alone = [list(quality.features(*textarrays.text_bytes(pa.array([t])))) for t in texts]
+    for kind, (buckets, bounds) in enumerate(quality.features(*textarrays.text_bytes(pa.array(texts)))):
+        for k, found in enumerate(alone):
+            assert np.array_equal(buckets[bounds[k] : bounds[k + 1]], found[kind][0])
+
+
 def test_a_toxicity_window_holds_every_passage_of_half_its_size():
     text = " ".join(f"w{i}" for i in range(300))
     words = toxicity.Words.of(*textarrays.text_bytes(pa.array([text])))
