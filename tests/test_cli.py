@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from tables_support import data_dir
 from linkgraph.__main__ import job_names, main
 
 

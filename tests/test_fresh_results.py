@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_dir
+from tables_support import data_dir
 from pyspark.sql import functions as F
 
 from linkgraph import jobs

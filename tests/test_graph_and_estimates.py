@@ -11,7 +11,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from conftest import data_dir, duck
+from tables_support import data_dir, duck
 from linkgraph import jobs
 from linkgraph.operators import degrees, links, pages
 

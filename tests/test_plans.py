@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, spark_rows
+from tables_support import data_dir, spark_rows
 from linkgraph import jobs
 from linkgraph.operators import degrees as deg
 from linkgraph.operators import links as lk
