@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm import (
     bpe,
+    conversation_trie,
     language,
     lattice_lm,
     line_rules,
@@ -104,3 +105,10 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Every embedding with its links and group among vectors of its label with a cosine of 0.93 or more."""
     return similar_vectors.similar_vectors(_table(spark, base, "embeddings"), cosine=0.93)
+
+
+def conversation_prefixes(spark: SparkSession, base: str) -> DataFrame:
+    """Shared openings of all conversations, each rebuilt on the head of the first conversation of its group of five ids."""
+    conv = F.col("conv_id")
+    head = F.crc32(conv.cast("string").cast("binary")) % 9
+    return conversation_trie.conversation_trie(_table(spark, base, "conversations"), conv - conv % 5, head)
