@@ -23,6 +23,7 @@ from linkgraph.llm import (
     quality,
     similar_sets,
     similar_vectors,
+    source_divergence,
     token_counts,
     toxicity,
 )
@@ -112,3 +113,8 @@ def conversation_prefixes(spark: SparkSession, base: str) -> DataFrame:
     conv = F.col("conv_id")
     head = F.crc32(conv.cast("string").cast("binary")) % 9
     return conversation_trie.conversation_trie(_table(spark, base, "conversations"), conv - conv % 5, head)
+
+
+def divergence_of_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far the words of each source depart from other sources of its language, with its 200 most typical terms."""
+    return source_divergence.source_divergence(_table(spark, base, "documents"))
