@@ -29,7 +29,9 @@ from linkgraph.llm.tables import written
 SCALE = 1_000_000_000
 #: Size of the bitmap of prefixes that stay: 8 MB, whatever the corpus.
 BITMAP_BITS = 1 << 26
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+#: A task adds up this many prefix counts before it passes them on.
+HELD_PREFIXES = 1 << 19
 
 # ASCII letters in lower case and all bytes of other characters; what separates terms becomes a space.
 _TERM_BYTES = ta.LOWER.copy()
@@ -61,11 +63,17 @@ def _prefix_documents(docs: DataFrame, length: int, shorter: int, kept: np.ndarr
     """``prefix`` (a hash of language and prefix) and ``docs``: the number of documents that hold it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for part in ta.slices(batches, SLICE_BYTES):
             terms = _Terms(part, shorter, kept)
             number, keys = pd.factorize(terms.keys(length))
             once = pd.unique(number * part.num_rows + terms.text)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.bincount(once // part.num_rows, minlength=len(keys)))], ["prefix", "docs"])
+            number, held = pd.factorize(np.concatenate([held, keys]))
+            counts = np.bincount(number, np.concatenate([counts, np.bincount(once // part.num_rows, minlength=len(keys))])).astype(np.int64)
+            if len(held) > HELD_PREFIXES:
+                yield pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(counts)], ["prefix", "docs"])
+                held, counts = held[:0], counts[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(counts)], ["prefix", "docs"])
 
     return docs.mapInArrow(run, "prefix long, docs long").groupBy("prefix").agg(F.sum("docs").alias("docs"))
 
