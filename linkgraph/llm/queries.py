@@ -19,6 +19,7 @@ from linkgraph.llm import (
     language,
     lattice_lm,
     line_rules,
+    main_text,
     packing,
     quality,
     similar_sets,
@@ -118,3 +119,8 @@ def conversation_prefixes(spark: SparkSession, base: str) -> DataFrame:
 def divergence_of_sources(spark: SparkSession, base: str) -> DataFrame:
     """How far the words of each source depart from other sources of its language, with its 200 most typical terms."""
     return source_divergence.source_divergence(_table(spark, base, "documents"))
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page, without menus, notices, adverts and other furniture."""
+    return main_text.extract_main_text(_table(spark, base, "pages"))
