@@ -94,9 +94,13 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(number, 1) + self.bias, -50, 50)))
 
 
-def fit_quality_model(labelled: DataFrame, per_label: int = 1000) -> QualityModel:
-    """Learn from at most ``per_label`` documents of each ``quality`` (0 or 1); other labels are ignored."""
-    sample = labelled_sample(labelled.filter("quality in (0, 1)"), "quality", per_label)
+def fit_quality_model(docs: DataFrame, labels: DataFrame | None = None, per_label: int = 1000) -> QualityModel:
+    """Learn from at most ``per_label`` documents of each ``quality``, 0 or 1, a column of ``docs`` or of ``labels``.
+
+    Other labels are ignored.  Without any label, all texts score alike.
+    """
+    known = docs.filter("quality in (0, 1)") if labels is None else docs
+    sample = labelled_sample(known, "quality", per_label, labels and labels.filter("quality in (0, 1)"))
     labels = np.array(sample.column("quality").to_pylist(), np.int64)
     return QualityModel.fit(sample.column("text").combine_chunks(), labels)
 

@@ -71,23 +71,22 @@ def line_quality_rules(spark: SparkSession, base: str) -> DataFrame:
     return line_rules.apply_line_rules(_table(spark, base, "documents"), limit=3, most_removed=0.5, share=0.05)
 
 
-def _training(spark: SparkSession, base: str, label: str) -> DataFrame:
-    """Text and label of the documents outside the held-out fold."""
-    labels = _table(spark, base, "labels").select("doc_id", label)
-    return _table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id").filter(fold() != 0)
+def _known_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Labels of the documents outside the held-out fold."""
+    return _table(spark, base, "labels").filter(fold() != 0)
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Learned quality of every document; below 0.3 it is predicted to be poor."""
-    model = quality.fit_quality_model(_training(spark, base, "quality"))
-    scores = quality.score_quality(_table(spark, base, "documents"), model)
+    docs = _table(spark, base, "documents")
+    scores = quality.score_quality(docs, quality.fit_quality_model(docs, _known_labels(spark, base)))
     return scores.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Learned toxicity of every document; from 0.5 on it is predicted to be toxic."""
-    model = toxicity.fit_toxicity_model(_training(spark, base, "toxic"))
-    scores = toxicity.score_toxicity(_table(spark, base, "documents"), model)
+    docs = _table(spark, base, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, _known_labels(spark, base)))
     verdict = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", (fold() == 0).alias("held_out"), "score", verdict, "n_windows", "worst_window")
 

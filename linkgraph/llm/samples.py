@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int) -> pa.Table:
+def labelled_sample(docs: DataFrame, label: str, per_label: int, labels: DataFrame | None = None) -> pa.Table:
     """At most ``per_label`` rows of every non-null ``label``: ``text`` and ``label``, in a fixed order.
 
-    Rows are chosen by a hash of ``doc_id``, so the choice does not depend on
-    partitioning.  Ids are chosen first and only their texts are then read.
+    The label is a column of ``docs``, or of ``labels``, which names documents
+    by ``doc_id``.  Rows are chosen by a hash of ``doc_id``, so the choice does not
+    depend on partitioning.  Ids are chosen first, without any text; then the
+    few chosen ids go to the documents, so texts are read but never shuffled.
     """
+    keys = ["doc_id", label] if labels is None else ["doc_id"]
+    known = docs.select(keys) if labels is None else labels.select("doc_id", label).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.filter(F.col(label).isNotNull()).select("doc_id", label, F.xxhash64("doc_id").alias("order"))
+    # Hashes below this bound are about twice as many as needed; only their ids are put in order.
+    bound = F.least(F.lit(1.0), 2 * per_label / F.count("*")) * 2.0**64 - 2.0**63
+    bounds = known.groupBy(label).agg(bound.alias("bound"))
     order = Window.partitionBy(label).orderBy("order", "doc_id")
-    known = docs.filter(F.col(label).isNotNull()).select("doc_id", label, F.xxhash64("doc_id").alias("order"))
-    chosen = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).collect()
-    place = {row["doc_id"]: row["place"] for row in chosen}
-    spark = docs.sparkSession
-    ids = spark.createDataFrame([(i,) for i in place], "doc_id long")
-    rows = docs.filter(F.col(label).isNotNull()).join(F.broadcast(ids), "doc_id").select("doc_id", "text", label)
+    near = known.join(bounds, label).filter(F.col("order").cast("double") <= F.col("bound"))
+    chosen = near.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).select("doc_id", label).distinct().toArrow()
+    ids = docs.sparkSession.createDataFrame(chosen)
+    rows = docs.select("text", *keys).join(F.broadcast(ids), keys)
     return rows.orderBy(F.xxhash64("doc_id"), label, "text").select("text", label).toArrow()

@@ -50,19 +50,14 @@ class Words:
     buckets: np.ndarray
     grams: np.ndarray
     gram_bounds: np.ndarray
+    hashes: np.ndarray
 
     @classmethod
     def of(cls, data: np.ndarray, offsets: np.ndarray) -> "Words":
-        """Split lower-cased texts into words and each distinct word into byte n-grams of 3 and 4 with its borders.
-
-        A word said several times in a row is read once.
-        """
+        """Split lower-cased texts into words and each distinct word into byte n-grams of 3 and 4 with its borders."""
         data = ta.LOWER[data]
         starts, ends, text = ta.word_spans(data, offsets)
         hashes = ta.span_hashes(ta.prefix_sums(data), starts, ends)
-        again = np.zeros(len(hashes), bool)
-        again[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
-        starts, ends, text, hashes = (x[~again] for x in (starts, ends, text, hashes))
         first, word = ta.distinct(hashes)
         starts, ends = starts[first], ends[first]
         sizes = ends - starts + 2
@@ -85,6 +80,26 @@ class Words:
             np.append(0, (hashes[first] >> np.uint64(64 - WORD_BITS)).astype(np.int64)),
             np.stack(table, axis=1)[keep],
             np.concatenate([[0, 0], np.cumsum(number)]),
+            hashes[first],
+        )
+
+    @classmethod
+    def joined(cls, parts: list["Words"]) -> "Words":
+        """Texts that were split apart, with one number for each distinct word of all."""
+        hashes = np.concatenate([part.hashes for part in parts])
+        first, number = ta.distinct(hashes)
+        before = np.cumsum([0, *(len(part.hashes) for part in parts)])
+        words = [number[start + part.word - 1] + 1 for start, part in zip(before, parts)]
+        ends = np.cumsum([0, *map(len, words)])
+        sizes = np.concatenate([np.diff(part.gram_bounds)[1:] for part in parts])
+        grams = np.concatenate([part.grams for part in parts])
+        return cls(
+            np.concatenate(words),
+            np.concatenate([[0], *(start + part.bounds[1:] for start, part in zip(ends, parts))]),
+            np.append(0, np.concatenate([part.buckets[1:] for part in parts])[first]),
+            grams[ta.ragged((np.cumsum(sizes) - sizes)[first], sizes[first])],
+            np.concatenate([[0, 0], np.cumsum(sizes[first])]),
+            hashes[first],
         )
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +206,9 @@ class ToxicityModel:
 
         Clean windows that score high are then drawn more often.
         """
-        words = Words.of(*ta.text_bytes(texts))
+        # Texts are cut into words a few at a time, or a large sample would need many times its size.
+        parts = ta.slices([pa.RecordBatch.from_arrays([texts], ["text"])], 1 << 20)
+        words = Words.joined([Words.of(*ta.text_bytes(part.column("text"))) for part in parts] or [Words.of(*ta.text_bytes(texts))])
         window, text = words.windows()
         random, label = np.random.default_rng(self.seed), labels[text].astype(np.float32)
         gram_word = np.repeat(np.arange(len(words.buckets)), np.diff(words.gram_bounds))
@@ -247,11 +264,11 @@ class ToxicityModel:
         best = np.flatnonzero(wrong == wrong.min())
         low, high = logit[order[best[0]]], logit[order[min(best[-1] + 1, len(order) - 1)]]
         # New clean texts come closer to the limit than those learned from.
-        self.p["bias"] -= np.float32(0.3 * low + 0.7 * high)
+        self.p["bias"] -= np.float32(0.2 * low + 0.8 * high)
 
     def _vectors_of(self, words: Words, local: np.ndarray) -> np.ndarray:
         number = np.diff(words.gram_bounds)[local]
-        part = Words(words.word, words.bounds, words.buckets[local], words.grams[ta.ragged(words.gram_bounds[local], number)], np.append(0, np.cumsum(number)))
+        part = Words(words.word, words.bounds, words.buckets[local], words.grams[ta.ragged(words.gram_bounds[local], number)], np.append(0, np.cumsum(number)), words.hashes)
         return self.word_vectors(part)
 
     def scores(self, words: Words, window: np.ndarray, block: int = 1024) -> np.ndarray:
@@ -261,9 +278,13 @@ class ToxicityModel:
         return _sigmoid(np.concatenate(parts)) if parts else np.zeros(0)
 
 
-def fit_toxicity_model(labelled: DataFrame, per_label: int = 1500) -> ToxicityModel:
-    """Learn from at most ``per_label`` documents of each ``toxic`` (0 or 1); other labels are ignored."""
-    sample = labelled_sample(labelled.filter("toxic in (0, 1)"), "toxic", per_label)
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame | None = None, per_label: int = 1500) -> ToxicityModel:
+    """Learn from at most ``per_label`` documents of each ``toxic``, 0 or 1, a column of ``docs`` or of ``labels``.
+
+    Other labels are ignored.  Where one label is missing, all texts get the other.
+    """
+    known = docs.filter("toxic in (0, 1)") if labels is None else docs
+    sample = labelled_sample(known, "toxic", per_label, labels and labels.filter("toxic in (0, 1)"))
     labels = np.array(sample.column("toxic").to_pylist(), np.int64)
     return ToxicityModel().fit(sample.column("text").combine_chunks(), labels)
 
