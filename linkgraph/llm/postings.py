@@ -1,6 +1,6 @@
 """Word frequencies of documents in a form that can be joined with a table of distinct words.
 
-A posting row holds one word of one Arrow batch with the documents that use it
+A posting row holds one word of a few megabytes of text with the documents that use it
 and how often.  Joining postings with a value per distinct word and summing by
 document gives sums over all words of each text, while every word is looked at
 once.  Words are runs of bytes other than ASCII white space.
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm import textarrays as ta
 
+#: Postings are made for this many bytes of text at a time, so memory does not grow with the size of documents.
+BATCH_BYTES = 8 << 20
+
 
 def _batch_words(batch: pa.RecordBatch, lower: bool) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of a batch; word number, row and frequency of each (word, row) that occurs."""
@@ -43,7 +46,7 @@ def _batch_words(batch: pa.RecordBatch, lower: bool) -> tuple[pa.Array, np.ndarr
 
 
 def word_postings(docs: DataFrame, lower: bool = False, known: dict[str, int] | None = None) -> DataFrame:
-    """``word``, ``docs array<long>`` and ``times array<int>``: a row per word and batch of documents.
+    """``word``, ``docs array<long>`` and ``times array<int>``: a row per word and few megabytes of documents.
 
     ``known`` gives values of a bounded number of frequent words.  They are
     summed on the spot: their sum per document comes under the empty word.
@@ -52,7 +55,7 @@ def word_postings(docs: DataFrame, lower: bool = False, known: dict[str, int] |
     worth = np.array([*(known or {}).values(), 0], np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.slices(batches, BATCH_BYTES):
             words, number, row, times = _batch_words(batch, lower)
             if len(frequent):
                 value = worth[pc.fill_null(pc.index_in(words, value_set=frequent), -1).to_numpy()][number]
@@ -74,7 +77,7 @@ def distinct_words(docs: DataFrame, counted: Column | None = None, lower: bool =
     """Every word of the corpus once, with its ``count`` in the documents for which ``counted`` holds (default: all)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.slices(batches, BATCH_BYTES):
             words, number, row, times = _batch_words(batch, lower)
             weight = batch.column("counted").to_numpy(zero_copy_only=False)[row] * times
             counts = np.bincount(number, weight, len(words)).astype(np.int64)
