@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkgraph.llm import textarrays as ta
 
 #: Postings are made for this many bytes of text at a time, so memory does not grow with the size of documents.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def _batch_words(batch: pa.RecordBatch, lower: bool) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
