@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 ANCHOR_PATTERN = r"<[aA] [^>]+>"
 HREF_PATTERN = r'href="([^"]+)"'
-# Current-dump shard names; the '.' before bz2 matches any character.
-SHARD_PATTERN = r'lorawiki-[0-9]{8}-pages-meta-current[^/"]*.bz2'
+# Current-dump shard names; the '.' before bz2 matches any character, a line end too.
+SHARD_PATTERN = r'(?s)lorawiki-[0-9]{8}-pages-meta-current[^/"]*.bz2'
 MIRROR_BASE = "https://dumps.lorawiki.example/lorawiki/"
 STORE_BASE = "store://wiki-current/"
 
@@ -80,7 +80,7 @@ HREFS_SQL = r"""hrefs AS (
 NAMES_SQL = (
     HREFS_SQL
     + r""",
-names AS (SELECT page_id, unnest(regexp_extract_all(href, 'lorawiki-[0-9]{8}-pages-meta-current[^/"]*.bz2')) AS name FROM hrefs)"""
+names AS (SELECT page_id, unnest(regexp_extract_all(href, '(?s)lorawiki-[0-9]{8}-pages-meta-current[^/"]*.bz2')) AS name FROM hrefs)"""
 )
 HARVEST_HREFS_SQL = "WITH " + HREFS_SQL + "\nSELECT page_id, ordinal, href FROM hrefs"
 MATCH_RESOURCES_SQL = "WITH " + NAMES_SQL + "\nSELECT page_id, name FROM names"

@@ -48,11 +48,13 @@ def flatten_rows(raw: DataFrame) -> DataFrame:
     """One flat row per raw page row, with its newest revision's fields.
 
     Columns: page_id, ns, page_title, is_redirect, redirect_title,
-    revision_id, timestamp, text, deleted, time_stamp, shard, loaded_at.
+    revision_id, timestamp, text, has_text (a text value is present, even
+    an empty one), time_stamp, shard, loaded_at.
     """
     idx = newest_revision_index()
     timestamp = F.try_element_at(F.col("revision.timestamp"), idx)
     deleted = F.try_element_at(F.col("revision.text._deleted"), idx).isNotNull()
+    text = F.try_element_at(F.col("revision.text._VALUE"), idx)
     return raw.select(
         F.col("id").alias("page_id"),
         F.col("ns"),
@@ -61,8 +63,8 @@ def flatten_rows(raw: DataFrame) -> DataFrame:
         F.col("redirect._title").alias("redirect_title"),
         F.try_element_at(F.col("revision.id"), idx).alias("revision_id"),
         timestamp.alias("timestamp"),
-        F.when(~deleted, F.try_element_at(F.col("revision.text._VALUE"), idx)).alias("text"),
-        F.coalesce(deleted, F.lit(False)).alias("deleted"),
+        F.when(~deleted, text).alias("text"),
+        text.isNotNull().alias("has_text"),
         parse_wiki_time(timestamp).alias("time_stamp"),
         F.col("shard"),
         F.col("loaded_at"),
@@ -81,7 +83,7 @@ def newest_first() -> list[Column]:
         F.col("time_stamp").desc_nulls_last(),
         F.col("revision_id").desc_nulls_last(),
         F.col("loaded_at").desc_nulls_last(),
-        F.col("deleted").asc_nulls_last(),
+        F.col("has_text").desc_nulls_last(),
         F.col("shard").desc_nulls_last(),
     ]
 
@@ -115,7 +117,7 @@ def current_pages(
     """The newest version of every page, any namespace, redirects included.
 
     Columns: page_id, ns, page_title, is_redirect, redirect_title,
-    revision_id, timestamp, time_stamp, deleted, shard, loaded_at; plus
+    revision_id, timestamp, time_stamp, has_text, shard, loaded_at; plus
     ``links`` when asked, ``text`` when asked, and any ``article_columns``
     (name -> expression over ``text``).  Derived columns are computed per row
     for article rows only (null for other pages) and before the shuffle, so
@@ -262,7 +264,7 @@ PAGE_ROWS_SQL = r"""page_rows AS (
   SELECT id AS page_id, ns, title AS page_title, redirect IS NOT NULL AS is_redirect,
          redirect._title AS redirect_title, r.id AS revision_id, r."timestamp" AS "timestamp",
          CASE WHEN r."text"._deleted IS NULL THEN r."text"._VALUE END AS "text",
-         coalesce(r."text"._deleted IS NOT NULL, false) AS deleted,
+         r."text"._VALUE IS NOT NULL AS has_text,
          CASE WHEN regexp_full_match(r."timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
               THEN try_strptime(r."timestamp", '%Y-%m-%dT%H:%M:%SZ') END AS time_stamp,
          shard, loaded_at
@@ -281,7 +283,7 @@ current_pages AS (
   SELECT * EXCLUDE (_v) FROM (
     SELECT *, row_number() OVER (PARTITION BY page_id
       ORDER BY time_stamp DESC NULLS LAST, revision_id DESC NULLS LAST,
-               loaded_at DESC NULLS LAST, deleted ASC NULLS LAST, shard DESC NULLS LAST) AS _v
+               loaded_at DESC NULLS LAST, has_text DESC, shard DESC NULLS LAST) AS _v
     FROM page_rows) WHERE _v = 1)"""
 )
 

@@ -29,7 +29,7 @@ from linkgraph.operators.pages import flatten_rows, is_valid
 from linkgraph.plans.store import Store
 from linkgraph.streaming.pages import _quarantine, page_file_stream
 
-STATE_SCHEMA = "time_us long, revision_id long, loaded_us long, deleted boolean, shard string, article boolean, links array<string>"
+STATE_SCHEMA = "time_us long, revision_id long, loaded_us long, has_text boolean, shard string, article boolean, links array<string>"
 DELTA_SCHEMA = "link string, delta long"
 
 
@@ -43,7 +43,7 @@ def page_versions(rows: DataFrame) -> DataFrame:
         F.unix_micros("time_stamp").alias("time_us"),
         "revision_id",
         F.unix_micros("loaded_at").alias("loaded_us"),
-        "deleted",
+        "has_text",
         "shard",
         F.coalesce(article, F.lit(False)).alias("article"),
         F.when(article, link_targets(F.col("text"))).alias("links"),
@@ -60,7 +60,7 @@ def newest_version_operator():
     def present(value) -> bool:
         return value is not None and not (isinstance(value, float) and pd.isna(value))
 
-    def version_key(time_us, revision_id, loaded_us, deleted, shard) -> tuple:
+    def version_key(time_us, revision_id, loaded_us, has_text, shard) -> tuple:
         # Newest first: time, revision id, load time (nulls oldest), text present, shard.
         return (
             present(time_us),
@@ -69,7 +69,7 @@ def newest_version_operator():
             int(revision_id) if present(revision_id) else 0,
             present(loaded_us),
             int(loaded_us) if present(loaded_us) else 0,
-            not bool(deleted),
+            bool(has_text),
             present(shard),
             shard if present(shard) else "",
         )
@@ -80,7 +80,7 @@ def newest_version_operator():
         best_key = version_key(*current[:5]) if current is not None else None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                candidate = (row.time_us, row.revision_id, row.loaded_us, row.deleted, row.shard, row.article, row.links)
+                candidate = (row.time_us, row.revision_id, row.loaded_us, row.has_text, row.shard, row.article, row.links)
                 cand_key = version_key(*candidate[:5])
                 if best_key is None or cand_key > best_key:
                     best, best_key = candidate, cand_key
@@ -167,7 +167,7 @@ CHANGE_SCHEMA = (
     "page_id long, page_title string, revision_id long, time_us long, article boolean, links array<string>"
 )
 PAGE_STATE_SCHEMA = (
-    "time_us long, revision_id long, loaded_us long, deleted boolean, shard string, page_title string"
+    "time_us long, revision_id long, loaded_us long, has_text boolean, shard string, page_title string"
 )
 
 
@@ -181,7 +181,7 @@ def page_change_operator():
     def present(value) -> bool:
         return value is not None and not (isinstance(value, float) and pd.isna(value))
 
-    def version_key(time_us, revision_id, loaded_us, deleted, shard) -> tuple:
+    def version_key(time_us, revision_id, loaded_us, has_text, shard) -> tuple:
         return (
             present(time_us),
             int(time_us) if present(time_us) else 0,
@@ -189,7 +189,7 @@ def page_change_operator():
             int(revision_id) if present(revision_id) else 0,
             present(loaded_us),
             int(loaded_us) if present(loaded_us) else 0,
-            not bool(deleted),
+            bool(has_text),
             present(shard),
             shard if present(shard) else "",
         )
@@ -199,7 +199,7 @@ def page_change_operator():
         best, best_key = None, current_key
         for batch in batches:
             for row in batch.itertuples(index=False):
-                cand_key = version_key(row.time_us, row.revision_id, row.loaded_us, row.deleted, row.shard)
+                cand_key = version_key(row.time_us, row.revision_id, row.loaded_us, row.has_text, row.shard)
                 if best_key is None or cand_key > best_key:
                     best, best_key = row, cand_key
         if best is None:
@@ -209,7 +209,7 @@ def page_change_operator():
                 int(best.time_us) if present(best.time_us) else None,
                 int(best.revision_id) if present(best.revision_id) else None,
                 int(best.loaded_us) if present(best.loaded_us) else None,
-                bool(best.deleted),
+                bool(best.has_text),
                 best.shard if present(best.shard) else None,
                 best.page_title if present(best.page_title) else None,
             )
