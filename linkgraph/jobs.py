@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions.wikitext import category_names, namespace_aware_targets, normalized_targets
+from linkgraph.operators import changes as ch
 from linkgraph.operators import degrees as deg
 from linkgraph.operators import graph as gr
 from linkgraph.operators import harvest as hv
@@ -23,6 +24,7 @@ from linkgraph.operators import links as lk
 from linkgraph.operators import pages as pg
 from linkgraph.operators import reports as rp
 from linkgraph.operators import sketches as sk
+from linkgraph.operators import timeline as tl
 from linkgraph.plans import history as hplan
 from linkgraph.plans import ingest as ing
 from linkgraph.plans import publish as pub
@@ -31,7 +33,7 @@ from linkgraph.plans.store import Store, scratch_store
 from linkgraph.schemas import HISTORY_ROW, PAGE_ROW
 from linkgraph.session import cut_lineage, ensure_utc
 from linkgraph.sources.tables import read_table
-from linkgraph.sources.xml import read_dump_shards
+from linkgraph.sources.xml import read_dump_shards, read_history
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -102,6 +104,11 @@ def shard_overlap_report(spark: SparkSession, base: str) -> DataFrame:
     return pg.shard_overlap_report(_raw(spark, base))
 
 
+def dump_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Articles edited, renamed or turned into redirects between the two newest dumps, and how their links changed."""
+    return ch.dump_changes(_raw(spark, base))
+
+
 # --- articles and links ----------------------------------------------------
 
 
@@ -390,6 +397,21 @@ def current_from_history(spark: SparkSession, base: str) -> DataFrame:
     return hist.current_from_history(_history(spark, base))
 
 
+def revert_links(spark: SparkSession, base: str) -> DataFrame:
+    """Edit wars over links: links removed and restored within a week, per page and month."""
+    return tl.revert_links(_lifetime_revisions(spark, base))
+
+
+def freshness_over_time(spark: SparkSession, base: str) -> DataFrame:
+    """Month by month, how many articles there were and how long ago they were last edited on average."""
+    return tl.freshness_over_time(_history(spark, base))
+
+
+def degrees_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each article's last edit and incoming links as they stood on every date that readers asked for."""
+    return tl.degrees_as_of(_history(spark, base), cut_lineage(tl.requested_dates(read_table(spark, base, "range_requests"))))
+
+
 # --- dump manifests ----------------------------------------------------------
 
 
@@ -486,6 +508,19 @@ def load_dump_files(spark: SparkSession, base: str, store: Store | None = None)
     return ing.build_page_degrees(store)
 
 
+def load_history_files(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """Load XML history dumps into the table ``revision_rows``, which :func:`ingest_history_dump` can load; return its rows flat.
+
+    ``base`` is the folder of the files (plain or bzip2), or a pattern that names them.
+    """
+    ensure_utc(spark)
+    rows = _store(spark, "history-files", store).write("revision_rows", read_history(spark, base))
+    deleted = F.col("text._deleted").isNotNull()
+    return rows.select(
+        "page_id", "ns", "title", "revision_id", "parent_id", "timestamp", F.when(~deleted, F.col("text._VALUE")).alias("text"), deleted.alias("deleted"), "shard"
+    )
+
+
 def build_page_degrees(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Build the dashboard's degree table from stored pages and counts, partitioned by year."""
     store = _store(spark, "degrees", store)

@@ -24,6 +24,9 @@ REVISION = T.StructType(
     ]
 )
 
+# A revision of a history dump names the one before it.
+HISTORY_REVISION = T.StructType(REVISION.fields + [T.StructField("parentid", T.LongType())])
+
 REDIRECT = T.StructType([T.StructField("_title", T.StringType())])
 
 # One row per <page> element, as parsed from XML.
@@ -38,6 +41,9 @@ PAGE = T.StructType(
     ]
 )
 
+# What a page element says about itself before its first revision.
+PAGE_HEAD = T.StructType(PAGE.fields[:3])
+
 # Page rows as stored after a load: the parsed page plus its provenance.
 PAGE_ROW = T.StructType(
     PAGE.fields

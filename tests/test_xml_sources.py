@@ -5,6 +5,7 @@ from __future__ import annotations
 import bz2
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkgraph import jobs
@@ -139,3 +140,30 @@ def test_load_dump_files(spark, scratch_dir):
     degrees = jobs.load_dump_files(spark, scratch_dir + "/*.bz2", store)
     assert sorted((r.page_id, r.out_degree, r.in_degree, r.edit_year) for r in degrees.collect()) == [(1, 1, 2, 2015), (2, 2, 1, 2015), (3, 2, 1, 2015)]
     assert sorted(tuple(r) for r in store.read("link_counts").collect()) == [("No", 1), ("P1", 2), ("P2", 1), ("P3", 1)]
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_page_larger_than_a_split_loses_no_revision(spark, scratch_dir, compress):
+    """Made up for the test: a page over many splits between two short ones, one without revisions, and markup in texts."""
+
+    def revision(k: int) -> str:
+        text = "" if k % 7 == 0 else f"&lt;page&gt; [[T{k}]] " + "".join(chr(97 + (k * j) % 26) for j in range(400))
+        return f'<revision>\n<id>{k}</id><parentid>{k - 1}</parentid><timestamp>2019</timestamp><text xml:space="preserve">{text}</text></revision>\n'
+
+    def page(number: int, revisions) -> str:
+        return f"<page>\n<title>P &amp; {number}</title><ns>{number % 2}</ns><id>{number}</id>\n" + "".join(map(revision, revisions)) + "</page>\n"
+
+    dump = "<mediawiki>\n" + page(1, [1, 2]) + page(2, []) + page(3, range(3, 9000)) + page(4, range(9000, 9003)) + "</mediawiki>\n"
+    os.makedirs(scratch_dir, exist_ok=True)
+    with open(os.path.join(scratch_dir, "h.xml" + ".bz2" * compress), "wb") as out:
+        out.write(bz2.compress(dump.encode(), 1) if compress else dump.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        rows = xml.read_history(spark, scratch_dir)
+        assert rows.rdd.getNumPartitions() > 3
+        found = sorted((r.revision_id, r.parent_id, r.page_id, r.ns, r.title, (r.text._VALUE or "")[:12]) for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    owner = lambda k: 1 if k < 3 else 3 if k < 9000 else 4
+    assert found == [(k, k - 1, owner(k), owner(k) % 2, f"P & {owner(k)}", "" if k % 7 == 0 else f"<page> [[T{k}]]"[:12]) for k in range(1, 9003)]
