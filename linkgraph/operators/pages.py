@@ -88,7 +88,7 @@ def newest_first() -> list[Column]:
     ]
 
 
-def keep_newest(rows: DataFrame, key: str = "page_id", order: list[Column] | None = None) -> DataFrame:
+def keep_newest(rows: DataFrame, key: str | list[str] = "page_id", order: list[Column] | None = None) -> DataFrame:
     """Keep one row per ``key``: the first in ``order`` (default: newest version).
 
     Written as ``row_number() = 1`` so Spark inserts a partial group limit

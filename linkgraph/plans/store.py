@@ -7,6 +7,10 @@ table's current version is the highest one that finished (has ``_SUCCESS``).
 Rewriting a table is then safe to retry: a failed attempt leaves an
 unfinished folder that readers ignore.
 
+A table partitioned by one column can also be changed in part: the replaced
+partitions go to ``<table>/v=<n>.<m>``, and readers take each partition from
+the latest folder that has it.  Nothing else is rewritten.
+
 Paths go through Hadoop's FileSystem API, so the store can live on any
 shared storage Spark can write (HDFS, object stores, a local folder in tests).
 """
@@ -42,7 +46,7 @@ class Store:
         found = []
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._path_cls(status.getPath(), "_SUCCESS")):
+            if name[:2] == "v=" and name[2:].isdigit() and self._fs.exists(self._path_cls(status.getPath(), "_SUCCESS")):
                 found.append(int(name[2:]))
         return sorted(found)
 
@@ -60,7 +64,38 @@ class Store:
         path = self.current_path(table, at_most)
         if path is None:
             raise FileNotFoundError(f"no finished version of table {table!r} under {self.root}")
-        return self.spark.read.parquet(path)
+        if not self._changes(path):
+            return self.spark.read.parquet(path)
+        parts = self._parts(path, "*")
+        return self.spark.read.option("basePath", self.table_root(table)).parquet(*parts.values()).drop("v")
+
+    def _changes(self, version: str) -> list[str]:
+        """Finished folders of partial changes to a version, oldest first."""
+        found = self._fs.globStatus(self._path_cls(f"{version}.*/_SUCCESS")) or []
+        return sorted((f.getPath().getParent().toString() for f in found), key=lambda path: int(path.rsplit(".", 1)[1]))
+
+    def _parts(self, version: str, column: str) -> dict[str, str]:
+        """Where each partition of a version now is, by its folder name."""
+        parts = {}
+        for folder in [version, *self._changes(version)]:
+            for status in self._fs.globStatus(self._path_cls(f"{folder}/{column}=*")) or []:
+                parts[status.getPath().getName()] = status.getPath().toString()
+        return parts
+
+    def is_partitioned_by(self, table: str, column: str) -> bool:
+        path = self.current_path(table)
+        return path is not None and bool(self._parts(path, column))
+
+    def replace_parts(self, table: str, df: DataFrame, column: str) -> None:
+        """Replace the partitions of ``table`` that ``df`` has rows for; all others stay as they are.
+
+        ``df`` may be computed from the table itself.  A failed attempt leaves an
+        unfinished folder that readers ignore.
+        """
+        version = self.current_path(table)
+        changes = self._changes(version)
+        number = int(changes[-1].rsplit(".", 1)[1]) + 1 if changes else 1
+        df.write.mode("overwrite").partitionBy(column).parquet(f"{version}.{number}")
 
     def read_batches(self, table: str) -> DataFrame:
         """All finished versions together, for tables to which every micro-batch adds its own rows."""
