@@ -22,6 +22,7 @@ from linkgraph.operators import harvest as hv
 from linkgraph.operators import history as hist
 from linkgraph.operators import links as lk
 from linkgraph.operators import pages as pg
+from linkgraph.operators import related as rel
 from linkgraph.operators import reports as rp
 from linkgraph.operators import sketches as sk
 from linkgraph.operators import timeline as tl
@@ -352,6 +353,29 @@ def link_rank_top(spark: SparkSession, base: str, start: str = rp.DEFAULT_START,
     return rp.link_rank_top(gr.link_rank(articles), cut_lineage(deg.page_degrees_with_orphans(articles)), start, end)
 
 
+def stale_link_targets(spark: SparkSession, base: str, start: str = rp.DEFAULT_START, end: str = rp.DEFAULT_END) -> DataFrame:
+    """Links of popular stale articles that point to a redirect or to no page, so editors can fix them."""
+    return rel.stale_link_targets(_pages(spark, base, with_links=True), start, end)
+
+
+def co_cited_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Related articles: pairs that largely the same articles link to."""
+    return rel.co_cited_articles(_articles(spark, base, reuse=True))
+
+
+def suggest_titles(spark: SparkSession, base: str, typed: DataFrame) -> DataFrame:
+    """Every article whose title is within two edits of a ``typed`` string."""
+    return rel.suggest_titles(typed, _articles(spark, base, reuse=True))
+
+
+def freshness_cube(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
+    """For every range of months, the articles last edited then and about how many titles they link to.
+
+    One summary per month is stored; all ranges are answered from these.
+    """
+    return rel.freshness_cube(_store(spark, "month-summaries", store).write("month_summaries", rel.month_summaries(_articles(spark, base, reuse=True))))
+
+
 # --- history dumps ---------------------------------------------------------
 
 
@@ -482,6 +506,11 @@ def link_components(spark: SparkSession, base: str) -> DataFrame:
     return gr.link_components(_articles(spark, base, reuse=True))
 
 
+def link_core(spark: SparkSession, base: str) -> DataFrame:
+    """How densely each article is embedded: its number of neighbours and its core number."""
+    return gr.link_core(_articles(spark, base, reuse=True))
+
+
 # --- loads that store tables ---------------------------------------------------
 # Without a store of their own, these write to a new folder under the
 # session's shared checkpoint folder and return what they stored.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators.degrees import resolve_edges
@@ -23,6 +23,34 @@ from linkgraph.session import checkpoint_dir, cut_lineage
 CHECKPOINT_EVERY = 5
 
 
+class DealtEdges:
+    """An edge list dealt out to tasks by one end, once, so that rounds move only what they join with it.
+
+    A node with more edges than a task's share is split over several tasks.
+    There are fewer such nodes than tasks, so the list of them is small, and
+    so are the copies of their values that every join makes.
+    """
+
+    def __init__(self, edges: DataFrame, key: str):
+        spark = edges.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.key, edges = key, cut_lineage(edges)
+        share = max(1, -(-edges.count() // tasks))
+        crowded = edges.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > share)
+        self.split = F.broadcast(cut_lineage(crowded.select(key, F.ceil(F.col("n") / share).cast("int").alias("parts"))))
+        part = F.coalesce(F.pmod(F.xxhash64(*edges.columns), F.col("parts")).cast("int"), F.lit(0))
+        dealt = edges.join(self.split, key, "left").select(*edges.columns, part.alias("part"))
+        self.edges = dealt.repartition(tasks, key, "part").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """Every edge with the columns that ``values`` has for its key."""
+        parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+        return self.edges.join(values.join(self.split, self.key, "left").select(*values.columns, parts), [self.key, "part"])
+
+    def release(self) -> None:
+        self.edges.unpersist()
+
+
 def article_graph(articles: DataFrame) -> DataFrame:
     """Distinct (src, dst) article pairs, self-links removed."""
     return (
@@ -86,9 +114,7 @@ def link_rank(
     nodes = articles.select("page_id").distinct()
     edges = article_graph(articles)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = (
-        cut_lineage(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")))
-    )
+    weighted = DealtEdges(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")), "src")
     info = cut_lineage(
         nodes.join(outdeg, nodes["page_id"] == outdeg["src"], "left").select(
             "page_id", F.col("outdeg").isNull().alias("dangling")
@@ -101,7 +127,7 @@ def link_rank(
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
         contrib = (
-            weighted.join(ranks.select(F.col("page_id").alias("src"), "rank"), "src")
+            weighted.join(ranks.select(F.col("page_id").alias("src"), "rank"))
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
@@ -131,6 +157,7 @@ def link_rank(
         raise RuntimeError(f"link ranks still change by {stats['change']} after {max_rounds} rounds")
     result = cut_lineage(ranks.select("page_id", "rank"))
     new.unpersist()
+    weighted.release()
     return result
 
 
@@ -148,14 +175,14 @@ def hops_from_page(articles: DataFrame) -> DataFrame:
     before (anti-join); the loop ends when the frontier is empty.
     """
     checkpoint_dir(articles.sparkSession)
-    edges = cut_lineage(article_graph(articles).repartition("src"))
-    frontier = cut_lineage(in_degree_source(articles, edges).withColumn("hops", F.lit(0)))
+    edges = DealtEdges(article_graph(articles), "src")
+    frontier = cut_lineage(in_degree_source(articles, edges.edges).withColumn("hops", F.lit(0)))
     visited_rounds = _Rounds()
     visited = visited_rounds.keep(frontier)
     frontier_rounds = _Rounds()
     for depth in count(1):
         reached = (
-            frontier.join(edges, frontier["page_id"] == edges["src"])
+            edges.join(frontier.select(F.col("page_id").alias("src")))
             .select(F.col("dst").alias("page_id"))
             .distinct()
             .join(visited, "page_id", "left_anti")
@@ -168,9 +195,16 @@ def hops_from_page(articles: DataFrame) -> DataFrame:
         frontier = reached
     result = visited_rounds.finish(visited.select("page_id", F.col("hops").cast("int")))
     frontier_rounds.finish(frontier.limit(0))
+    edges.release()
     return result
 
 
+def _both_ways(directed: DataFrame) -> DataFrame:
+    """(a, b) for every two articles that a link joins, in both directions, once each."""
+    back = directed.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    return directed.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(back).distinct()
+
+
 def link_components(articles: DataFrame) -> DataFrame:
     """(page_id, component): smallest page id in each undirected component.
 
@@ -179,20 +213,12 @@ def link_components(articles: DataFrame) -> DataFrame:
     shortens long chains geometrically.  Stops when no label changes.
     """
     checkpoint_dir(articles.sparkSession)
-    directed = article_graph(articles)
-    # Partitioned once by the join key of every round: each round then
-    # shuffles only the labels, never the (much larger) edge list.
-    edges = cut_lineage(
-        directed.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(directed.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .distinct()
-        .repartition("b")
-    )
+    edges = DealtEdges(_both_ways(article_graph(articles)), "b")
     rounds = _Rounds()
     labels = rounds.keep(articles.select("page_id").distinct().withColumn("label", F.col("page_id")))
     while True:
         neighbour_min = (
-            edges.join(labels.select(F.col("page_id").alias("b"), F.col("label").alias("nl")), "b")
+            edges.join(labels.select(F.col("page_id").alias("b"), F.col("label").alias("nl")))
             .groupBy("a")
             .agg(F.min("nl").alias("nmin"))
         )
@@ -209,4 +235,34 @@ def link_components(articles: DataFrame) -> DataFrame:
         labels = jumped.drop("old")
         if rounds.stat == 0:
             break
-    return rounds.finish(labels.select("page_id", F.col("label").alias("component")))
+    result = rounds.finish(labels.select("page_id", F.col("label").alias("component")))
+    edges.release()
+    return result
+
+
+def link_core(articles: DataFrame) -> DataFrame:
+    """(page_id, neighbours, core): how many articles each is joined to, and its core number.
+
+    The core number is the greatest k for which an article belongs to a set of
+    articles that each have k neighbours in the set.  Each article starts with
+    its number of neighbours and then takes the greatest h for which h of its
+    neighbours have at least h; when nothing changes any more, these are the
+    core numbers.  Neighbours are counted per value before they are compared,
+    so an article with very many of them is no burden.
+    """
+    checkpoint_dir(articles.sparkSession)
+    edges = DealtEdges(_both_ways(article_graph(articles)), "b")
+    rounds = _Rounds()
+    degree = edges.edges.groupBy(F.col("a").alias("page_id")).agg(F.count(F.lit(1)).alias("neighbours"))
+    cores = rounds.keep(degree.select("page_id", "neighbours", F.col("neighbours").alias("core"), F.lit(1).alias("changed")), F.count(F.lit(1)))
+    at_least = Window.partitionBy("a").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    while rounds.stat:
+        values = edges.join(cores.select(F.col("page_id").alias("b"), F.col("core").alias("value"))).groupBy("a", "value").agg(F.count(F.lit(1)).alias("n"))
+        best = values.withColumn("h", F.least("value", F.sum("n").over(at_least))).groupBy("a").agg(F.max("h").alias("h"))
+        core = F.least("core", "h")
+        cores = cores.join(best, cores["page_id"] == best["a"]).select("page_id", "neighbours", core.alias("core"), (core < F.col("core")).cast("int").alias("changed"))
+        cores = rounds.keep(cores, F.sum("changed"))
+    found = articles.select("page_id").distinct().join(cores, "page_id", "left")
+    result = rounds.finish(found.select("page_id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("core", F.lit(0)).cast("int").alias("core")))
+    edges.release()
+    return result
