@@ -77,7 +77,9 @@ def incoming_links(articles: DataFrame, salt_buckets: int = 64) -> DataFrame:
     collected and sorted by many tasks; the final step concatenates sorted
     runs per target.  The full list is the requested output, so no cap.
     """
-    edges = link_edges(articles).select(
+    titles = articles.select(F.col("page_title").alias("link"))
+    # Targets without an article are dropped before their titles are gathered.
+    edges = link_edges(articles).join(titles, "link", "left_semi").select(
         "link",
         F.col("page_title").alias("source_title"),
         F.pmod(F.xxhash64("page_id"), F.lit(salt_buckets)).alias("salt"),

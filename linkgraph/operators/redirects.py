@@ -64,7 +64,7 @@ def resolve_redirect_chains(pages: DataFrame, max_rounds: int | None = None) ->
     # State per redirect-owned title: where its chain points now and how many
     # redirects it has passed; status: 'done' (ptr_id is the article), 'broken', or 'open'.
     redirects = owners.where(F.col("owner_is_redirect")).select(
-        "title", F.col("owner_target").alias("ptr"), F.lit(1).alias("hops")
+        "title", F.col("owner_target").alias("ptr"), F.lit(1).cast("long").alias("hops")
     )
     lookup = owners.select(
         F.col("title").alias("l_title"),

@@ -460,3 +460,6 @@ SELECT * FROM (
     d.page_id, d.page_title, d.time_stamp, d.in_degree, d.out_degree
   FROM valid v JOIN degrees d ON d.time_stamp BETWEEN v.s AND v.e) WHERE rank <= 100"""
 )
+
+SEARCH_TRENDS_SQL = f"""SELECT date_trunc('hour', searched_at) AS hour, {_SKEY.format("query")} AS title, count(DISTINCT search_id) AS searches
+FROM title_searches WHERE {_SKEY.format("query")} <> '' GROUP BY ALL"""
