@@ -37,6 +37,8 @@ OUTLINE = 128
 LONGEST_OUTLINE = 4096
 SEGMENTS = 4
 PAIRS_AT_ONCE = 1 << 16
+SHINGLES_AT_ONCE = 1 << 20
+USUAL_SET = 1024
 _MANY = np.uint64(1 << 63)
 
 
@@ -133,12 +135,12 @@ def _frequent_shingles(docs: DataFrame, sample: int, most: int = 200_000) -> tup
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit fingerprint of the shingle set (``left``, ``right``), ``outline`` and ``details``.
+    """``doc_id``, ``n_shingles``, a 128-bit fingerprint of the shingle set (``left``, ``right``) and ``details``.
 
-    Both outlines count the shingles per hash bucket, up to 255.  They differ
-    by no more than the sets do, which rules out most false candidates.
-    ``outline`` has a fixed length; ``details`` grows with the set, since few
-    buckets tell little about long texts.
+    ``details`` is an outline of the set: the shingles per hash bucket, up to
+    255.  Outlines differ by no more than the sets do, which rules out most
+    false candidates.  They grow with the set, since few buckets tell little
+    about long texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,12 +151,11 @@ def set_sizes(docs: DataFrame) -> DataFrame:
             for k, salt in enumerate((0x9E6C63D0876A9A47, 0x3C6EF372FE94F82B)):
                 prints[k, text[first]] = _sums_by(first, ta.mix(shingle ^ np.uint64(salt)))
             size = np.bincount(text, minlength=batch.num_rows)
-            fixed = np.full(batch.num_rows, OUTLINE)
             grown = np.clip(2 ** np.ceil(np.log2(np.maximum(size, 1) / 4)), OUTLINE, LONGEST_OUTLINE).astype(np.int64)
-            columns = [pa.array(size), *[pa.array(p.view(np.int64)) for p in prints], *[_outlines(shingle, text, width) for width in (fixed, grown)]]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "left", "right", "outline", "details"])
+            columns = [pa.array(size), *[pa.array(p.view(np.int64)) for p in prints], _outlines(shingle, text, grown)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "left", "right", "details"])
 
-    schema = "doc_id long, n_shingles long, left long, right long, outline binary, details binary"
+    schema = "doc_id long, n_shingles long, left long, right long, details binary"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -196,46 +197,91 @@ def _possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     return rows.select("a", "b", "details_a", "details_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(run, "a long, b long")
 
 
-def _close_members(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The pairs of different components within the tiles of ``frame`` whose sizes and outlines allow the threshold."""
-    frame = frame.sort_values(["tile", "component"])
-    tile, component, doc, part, size = (frame[c].to_numpy() for c in ("tile", "component", "doc", "part", "n_shingles"))
-    outline = np.frombuffer(b"".join(frame["outline"]), np.uint8).reshape(-1, OUTLINE).astype(np.int16)
-    inner = part == frame["other"].to_numpy()
-    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(tile) != 0) | (np.diff(component) != 0), [True]]))
+def _outline_table(shingles: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Outlines of all sets, one row each, with as many buckets as the largest set needs."""
+    width = int(np.clip(2 ** np.ceil(np.log2(max(size.max(), 1) / 4)), OUTLINE, LONGEST_OUTLINE))
+    table = np.zeros((len(size), width), np.int16)
+    for row, values in enumerate(shingles):
+        table[row] = np.minimum(np.bincount(values & (width - 1), minlength=width), 255)
+    return table
+
+
+def joining_links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that join two components within the tiles of ``frame``, verified on the shingle sets.
+
+    Each row is a document with its set and the tiles it stands in.  A pair is
+    verified only while its documents are not connected, so there are fewer
+    links than documents.
+    """
+    doc, shingles = frame["doc"].to_numpy(), frame["shingles"].to_numpy()
+    size = np.array([len(values) for values in shingles])
+    group = np.unique(frame["component"].to_numpy(), return_inverse=True)[1]
+    fine = _outline_table(shingles, size)
+    coarse = fine.reshape(len(doc), -1, OUTLINE).sum(axis=1, dtype=np.int32)
+    at = np.repeat(np.arange(len(doc)), [len(tiles) for tiles in frame["tiles"]])
+    tile, part, inner = (np.concatenate(list(frame[column])) for column in ("tiles", "parts", "inner"))
+    order = np.lexsort((group[at], tile))
+    tile, part, inner, at = tile[order], part[order], inner[order].astype(bool), at[order]
     # Partners of a row are those of its tile behind its own component.
+    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(tile) != 0) | (np.diff(group[at]) != 0), [True]]))
     begin = np.repeat(cuts[1:], np.diff(cuts))
     partners = np.searchsorted(tile, tile, "right") - begin
     before = np.cumsum(partners) - partners
-    found = [np.zeros((0, 2), np.int64)]
-    for rows in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(before // PAIRS_AT_ONCE)) + 1):
-        a, b = np.repeat(rows, partners[rows]), ta.ragged(begin[rows], partners[rows])
-        fit = (inner[a] | (part[a] != part[b])) & (np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent)
-        a, b = a[fit], b[fit]
-        gap = np.abs(outline[a] - outline[b]).sum(axis=1, dtype=np.int64)
-        near = gap * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
-        found.append(np.sort(np.stack([doc[a[near]], doc[b[near]]], axis=1), axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
-
-
-def _possible_in_entries(members: DataFrame, outlines: DataFrame, percent: int, tile: int) -> DataFrame:
-    """Pairs (a, b) of documents that share an index entry, are not connected yet and may reach the threshold.
-
-    Entries are cut into tiles of about ``tile`` members, which are compared
-    inside tasks; only possible pairs become rows.  Entries with the same
-    smallest member mostly hold the same documents and share a frame, up to a
-    few tiles, so that a pair is reported once for all of them.
+    found = []
+
+    def near(a: np.ndarray, b: np.ndarray, outline: np.ndarray) -> np.ndarray:
+        most = (size[a] + size[b]) * (100 - percent)
+        step = PAIRS_AT_ONCE * OUTLINE // outline.shape[1]
+        gaps = [np.abs(outline[a[k : k + step]] - outline[b[k : k + step]]).sum(axis=1, dtype=np.int64) for k in range(0, len(a), step)]
+        return np.concatenate([*gaps, np.zeros(0, np.int64)]) * (100 + percent) <= most
+
+    for rows in np.split(np.arange(len(tile)), np.flatnonzero(np.diff(before // PAIRS_AT_ONCE)) + 1):
+        x, y = np.repeat(rows, partners[rows]), ta.ragged(begin[rows], partners[rows])
+        fit = inner[x] | (part[x] != part[y])
+        pairs = np.sort(np.stack([at[x[fit]], at[y[fit]]]), axis=0)
+        a, b = pairs[:, (group[pairs[0]] != group[pairs[1]])]
+        fit = np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
+        a, b = np.divmod(np.unique(a[fit] * len(doc) + b[fit]), len(doc))
+        for outline in (coarse, fine):
+            fit = near(a, b, outline)
+            a, b = a[fit], b[fit]
+        for one, others in zip(np.unique(a), np.split(b, np.flatnonzero(np.diff(a)) + 1)):
+            own = np.sort(shingles[one])
+            for some in np.split(others, np.flatnonzero(np.diff(np.cumsum(size[others]) // SHINGLES_AT_ONCE)) + 1):
+                some = some[group[some] != group[one]]
+                if not len(some):
+                    continue
+                theirs = np.concatenate(shingles[some])
+                same = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+                common = np.add.reduceat(same, np.cumsum(size[some]) - size[some], dtype=np.int64)
+                linked = some[100 * common >= percent * (size[one] + size[some] - common)]
+                joined, first = np.unique(group[linked], return_index=True)
+                found += [(doc[one], doc[other]) for other in linked[first]]
+                group[np.isin(group, joined)] = group[one]
+    return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _links_in_entries(members: DataFrame, docs: DataFrame, percent: int, tile: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents which share an index entry and are not connected yet.
+
+    Entries are cut into tiles of about ``tile`` members, fewer if their sets
+    are large, which are compared inside tasks.  Entries with the same smallest
+    member mostly hold the same documents and share a frame, up to a few tiles,
+    so that a set is sent once for all of them.
     """
-    entries = members.groupBy("entry").agg(F.count("*").alias("n"), F.ceil(F.count("*") / tile).cast("int").alias("tiles"), F.min("doc").alias("low"))
-    rows_of_low = F.sum(F.col("n") * F.col("tiles")).over(Window.partitionBy("low"))
-    entries = written(entries.withColumn("family", F.xxhash64("low", F.pmod("entry", F.ceil(rows_of_low / (4 * tile))))))
-    frames = (entries.agg(F.sum(F.col("n") * F.col("tiles"))).first()[0] or 0) // (2 * tile) + 1
+    load = F.sum(F.greatest(F.lit(1.0), F.col("n_shingles") / USUAL_SET))
+    entries = members.groupBy("entry").agg(load.alias("load"), F.min("doc").alias("low")).withColumn("tiles", F.ceil(F.col("load") / tile).cast("int"))
+    load_of_low = F.sum(F.col("load") * F.col("tiles")).over(Window.partitionBy("low"))
+    entries = written(entries.withColumn("family", F.xxhash64("low", F.pmod("entry", F.ceil(load_of_low / (4 * tile))))))
+    frames = int((entries.agg(F.sum(F.col("load") * F.col("tiles"))).first()[0] or 0) // (2 * tile)) + 1
     part = F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int").alias("part")
     placed = members.join(entries, "entry").select("entry", "family", "doc", "component", part, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
     cell, family = (F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")) for key in ("entry", "family"))
-    known = outlines.select(F.col("doc_id").alias("doc"), "n_shingles", "outline")
-    rows = placed.select("doc", "component", "part", "other", cell.alias("tile"), F.pmod(family, F.lit(frames)).alias("frame")).join(known, "doc")
-    return rows.groupBy("frame").applyInPandas(lambda frame: _close_members(frame, percent), "a long, b long").distinct()
+    places = F.collect_list(F.struct(cell.alias("tile"), "part", (F.col("part") == F.col("other")).alias("inner")))
+    rows = placed.groupBy(F.pmod(family, F.lit(frames)).alias("frame"), "doc", "component").agg(places.alias("places"))
+    sets = _sets_of(docs, members.select(F.col("doc").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "doc")
+    columns = ["frame", "doc", "component", F.col("places.tile").alias("tiles"), F.col("places.part").alias("parts"), "places.inner", "shingles"]
+    return rows.join(sets.filter(F.size("shingles") > 0), "doc").select(*columns).groupBy("frame").applyInPandas(lambda frame: joining_links(frame, percent), "a long, b long")
 
 
 def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
@@ -259,10 +305,14 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents that ``ids`` names, once each."""
+    return written(_sets(docs.select("doc_id", "text").join(written(ids), "doc_id")).dropDuplicates(["doc_id"]))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets really reach the threshold; only texts of these pairs are read into sets."""
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = written(_sets(docs.select("doc_id", "text").join(ids, "doc_id")).dropDuplicates(["doc_id"]))
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -290,17 +340,17 @@ def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000,
     sizes = written(set_sizes(docs))
     alike = ["left", "right", "n_shingles"]
     classes = sizes.filter("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"))
-    first = written(sizes.join(classes, alike).select("doc_id", "first"))
+    first = written(sizes.join(classes, alike).select("doc_id", "first", "n_shingles"))
 
     entry = Window.partitionBy("entry").orderBy("doc_id")
     index = _index(docs, *_frequent_shingles(docs, sample), percent)
     met = index.withColumn("other", F.coalesce(F.lag("doc_id").over(entry), F.lead("doc_id").over(entry))).filter("other is not null")
-    members = met.join(first, "doc_id").select("entry", F.col("first").alias("doc"), F.col("first").alias("component")).distinct()
+    members = met.join(first, "doc_id").select("entry", F.col("first").alias("doc"), F.col("first").alias("component"), "n_shingles").distinct()
     # The index is computed once; what follows reads the few entries that several documents share.
     links, members = None, written(_unconnected(written(members)))
     for last in [False] * PIVOT_ROUNDS + [True]:
         if last:
-            possible = written(_possible(_possible_in_entries(members, sizes, percent, tile), sizes, percent))
+            found = _links_in_entries(members, docs, percent, tile)
         else:
             # What all copies were made from shares most entries with others: it is compared first.
             met = members.join(members.groupBy("entry").count(), "entry").groupBy("doc").agg(F.sum("count").alias("met"))
@@ -308,7 +358,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000,
             pivot = members.join(met, "doc").groupBy("entry").agg(first_in.alias("p"))
             pairs = members.join(pivot.select("entry", "p.a", "p.c"), "entry").filter("a != doc and c != component")
             possible = written(_possible(pairs.select("a", F.col("doc").alias("b")).distinct(), sizes, percent))
-        found = _verified(possible, docs, percent)
+            found = _verified(possible, docs, percent)
         links = written(found if links is None else links.unionByName(found))
         components = written(connected_components(links))
         if last:

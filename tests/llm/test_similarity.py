@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
-from linkgraph.llm.similar_sets import least_differences, set_sizes, similar_documents
+from linkgraph.llm.similar_sets import joining_links, least_differences, set_sizes, similar_documents
 from linkgraph.llm.similar_vectors import similar_vectors
 
 
@@ -52,11 +53,29 @@ def test_outlines_never_exceed_the_difference(spark):
     texts = [" ".join(words[low:high]) for low, high in ((0, 9000), (0, 8000), (3000, 9000), (0, 40), (10, 60), (0, 0))]
     sets = [shingles(t) for t in texts]
     rows = set_sizes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").toArrow()
-    for column in ("outline", "details"):
-        outlines = rows.column(column).combine_chunks()
-        pairs = [(a, b) for a in range(len(texts)) for b in range(len(texts))]
-        gaps = least_differences(outlines.take([a for a, _ in pairs]), outlines.take([b for _, b in pairs]))
-        assert all(gap <= len(sets[a] ^ sets[b]) for gap, (a, b) in zip(gaps, pairs))
+    outlines = rows.column("details").combine_chunks()
+    pairs = [(a, b) for a in range(len(texts)) for b in range(len(texts))]
+    gaps = least_differences(outlines.take([a for a, _ in pairs]), outlines.take([b for _, b in pairs]))
+    assert all(gap <= len(sets[a] ^ sets[b]) for gap, (a, b) in zip(gaps, pairs))
+
+
+def test_a_frame_yields_a_forest_of_exact_links():
+    """Two tiles with the same documents; one document is in the component of another from the start."""
+    random.seed(3)
+    sets = []
+    for _ in range(3):
+        base = random.sample(range(-(10**9), 10**9), 3000)
+        sets += [np.array(sorted(base[k * 60 :]), np.int64) for k in range(12)]
+    n = len(sets)
+    frame = pd.DataFrame({"doc": range(n), "component": [0, 0, *range(2, n)], "shingles": sets})
+    for column, value in (("tiles", [7, 8]), ("parts", [0, 0]), ("inner", [True, True])):
+        frame[column] = [np.array(value)] * n
+    found = joining_links(frame, 75)
+    exact = [(a, b) for a in range(n) for b in range(a) if 4 * len(np.intersect1d(sets[a], sets[b])) >= 3 * len(np.union1d(sets[a], sets[b]))]
+    links = list(found.itertuples(index=False, name=None))
+    assert {tuple(sorted(link, reverse=True)) for link in links} <= set(exact)
+    assert components(range(n), [*links, (0, 1)]) == components(range(n), exact)
+    assert len(links) == n - 3 - 1
 
 
 def test_similar_documents_in_tiles(spark):
