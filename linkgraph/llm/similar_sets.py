@@ -197,13 +197,67 @@ def _possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     return rows.select("a", "b", "details_a", "details_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(run, "a long, b long")
 
 
-def _outline_table(shingles: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Outlines of all sets, one row each, with as many buckets as the largest set needs."""
-    width = int(np.clip(2 ** np.ceil(np.log2(max(size.max(), 1) / 4)), OUTLINE, LONGEST_OUTLINE))
-    table = np.zeros((len(size), width), np.int16)
-    for row, values in enumerate(shingles):
-        table[row] = np.minimum(np.bincount(values & (width - 1), minlength=width), 255)
-    return table
+def _possible_pairs(frame: pd.DataFrame, group: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of ``frame`` that share a tile, are of different groups and have sizes and outlines that allow the threshold.
+
+    Yields slices of pairs as two arrays of row numbers, and the places (counted
+    through the lists of tiles of all rows) where these pairs meet.  ``group``
+    may change between slices.
+    """
+    size, rows_at = frame["n_shingles"].to_numpy(), np.repeat(np.arange(len(frame)), [len(tiles) for tiles in frame["tiles"]])
+    tile, part, inner = (np.concatenate(list(frame[column])) for column in ("tiles", "parts", "inner"))
+    order = np.lexsort((group[rows_at], tile))
+    tile, part, inner, at = tile[order], part[order], inner[order].astype(bool), rows_at[order]
+    # Partners of a place are those of its tile behind its own group.
+    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(tile) != 0) | (np.diff(group[at]) != 0), [True]]))
+    begin = np.repeat(cuts[1:], np.diff(cuts))
+    partners = np.searchsorted(tile, tile, "right") - begin
+    before = np.cumsum(partners) - partners
+
+    details = frame["details"].to_numpy()
+    width = np.array([len(outline) for outline in details])
+    folded = {}
+    for narrow in np.unique(width):
+        table = np.zeros((len(frame), narrow), np.int16)
+        place = np.zeros(len(frame), np.int64)
+        wide = np.flatnonzero(width >= narrow)
+        place[wide] = np.arange(len(wide))
+        for k, row in enumerate(wide):
+            table[k] = np.frombuffer(details[row], np.uint8).reshape(-1, narrow).sum(axis=0)
+        folded[narrow] = table[: len(wide)].copy(), place
+
+    def near(a: np.ndarray, b: np.ndarray, narrow: int) -> np.ndarray:
+        table, place = folded[narrow]
+        step = PAIRS_AT_ONCE * OUTLINE // narrow
+        gaps = [np.abs(table[place[a[k : k + step]]] - table[place[b[k : k + step]]]).sum(axis=1, dtype=np.int64) for k in range(0, len(a), step)]
+        return np.concatenate([*gaps, np.zeros(0, np.int64)]) * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+
+    for places in np.split(np.arange(len(tile)), np.flatnonzero(np.diff(before // PAIRS_AT_ONCE)) + 1):
+        x, y = np.repeat(places, partners[places]), ta.ragged(begin[places], partners[places])
+        low, high = np.minimum(at[x], at[y]), np.maximum(at[x], at[y])
+        fit = (inner[x] | (part[x] != part[y])) & (group[low] != group[high])
+        fit &= np.minimum(size[low], size[high]) * 100 >= np.maximum(size[low], size[high]) * percent
+        x, y = x[fit], y[fit]
+        pairs, met = np.unique(low[fit] * len(frame) + high[fit], return_inverse=True)
+        a, b = np.divmod(pairs, len(frame))
+        possible = np.ones(len(pairs), bool)
+        narrowest = np.minimum(width[a], width[b])
+        for narrow in np.unique(np.append(narrowest, width.min())) if len(pairs) else ():
+            # All pairs are compared by the shortest outlines first.
+            some = np.flatnonzero(possible & ((narrowest == narrow) | (narrow == width.min())))
+            possible[some] = near(a[some], b[some], narrow)
+        yield a[possible], b[possible], order[np.concatenate([x[possible[met]], y[possible[met]]])]
+
+
+def possible_members(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The rows of ``frame`` with the tiles in which some document of another component may reach the threshold."""
+    keep = np.zeros(sum(len(tiles) for tiles in frame["tiles"]), bool)
+    for _, _, places in _possible_pairs(frame, frame["component"].to_numpy(), percent):
+        keep[places] = True
+    ends = np.cumsum([len(tiles) for tiles in frame["tiles"]])[:-1]
+    kept = np.split(keep, ends)
+    lists = {column: [values[stay] for values, stay in zip(frame[column], kept)] for column in ("tiles", "parts", "inner")}
+    return frame.assign(**lists)[[stay.any() for stay in kept]]
 
 
 def joining_links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -213,38 +267,10 @@ def joining_links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     verified only while its documents are not connected, so there are fewer
     links than documents.
     """
-    doc, shingles = frame["doc"].to_numpy(), frame["shingles"].to_numpy()
-    size = np.array([len(values) for values in shingles])
+    doc, size, shingles = (frame[column].to_numpy() for column in ("doc", "n_shingles", "shingles"))
     group = np.unique(frame["component"].to_numpy(), return_inverse=True)[1]
-    fine = _outline_table(shingles, size)
-    coarse = fine.reshape(len(doc), -1, OUTLINE).sum(axis=1, dtype=np.int32)
-    at = np.repeat(np.arange(len(doc)), [len(tiles) for tiles in frame["tiles"]])
-    tile, part, inner = (np.concatenate(list(frame[column])) for column in ("tiles", "parts", "inner"))
-    order = np.lexsort((group[at], tile))
-    tile, part, inner, at = tile[order], part[order], inner[order].astype(bool), at[order]
-    # Partners of a row are those of its tile behind its own component.
-    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(tile) != 0) | (np.diff(group[at]) != 0), [True]]))
-    begin = np.repeat(cuts[1:], np.diff(cuts))
-    partners = np.searchsorted(tile, tile, "right") - begin
-    before = np.cumsum(partners) - partners
     found = []
-
-    def near(a: np.ndarray, b: np.ndarray, outline: np.ndarray) -> np.ndarray:
-        most = (size[a] + size[b]) * (100 - percent)
-        step = PAIRS_AT_ONCE * OUTLINE // outline.shape[1]
-        gaps = [np.abs(outline[a[k : k + step]] - outline[b[k : k + step]]).sum(axis=1, dtype=np.int64) for k in range(0, len(a), step)]
-        return np.concatenate([*gaps, np.zeros(0, np.int64)]) * (100 + percent) <= most
-
-    for rows in np.split(np.arange(len(tile)), np.flatnonzero(np.diff(before // PAIRS_AT_ONCE)) + 1):
-        x, y = np.repeat(rows, partners[rows]), ta.ragged(begin[rows], partners[rows])
-        fit = inner[x] | (part[x] != part[y])
-        pairs = np.sort(np.stack([at[x[fit]], at[y[fit]]]), axis=0)
-        a, b = pairs[:, (group[pairs[0]] != group[pairs[1]])]
-        fit = np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent
-        a, b = np.divmod(np.unique(a[fit] * len(doc) + b[fit]), len(doc))
-        for outline in (coarse, fine):
-            fit = near(a, b, outline)
-            a, b = a[fit], b[fit]
+    for a, b, _ in _possible_pairs(frame, group, percent):
         for one, others in zip(np.unique(a), np.split(b, np.flatnonzero(np.diff(a)) + 1)):
             own = np.sort(shingles[one])
             for some in np.split(others, np.flatnonzero(np.diff(np.cumsum(size[others]) // SHINGLES_AT_ONCE)) + 1):
@@ -261,13 +287,14 @@ def joining_links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
-def _links_in_entries(members: DataFrame, docs: DataFrame, percent: int, tile: int) -> DataFrame:
+def _links_in_entries(members: DataFrame, sizes: DataFrame, docs: DataFrame, percent: int, tile: int) -> DataFrame:
     """Links (a, b) that connect all similar documents which share an index entry and are not connected yet.
 
     Entries are cut into tiles of about ``tile`` members, fewer if their sets
     are large, which are compared inside tasks.  Entries with the same smallest
     member mostly hold the same documents and share a frame, up to a few tiles,
-    so that a set is sent once for all of them.
+    so that a document is sent once for all of them.  Outlines are compared
+    first; only documents that still have a possible partner bring their sets.
     """
     load = F.sum(F.greatest(F.lit(1.0), F.col("n_shingles") / USUAL_SET))
     entries = members.groupBy("entry").agg(load.alias("load"), F.min("doc").alias("low")).withColumn("tiles", F.ceil(F.col("load") / tile).cast("int"))
@@ -279,9 +306,13 @@ def _links_in_entries(members: DataFrame, docs: DataFrame, percent: int, tile: i
     cell, family = (F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")) for key in ("entry", "family"))
     places = F.collect_list(F.struct(cell.alias("tile"), "part", (F.col("part") == F.col("other")).alias("inner")))
     rows = placed.groupBy(F.pmod(family, F.lit(frames)).alias("frame"), "doc", "component").agg(places.alias("places"))
-    sets = _sets_of(docs, members.select(F.col("doc").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "doc")
-    columns = ["frame", "doc", "component", F.col("places.tile").alias("tiles"), F.col("places.part").alias("parts"), "places.inner", "shingles"]
-    return rows.join(sets.filter(F.size("shingles") > 0), "doc").select(*columns).groupBy("frame").applyInPandas(lambda frame: joining_links(frame, percent), "a long, b long")
+    known = sizes.filter("n_shingles > 0").select(F.col("doc_id").alias("doc"), "n_shingles", "details").dropDuplicates(["doc"])
+    columns = ["frame", "doc", "component", F.col("places.tile").alias("tiles"), F.col("places.part").alias("parts"), "places.inner", "n_shingles", "details"]
+    rows = rows.join(known, "doc").select(*columns)
+    possible = written(rows.groupBy("frame").applyInPandas(lambda frame: possible_members(frame, percent), rows.schema))
+    sets = _sets_of(docs, possible.select(F.col("doc").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "doc").filter(F.size("shingles") > 0)
+    rows = possible.drop("n_shingles").join(sets.withColumn("n_shingles", F.size("shingles").cast("long")), "doc")
+    return rows.groupBy("frame").applyInPandas(lambda frame: joining_links(frame, percent), "a long, b long")
 
 
 def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
@@ -350,7 +381,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, sample: int = 20_000,
     links, members = None, written(_unconnected(written(members)))
     for last in [False] * PIVOT_ROUNDS + [True]:
         if last:
-            found = _links_in_entries(members, docs, percent, tile)
+            found = _links_in_entries(members, sizes, docs, percent, tile)
         else:
             # What all copies were made from shares most entries with others: it is compared first.
             met = members.join(members.groupBy("entry").count(), "entry").groupBy("doc").agg(F.sum("count").alias("met"))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 import corpus_pipeline
-from linkgraph.llm.similar_sets import joining_links, least_differences, set_sizes, similar_documents
+from linkgraph.llm.similar_sets import joining_links, least_differences, possible_members, set_sizes, similar_documents
 from linkgraph.llm.similar_vectors import similar_vectors
 
 
@@ -67,7 +67,9 @@ def test_a_frame_yields_a_forest_of_exact_links():
         base = random.sample(range(-(10**9), 10**9), 3000)
         sets += [np.array(sorted(base[k * 60 :]), np.int64) for k in range(12)]
     n = len(sets)
-    frame = pd.DataFrame({"doc": range(n), "component": [0, 0, *range(2, n)], "shingles": sets})
+    frame = pd.DataFrame({"doc": range(n), "component": [0, 0, *range(2, n)], "shingles": sets, "n_shingles": [len(s) for s in sets]})
+    widths = [128 if len(s) < 2600 else 1024 for s in sets]
+    frame["details"] = [np.bincount(s & (w - 1), minlength=w).astype(np.uint8).tobytes() for s, w in zip(sets, widths)]
     for column, value in (("tiles", [7, 8]), ("parts", [0, 0]), ("inner", [True, True])):
         frame[column] = [np.array(value)] * n
     found = joining_links(frame, 75)
@@ -76,6 +78,9 @@ def test_a_frame_yields_a_forest_of_exact_links():
     assert {tuple(sorted(link, reverse=True)) for link in links} <= set(exact)
     assert components(range(n), [*links, (0, 1)]) == components(range(n), exact)
     assert len(links) == n - 3 - 1
+    lone = frame.assign(doc=frame["doc"] + n, tiles=[np.array([k, k + n]) + 100 for k in range(n)])
+    kept = possible_members(pd.concat([frame, lone], ignore_index=True), 75)
+    assert set(kept["doc"]) == set(range(n))
 
 
 def test_similar_documents_in_tiles(spark):
