@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,46 @@ def test_line_rules(spark):
     assert texts[1] == f"{body} b" and texts[9] == rows[4][1] and texts[10] is None
 
 
+def plain_line_rules(rows, limit, share, most_removed):
+    """The rules on single texts and shared lines in plain Python, one result per row."""
+    split = lambda text: re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    plain = lambda line: re.sub(r"\d", "0", " ".join(split(line.lower())))
+    holders, texts = defaultdict(set), defaultdict(set)
+    for _, text, source in rows:
+        if split(text):
+            texts[source or ""].add(text)
+            for line in text.split("\n"):
+                holders[source or "", plain(line)].add(text)
+    shared = {(s, line) for (s, line), held in holders.items() if line and len(held) > max(limit, share * len(texts[s]))}
+    for doc, text, source in rows:
+        words, lines = split(text), [x for x in (text or "").split("\n") if split(x)]
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        often = Counter(windows)
+        repeated = len({k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(5)})
+        removed = sum(len(split(x)) for x in lines if (source or "", plain(x)) in shared)
+        failed = len(words) < 10 or 100 * repeated > 20 * len(words)
+        symbols = sum((text or "").count(c) for c in "#*$%&|<>")
+        yield (doc, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed, removed, not failed and removed <= most_removed * len(words))
+
+
+def test_line_rules_equal_plain_python_on_repeated_rows(spark):
+    """Made up for the test: texts of few different lines, with rows repeated whole, in part and under other sources."""
+    dice = random.Random(6)
+    lines = [" ".join(dice.choice("abcdefg") + str(dice.randrange(3)) for _ in range(dice.randrange(9))) for _ in range(40)] + ["", " ", "#a |b", "Home  News"]
+    rows = [(i, "\n".join(dice.choice(lines) for _ in range(dice.randrange(9))), dice.choice(["a", "b", None])) for i in range(120)]
+    rows += rows[:30] + rows[:10] + [(i, text, "b") for i, text, _ in rows[:20]] + [(i, rows[i + 1][1], rows[i][2]) for i in range(20)]
+    rows += [(None, rows[0][1], "a"), (None, rows[1][1], "a"), (None, None, None), (7, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = line_rules.apply_line_rules(docs, limit=3, most_removed=0.5)
+    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "shared_words", "kept"]
+    want = sorted(plain_line_rules(rows, 3, 0.05, 0.5), key=str)
+    assert sorted((tuple(r) for r in got.select(*names).collect()), key=str) == want
+    assert len({row[-1] for row in want}) == 2 and any(row[7] for row in want)
+    cleaned = line_rules.without_shared_lines(docs)
+    assert cleaned.columns == docs.columns and cleaned.count() == len(rows)
+    assert line_rules.apply_line_rules(docs.filter("false")).count() == line_rules.without_shared_lines(docs.filter("false")).count() == 0
+
+
 @pytest.mark.parametrize("size", [20, 400])
 def test_shared_lines_are_a_share_of_different_texts(spark, size):
     body = lambda name: " ".join(f"{name}{chr(97 + k)}" for k in range(15))
