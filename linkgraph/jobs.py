@@ -24,6 +24,7 @@ from linkgraph.operators import links as lk
 from linkgraph.operators import pages as pg
 from linkgraph.operators import related as rel
 from linkgraph.operators import reports as rp
+from linkgraph.operators import search as se
 from linkgraph.operators import sketches as sk
 from linkgraph.operators import timeline as tl
 from linkgraph.plans import history as hplan
@@ -436,6 +437,11 @@ def degrees_as_of(spark: SparkSession, base: str) -> DataFrame:
     return tl.degrees_as_of(_history(spark, base), cut_lineage(tl.requested_dates(read_table(spark, base, "range_requests"))))
 
 
+def content_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Since when each article has had its present text, and how many later edits came to nothing."""
+    return tl.content_freshness(_history(spark, base))
+
+
 # --- dump manifests ----------------------------------------------------------
 
 
@@ -520,6 +526,19 @@ def _store(spark: SparkSession, name: str, store: Store | None) -> Store:
     return store if store is not None else scratch_store(spark, name)
 
 
+def search_articles(spark: SparkSession, base: str, store: Store | None = None, first: int = 10) -> DataFrame:
+    """Index the words of all articles and answer every logged search with the articles that have all its words.
+
+    The index stays in the store as ``article_words``, beside ``article_titles``;
+    :func:`linkgraph.operators.search.search_articles` answers later searches from them.
+    """
+    store = _store(spark, "search", store)
+    articles = deg.with_in_degree(_articles(spark, base, reuse=True, article_columns={"words": se.words_of(F.col("text"))}), keep_unlinked=True)
+    index = store.write("article_words", se.word_index(articles))
+    titles = store.write("article_titles", articles.select("page_id", "page_title"))
+    return se.search_articles(_searches(spark, base), index, titles, first)
+
+
 def ingest_current_dump(spark: SparkSession, base: str, store: Store | None = None) -> DataFrame:
     """Load a current dump: quarantine bad rows, keep newest versions, store pages, edges and counts."""
     return ing.ingest_current_dump(_raw(spark, base), _store(spark, "ingest", store))

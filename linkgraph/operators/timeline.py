@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.wikitext import link_targets
 from linkgraph.operators.history import HISTORY_ROWS_SQL, distinct_revisions, link_changes
+from linkgraph.operators.hotkeys import hot_keys, join_lookup
 from linkgraph.operators.pages import LINKS_SQL
+from linkgraph.session import cut_lineage
 
 WEEK_SECONDS = 7 * 86400
 
@@ -117,6 +119,30 @@ def degrees_as_of(history: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def content_freshness(history: DataFrame) -> DataFrame:
+    """(page_id, page_title, last_edit, content_since, idle_edits): since when each article has had its present text.
+
+    The present text goes back to the first revision that had exactly this
+    text; ``idle_edits`` later ones were undone or changed nothing.  Texts are
+    compared by their SHA-256, so none is shuffled, and a page with very many
+    revisions is counted in several tasks.
+    """
+    revisions = distinct_revisions(history, {"content": F.sha2(F.coalesce("text", F.lit("")), 256)})
+    kept = revisions.where("ns = 0 AND time_stamp IS NOT NULL AND NOT deleted")
+    kept = cut_lineage(kept.select("page_id", "title", "content", "revision_id", F.struct("time_stamp", "revision_id").alias("at")))
+    texts = kept.groupBy("page_id", "content").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max_by("title", "at").alias("title"))
+    present = texts.groupBy("page_id").agg(F.max_by(F.struct("title", "first", "last"), "last").alias("present")).select("page_id", "present.*")
+    after = join_lookup(kept.select("page_id", "revision_id", "at"), present.select("page_id", "first"), ["page_id"], hot_keys(kept, ["page_id"]), "revision_id")
+    idle = after.where(F.col("at") > F.col("first")).groupBy("page_id").agg(F.count(F.lit(1)).alias("idle_edits"))
+    return present.join(idle, "page_id", "left").select(
+        "page_id",
+        F.col("title").alias("page_title"),
+        F.col("last.time_stamp").alias("last_edit"),
+        F.col("first.time_stamp").alias("content_since"),
+        F.coalesce("idle_edits", F.lit(0)).cast("bigint").alias("idle_edits"),
+    )
+
+
 # --- the same results in plain SQL (DuckDB) ----------------------------------
 
 REVERT_LINKS_SQL = (
@@ -166,3 +192,17 @@ counts AS (SELECT as_of, link, count(*) AS in_degree FROM (SELECT as_of, unnest(
 SELECT as_of, page_id, s[1] AS page_title, s[2] AS time_stamp, in_degree
 FROM states JOIN counts USING (as_of) WHERE link = s[1]"""
 )
+
+CONTENT_FRESHNESS_SQL = (
+    "WITH "
+    + HISTORY_ROWS_SQL.replace("SELECT page_id, title,", "SELECT page_id, ns, title,", 1)
+    + """,
+kept AS (
+  SELECT page_id, title, (time_stamp, revision_id) AS moment, coalesce("text", '') AS body
+  FROM revisions WHERE ns = 0 AND time_stamp IS NOT NULL AND NOT deleted),
+present AS (SELECT page_id, arg_max((title, moment, body), moment) AS p FROM kept GROUP BY page_id),
+origins AS (SELECT page_id, any_value(p) AS p, min(moment) AS origin FROM kept JOIN present USING (page_id) WHERE body = p[3] GROUP BY page_id)
+SELECT page_id, any_value(p[1]) AS page_title, any_value(p[2][1]) AS last_edit, any_value(origin[1]) AS content_since,
+  count(*) FILTER (WHERE moment > origin) AS idle_edits
+FROM kept JOIN origins USING (page_id) GROUP BY page_id"""
+)

@@ -94,3 +94,18 @@ def test_changes_between_dumps(spark):
     old, early = dt.datetime(2019, 1, 1), dt.datetime(2018, 1, 1)
     assert sorted(map(tuple, changes.dump_changes(raw).collect())) == [(1, "T", "U", old, early, True, 2, 1), (2, "T", "T", old, old, False, 0, 1)]
     assert changes.dump_changes(raw.where(F.col("shard").contains("0701"))).count() == 0
+
+
+def test_content_freshness(table, edits):
+    pages = defaultdict(list)
+    for page, title, revision, time, links in edits:
+        pages[page].append((time, revision, title, "".join(links)))
+    want = {}
+    for page, revisions in pages.items():
+        revisions.sort()
+        texts = [r[3] for r in revisions]
+        origin = texts.index(texts[-1])
+        want[page] = (revisions[-1][2], revisions[-1][0], revisions[origin][0], len(texts) - origin - 1)
+    got = {r.page_id: tuple(r)[1:] for r in timeline.content_freshness(table).collect()}
+    assert got == want and any(idle for *_, idle in want.values())
+    assert timeline.content_freshness(table.where("false")).count() == 0
