@@ -31,13 +31,18 @@ def _windows(words: Column) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words covered by windows that occur twice or more.
+def _sorted_windows(windows: Column) -> Column:
+    """Windows with their positions by hash; none where all windows differ."""
+    pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), pairs)
 
-    Windows are sorted by hash and position; those with an equal neighbour are
-    repeats, and each covers the words up to the next repeat, five at most.
+
+def _repeated_words(pairs: Column) -> Column:
+    """Words covered by windows that occur twice or more, from :func:`_sorted_windows`.
+
+    Windows with an equal neighbour are repeats, and each covers the words up
+    to the next repeat, five at most.
     """
-    pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     repeated = F.filter(
         F.transform(
             F.arrays_zip(pairs.alias("p"), F.concat(F.slice(pairs, 2, F.size(pairs)), F.array(F.lit(None))).alias("next"),
@@ -46,14 +51,14 @@ def _repeated_words(windows: Column) -> Column:
         ),
         lambda i: i.isNotNull(),
     )
-    starts = F.array_sort(repeated)
+    starts = F.sort_array(repeated)
     covered = F.aggregate(
         starts,
         F.struct(F.lit(0).alias("n"), F.lit(-REPEAT_WINDOW).alias("last")),
         lambda a, i: F.struct((a["n"] + F.least(F.lit(REPEAT_WINDOW), i - a["last"])).alias("n"), i.alias("last")),
         lambda a: a["n"],
     )
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
+    return F.coalesce(covered, F.lit(0))
 
 
 def _host(host: str) -> Column:
@@ -75,7 +80,8 @@ def document_statistics(docs: DataFrame, host: str | None = None) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     rows = docs.select("doc_id", *keys, text.alias("text"), words(F.col("text")).alias("words"), lines.alias("lines"))
-    rows = rows.withColumn("windows", _windows(F.col("words")))
+    # Columns of their own, so that each is worked out once per text.
+    rows = rows.withColumn("windows", _windows(F.col("words"))).withColumn("sorted_windows", _sorted_windows(F.col("windows")))
     counts = rows.select(
         "doc_id",
         *(["host", "copy"] if host else []),
@@ -83,7 +89,7 @@ def document_statistics(docs: DataFrame, host: str | None = None) -> DataFrame:
         F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("sorted_windows")).cast("long").alias("n_repeat_words"),
     )
     return counts.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
 
