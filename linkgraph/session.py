@@ -10,6 +10,9 @@ join partitions.
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which
     writes to this folder; on a cluster it must be shared storage that every
-    executor can reach.  The folder is taken from the session and never
-    invented here.
+    executor can reach.  The folder is taken from the session.  Only where it
+    names none and Spark runs in this one process is a scratch folder made.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,6 +62,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and re.fullmatch(r"local(\[.*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="linkgraph-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative jobs need a shared "
