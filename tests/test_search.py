@@ -53,3 +53,13 @@ def test_logged_searches(spark, scale):
     got = sorted(map(tuple, jobs.search_articles(spark, base, store).collect()))
     assert got == sorted(answers(articles, queries, 10)) and got
     assert store.read("article_words").count() > len(articles)
+
+
+def test_stored_tables_answer_later_searches(spark):
+    """Links are kept once per article, not once per word."""
+    base, store = data_dir("sf0.001"), scratch_store(spark, "search")
+    want = sorted(map(tuple, jobs.search_articles(spark, base, store).collect()))
+    index, titles = store.read("article_words"), store.read("article_titles")
+    assert index.columns == ["word", "page_id", "in_title"]
+    searches = spark.read.parquet(f"{base}/title_searches.parquet")
+    assert sorted(map(tuple, search.search_articles(searches, index, titles).collect())) == want
