@@ -35,6 +35,14 @@ def test_all_near_titles_are_found(spark, distance):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_pieces_are_not_copied_to_executors(spark):
+    """Their number is many times that of the typed strings, which Spark cannot tell when it chooses a join."""
+    found = related.suggest_titles(spark.createDataFrame([("tset",)], "typed string"), article_table(spark, [(1, "test", [])]))
+    plan = found._jdf.queryExecution().sparkPlan().toString().split("\n")
+    joins = [line for line in plan if "Join" in line and "part#" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 @pytest.fixture(scope="module")
 def web(spark):
     """Made up for the test: random links, one page that links to all, one that all link to, shared titles, self-links."""
