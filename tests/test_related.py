@@ -62,6 +62,11 @@ def test_co_cited(spark, web):
     assert len(want) > 20 and got == want
 
 
+def test_pairs_are_looked_for_by_id(spark, web):
+    plan = related.co_cited_articles(article_table(spark, web))._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate(keys=[named" in plan and "HashAggregate(keys=[title" not in plan
+
+
 def test_core_numbers(spark, web):
     near = {i: set() for i, *_ in web}
     for i, _, links in web:
