@@ -43,9 +43,14 @@ class DealtEdges:
         self.edges = dealt.repartition(tasks, key, "part").persist(StorageLevel.MEMORY_AND_DISK)
 
     def join(self, values: DataFrame) -> DataFrame:
-        """Every edge with the columns that ``values`` has for its key."""
+        """Every edge with the columns that ``values`` has for its key.
+
+        Values are dealt out like the edges.  Sent to all executors instead, they
+        would pass through the driver once a round.
+        """
         parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-        return self.edges.join(values.join(self.split, self.key, "left").select(*values.columns, parts), [self.key, "part"])
+        dealt = values.join(self.split, self.key, "left").select(*values.columns, parts)
+        return self.edges.join(dealt.hint("shuffle_hash"), [self.key, "part"])
 
     def release(self) -> None:
         self.edges.unpersist()

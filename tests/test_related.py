@@ -67,6 +67,13 @@ def test_pairs_are_looked_for_by_id(spark, web):
     assert "HashAggregate(keys=[named" in plan and "HashAggregate(keys=[title" not in plan
 
 
+def test_values_of_a_round_are_not_broadcast(spark, web):
+    edges = graph.DealtEdges(graph.article_graph(article_table(spark, web)), "src")
+    plan = edges.join(spark.range(60).withColumnRenamed("id", "src"))._jdf.queryExecution().sparkPlan().toString()
+    assert [line for line in plan.split("\n") if "Join" in line][0].count("ShuffledHashJoin") == 1
+    edges.release()
+
+
 def test_core_numbers(spark, web):
     near = {i: set() for i, *_ in web}
     for i, _, links in web:
