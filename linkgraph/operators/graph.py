@@ -137,7 +137,7 @@ def link_rank(
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = ranks.join(contrib, ranks["page_id"] == contrib["dst"], "left").select(
+        new = ranks.join(contrib.hint("shuffle_hash"), ranks["page_id"] == contrib["dst"], "left").select(
             "page_id",
             "dangling",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
