@@ -176,30 +176,22 @@ def in_degree_source(articles: DataFrame, edges: DataFrame) -> DataFrame:
 def hops_from_page(articles: DataFrame) -> DataFrame:
     """(page_id, hops): breadth-first distances from the most linked-to article.
 
-    Each round joins the frontier with the edge list and removes nodes seen
-    before (anti-join); the loop ends when the frontier is empty.
+    Each round joins the articles found last with the edge list and adds those
+    not seen before to the one table of distances; the loop ends when there are
+    none.  That table keeps its number of partitions, however many rounds it takes.
     """
     checkpoint_dir(articles.sparkSession)
     edges = DealtEdges(article_graph(articles), "src")
-    frontier = cut_lineage(in_degree_source(articles, edges.edges).withColumn("hops", F.lit(0)))
-    visited_rounds = _Rounds()
-    visited = visited_rounds.keep(frontier)
-    frontier_rounds = _Rounds()
+    rounds = _Rounds()
+    reached = rounds.keep(in_degree_source(articles, edges.edges).withColumn("hops", F.lit(0)))
     for depth in count(1):
-        reached = (
-            edges.join(frontier.select(F.col("page_id").alias("src")))
-            .select(F.col("dst").alias("page_id"))
-            .distinct()
-            .join(visited, "page_id", "left_anti")
-            .withColumn("hops", F.lit(depth))
-        )
-        reached = frontier_rounds.keep(reached)
-        if frontier_rounds.stat == 0:
+        frontier = reached.where(F.col("hops") == depth - 1).select(F.col("page_id").alias("src"))
+        found = edges.join(frontier).select(F.col("dst").alias("page_id")).distinct()
+        reached = reached.join(found.withColumn("found", F.lit(depth)), "page_id", "full").select("page_id", F.coalesce("hops", "found").alias("hops"))
+        reached = rounds.keep(reached, F.count(F.when(F.col("hops") == depth, 1)))
+        if rounds.stat == 0:
             break
-        visited = visited_rounds.keep(visited.unionByName(reached))
-        frontier = reached
-    result = visited_rounds.finish(visited.select("page_id", F.col("hops").cast("int")))
-    frontier_rounds.finish(frontier.limit(0))
+    result = rounds.finish(reached)
     edges.release()
     return result
 

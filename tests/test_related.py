@@ -74,6 +74,14 @@ def test_values_of_a_round_are_not_broadcast(spark, web):
     edges.release()
 
 
+def test_distances_keep_their_partitions(spark):
+    """A chain of 30 articles takes as many rounds; the first has most links to it."""
+    chain = [(i, f"t{i}", [f"t{i + 1}"]) for i in range(30)] + [(i, f"t{i}", ["t0"]) for i in range(40, 43)]
+    hops = graph.hops_from_page(article_table(spark, chain))
+    assert {r.page_id: r.hops for r in hops.collect()} == {i: i for i in range(30)}
+    assert hops.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_core_numbers(spark, web):
     near = {i: set() for i, *_ in web}
     for i, _, links in web:
