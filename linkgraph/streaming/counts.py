@@ -139,12 +139,13 @@ def run_link_count_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ):
     """Start maintaining link counts from page files arriving in ``source``.
 
     Bad rows go to the quarantine table by a second query on the same files.
     """
-    rows = page_file_stream(spark, source, files_per_batch)
+    rows = page_file_stream(spark, source, files_per_batch, bytes_per_batch)
     counts = (
         link_deltas(rows)
         .writeStream.foreachBatch(lambda df, batch_id: apply_deltas(df, batch_id, store))
@@ -263,9 +264,10 @@ def run_page_change_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ):
     """Keep the article table current as a change log; page versions live in the state store."""
-    rows = page_file_stream(spark, source, files_per_batch)
+    rows = page_file_stream(spark, source, files_per_batch, bytes_per_batch)
     changes = (
         page_changes(rows)
         .writeStream.foreachBatch(lambda df, batch_id: write_changes(df, batch_id, store))
