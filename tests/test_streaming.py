@@ -74,3 +74,15 @@ def test_change_log_stream_keeps_newest_versions(spark, scratch_dir):
         quarantine.awaitTermination()
     articles = {r.page_id: r.links for r in scounts.current_articles_from_changes(store).collect()}
     assert articles == {2: ["A"], 3: ["B"]}
+
+
+def test_small_files_share_a_micro_batch(spark, scratch_dir):
+    incoming = f"{scratch_dir}/incoming"
+    store = Store(spark, f"{scratch_dir}/store")
+    for i, rows in enumerate(FILES):
+        _deliver(spark, incoming, i, rows)
+    counts, quarantine = scounts.run_link_count_stream(spark, incoming, store, f"{scratch_dir}/ckpt", bytes_per_batch=1 << 20)
+    counts.awaitTermination()
+    quarantine.awaitTermination()
+    assert {r.link: r.in_degree for r in store.read("link_counts").collect()} == EXPECTED_COUNTS
+    assert store.current_path("link_counts").endswith("v=1")
