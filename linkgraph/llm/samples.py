@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, label: str, per_label: int, labels: DataFrame | None = None) -> pa.Table:
-    """At most ``per_label`` rows of every non-null ``label``: ``text`` and ``label``, in a fixed order.
+    """The rows of :func:`labelled_rows`, in the order of ``place``, ``label`` and ``text``."""
+    return labelled_rows(docs, label, per_label, labels).orderBy("place", label, "text").select("text", label).toArrow()
+
+
+def labelled_rows(docs: DataFrame, label: str, per_label: int, labels: DataFrame | None = None) -> DataFrame:
+    """At most ``per_label`` rows of every non-null ``label``: ``text``, ``label`` and ``place``, a hash to put them in a fixed order.
 
     The label is a column of ``docs``, or of ``labels``, which names documents
     by ``doc_id``.  Rows are chosen by a hash of ``doc_id``, so the choice does not
@@ -25,5 +30,4 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, labels: DataFra
     near = known.join(bounds, label).filter(F.col("order").cast("double") <= F.col("bound"))
     chosen = near.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).select("doc_id", label).distinct().toArrow()
     ids = docs.sparkSession.createDataFrame(chosen)
-    rows = docs.select("text", *keys).join(F.broadcast(ids), keys)
-    return rows.orderBy(F.xxhash64("doc_id"), label, "text").select("text", label).toArrow()
+    return docs.select("text", *keys).join(F.broadcast(ids), keys).select("text", label, F.xxhash64("doc_id").alias("place"))

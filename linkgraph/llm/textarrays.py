@@ -59,7 +59,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     if len(_tables["n"]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = max(n, min(2 * n, SLICE_BYTES + 1))
         for name, base in (("n", _BASE), ("inverse", _INVERSE)):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1

@@ -17,9 +17,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkgraph.llm import textarrays as ta
-from linkgraph.llm.samples import labelled_sample
+from linkgraph.llm.samples import labelled_rows
 
 #: Windows start half a window apart, so one of them holds any passage of up to 33 words whole.
 WINDOW, STRIDE = 64, 32
@@ -282,11 +283,25 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame | None = None, per_lab
     """Learn from at most ``per_label`` documents of each ``toxic``, 0 or 1, a column of ``docs`` or of ``labels``.
 
     Other labels are ignored.  Where one label is missing, all texts get the other.
+    The network is trained inside a task, since that takes many times the
+    memory of the sample; only its weights come back.
     """
     known = docs.filter("toxic in (0, 1)") if labels is None else docs
-    sample = labelled_sample(known, "toxic", per_label, labels and labels.filter("toxic in (0, 1)"))
-    labels = np.array(sample.column("toxic").to_pylist(), np.int64)
-    return ToxicityModel().fit(sample.column("text").combine_chunks(), labels)
+    rows = labelled_rows(known, "toxic", per_label, labels and labels.filter("toxic in (0, 1)"))
+    rows = rows.select("text", F.col("toxic").cast("long").alias("toxic"), "place")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = list(batches)
+        text, toxic = (pa.chunked_array([batch.column(name) for batch in sample], kind) for name, kind in (("text", pa.string()), ("toxic", pa.int64())))
+        model = ToxicityModel().fit(text.combine_chunks(), toxic.to_numpy())
+        yield pa.RecordBatch.from_pydict({"name": list(model.p), "weights": pa.array([w.ravel() for w in model.p.values()], pa.list_(pa.float32()))})
+
+    trained = rows.repartition(1).sortWithinPartitions("place", "toxic", "text").mapInArrow(run, "name string, weights array<float>").toArrow()
+    # Without any row no task trains; such a model calls nothing toxic.
+    model = ToxicityModel().fit(pa.array([], pa.string()), np.zeros(0, np.int64))
+    for name, weights in zip(trained.column("name").to_pylist(), trained.column("weights").combine_chunks()):
+        model.p[name] = weights.values.to_numpy().reshape(model.p[name].shape).copy()
+    return model
 
 
 def _score(model: ToxicityModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -178,3 +178,13 @@ def test_a_toxicity_window_holds_every_passage_of_half_its_size():
     words = toxicity.Words.of(*textarrays.text_bytes(pa.array([text])))
     windows = [set(w) for w in words.windows()[0].T]
     assert all(any(set(words.word[k : k + 32]) <= w for w in windows) for k in range(300 - 31))
+
+
+def test_toxicity_is_trained_outside_the_driver(labelled, monkeypatch):
+    """Training takes many times the memory of its sample, so the driver only receives the weights."""
+    seen = []
+    fit = toxicity.ToxicityModel.fit
+    monkeypatch.setattr(toxicity.ToxicityModel, "fit", lambda self, texts, *rest: seen.append(len(texts)) or fit(self, texts, *rest))
+    model = toxicity.fit_toxicity_model(labelled)
+    assert sum(seen) == 0 and np.abs(model.p["out"] - toxicity.ToxicityModel().p["out"]).max() > 0
+    assert toxicity.fit_toxicity_model(labelled.filter("false")).p["bias"][0] < 0
