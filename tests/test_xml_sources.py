@@ -167,3 +167,23 @@ def test_page_larger_than_a_split_loses_no_revision(spark, scratch_dir, compress
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     owner = lambda k: 1 if k < 3 else 3 if k < 9000 else 4
     assert found == [(k, k - 1, owner(k), owner(k) % 2, f"P & {owner(k)}", "" if k % 7 == 0 else f"<page> [[T{k}]]"[:12]) for k in range(1, 9003)]
+
+
+def test_small_history_files_are_read_once(spark, scratch_dir):
+    """Made-up files of one page each; every file is an input partition of its own."""
+    for i in range(20):
+        with open(f"{scratch_dir}/h{i}", "w") as out:
+            out.write(f"<page><title>T{i}</title><ns>0</ns><id>{i}</id><revision><id>{i}</id></revision></page>")
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name in names:
+            spark.conf.set(name, "4m")
+        spark.sparkContext.setJobGroup("small-history", "small-history")
+        assert sorted(r.page_id for r in xml.read_history(spark, scratch_dir).collect()) == list(range(20))
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("small-history") for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))) < 40
