@@ -29,7 +29,7 @@ from linkgraph.llm.tables import written
 SCALE = 1_000_000_000
 #: Size of the bitmap of prefixes that stay: 8 MB, whatever the corpus.
 BITMAP_BITS = 1 << 26
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 3 << 20
 #: A task adds up this many prefix counts before it passes them on.
 HELD_PREFIXES = 1 << 19
 
