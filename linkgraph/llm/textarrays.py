@@ -26,7 +26,6 @@ LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_tables: dict[str, np.ndarray] = {"n": np.zeros(0)}
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,29 +55,39 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    if len(_tables["n"]) < n:
-        size = max(n, min(2 * n, SLICE_BYTES + 1))
-        for name, base in (("n", _BASE), ("inverse", _INVERSE)):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            _tables[name] = np.cumprod(factors, dtype=np.uint64)
-    return _tables["n"], _tables["inverse"]
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
+    factors = np.full(n, base % (1 << 64), np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+#: Any power of the hash base, or of its inverse, is the product of one of these and a power of ``base ** _STEP``.
+_STEP = 1 << 12
+_LOW, _LOW_INVERSE = _powers(_BASE, _STEP), _powers(_INVERSE, _STEP)
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial hash, from which :func:`span_hashes` hashes any span in constant time."""
-    powers, _ = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    high = _powers(pow(_BASE, _STEP, 1 << 64), len(data) // _STEP + 1)
+    # Eight bytes for each byte of text are enough: all steps work in place, block by block.
+    for number, start in enumerate(range(0, len(data), _STEP)):
+        block = sums[start + 1 : start + _STEP + 1]
+        block[:] = data[start : start + _STEP]
+        block += np.uint64(1)
+        block *= _LOW[: len(block)]
+        block *= high[number]
+        block[:1] += sums[start]
+        np.cumsum(block, out=block)
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans [start, end); equal bytes give equal hashes wherever they stand."""
-    _, inverse = _powers(len(sums))
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    high = _powers(pow(_INVERSE, _STEP, 1 << 64), len(sums) // _STEP + 1)
+    inverse = high[starts // _STEP] * _LOW_INVERSE[starts % _STEP]
+    return mix((sums[ends] - sums[starts]) * inverse + (ends - starts).astype(np.uint64))
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

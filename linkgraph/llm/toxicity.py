@@ -93,12 +93,15 @@ class Words:
         words = [number[start + part.word - 1] + 1 for start, part in zip(before, parts)]
         ends = np.cumsum([0, *map(len, words)])
         sizes = np.concatenate([np.diff(part.gram_bounds)[1:] for part in parts])
-        grams = np.concatenate([part.grams for part in parts])
+        # Distinct words are numbered as they first appear, so their n-grams are already in order.
+        new = np.zeros(len(hashes), bool)
+        new[first] = True
+        grams = np.concatenate([part.grams for part in parts])[np.repeat(new, sizes)]
         return cls(
             np.concatenate(words),
             np.concatenate([[0], *(start + part.bounds[1:] for start, part in zip(ends, parts))]),
             np.append(0, np.concatenate([part.buckets[1:] for part in parts])[first]),
-            grams[ta.ragged((np.cumsum(sizes) - sizes)[first], sizes[first])],
+            grams,
             np.concatenate([[0, 0], np.cumsum(sizes[first])]),
             hashes[first],
         )
@@ -109,9 +112,11 @@ class Words:
         number = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // STRIDE)), 0)
         text = np.repeat(np.arange(len(sizes)), number)
         start = self.bounds[text] + STRIDE * ta.ragged(np.zeros(len(sizes), np.int64), number)
-        at = start + np.arange(WINDOW)[:, None]
-        word = np.append(self.word, 0)
-        return np.where(at < self.bounds[text + 1], word[np.minimum(at, len(self.word))], 0), text
+        word, end = np.append(self.word, 0).astype(np.int32), self.bounds[text + 1]
+        window = np.zeros((WINDOW, len(text)), np.int32)
+        for t in range(WINDOW):
+            window[t] = np.where(start + t < end, word[np.minimum(start + t, len(self.word))], 0)
+        return window, text
 
 
 @dataclass
@@ -133,12 +138,14 @@ class ToxicityModel:
             scale = {"words": 0.01, "grams": 0.3, "bias": 0, "attend": 0.3}.get(name, 0 if name[0] == "c" else 1 / np.sqrt(shape[-1]))
             self.p[name] = (random.standard_normal(shape) * scale).astype(np.float32)
 
-    def word_vectors(self, words: Words) -> np.ndarray:
+    def word_vectors(self, words: Words, block: int = 8192) -> np.ndarray:
         """Input vector of every distinct word."""
         vectors = self.p["words"][words.buckets]
-        if len(vectors) > 1:
-            number = np.diff(words.gram_bounds)[1:].astype(np.float32)
-            vectors[1:] += np.add.reduceat(self.p["grams"][words.grams], words.gram_bounds[1:-1], axis=0) / number[:, None]
+        # A few words at a time: the vectors of all their n-grams take many times the memory of the result.
+        for start in range(1, len(vectors), block):
+            bounds = words.gram_bounds[start : start + block + 1]
+            grams = self.p["grams"][words.grams[bounds[0] : bounds[-1]]]
+            vectors[start : start + block] += np.add.reduceat(grams, bounds[:-1] - bounds[0], axis=0) / np.diff(bounds).astype(np.float32)[:, None]
         return vectors
 
     def _read(self, side: str, gates: np.ndarray, window: np.ndarray, keep: list | None) -> np.ndarray:
@@ -212,7 +219,7 @@ class ToxicityModel:
         words = Words.joined([Words.of(*ta.text_bytes(part.column("text"))) for part in parts] or [Words.of(*ta.text_bytes(texts))])
         window, text = words.windows()
         random, label = np.random.default_rng(self.seed), labels[text].astype(np.float32)
-        gram_word = np.repeat(np.arange(len(words.buckets)), np.diff(words.gram_bounds))
+        gram_word = np.repeat(np.arange(len(words.buckets), dtype=np.int32), np.diff(words.gram_bounds))
         share = 1 / np.maximum(np.diff(words.gram_bounds), 1)[gram_word].astype(np.float32)
         memory = {name: [np.zeros_like(value), np.zeros_like(value)] for name, value in self.p.items()}
         step = 0

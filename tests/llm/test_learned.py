@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -180,6 +181,26 @@ def test_a_toxicity_window_holds_every_passage_of_half_its_size():
     assert all(any(set(words.word[k : k + 32]) <= w for w in windows) for k in range(300 - 31))
 
 
+def peak_memory(work):
+    """Bytes that ``work`` held at most, beyond what was held before."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_hashes_and_word_vectors_is_a_small_multiple_of_the_text():
+    data = np.resize(np.frombuffer(b"some made-up words ", np.uint8), 3 << 20)
+    assert peak_memory(lambda: textarrays.prefix_sums(data)) < 10 * len(data)
+    texts = pa.array([" ".join(f"word{i}" for i in range(100_000))])
+    words, model = toxicity.Words.of(*textarrays.text_bytes(texts)), toxicity.ToxicityModel()
+    whole = model.word_vectors(words, block=1 << 20)
+    assert peak_memory(lambda: model.word_vectors(words)) < 4 * whole.nbytes
+    assert (model.word_vectors(words) == whole).all()
+
+
 def test_toxicity_is_trained_outside_the_driver(labelled, monkeypatch):
     """Training takes many times the memory of its sample, so the driver only receives the weights."""
     seen = []
