@@ -187,3 +187,17 @@ def test_small_history_files_are_read_once(spark, scratch_dir):
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup("small-history") for stage in tracker.getJobInfo(job).stageIds}
     assert sum(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))) < 40
+
+
+def test_small_bzip2_files_give_the_same_rows_as_split_ones(spark, tmp_path):
+    # Made-up pages; the second has no end tag, and the file consists of two bzip2 streams.
+    page = "<page><title>Straße {0}</title><ns>0</ns><id>{0}</id><revision><id>{0}</id><text>made up {0}</text></revision>"
+    pages = [page.format(1) + "</page>\n", page.format(2) + "\n", page.format(3) + "</page>\n", page.format(4)]
+    (tmp_path / "shard.bz2").write_bytes(bz2.compress("".join(pages[:2]).encode()) + bz2.compress("".join(pages[2:]).encode()))
+    (tmp_path / "plain.xml").write_text("".join(pages), encoding="utf-8")
+    rows = {name: [r[:-1] for r in xml.read_pages(spark, str(tmp_path / name)).orderBy("id", "_corrupt_record").collect()] for name in ("shard.bz2", "plain.xml")}
+    assert rows["shard.bz2"] == rows["plain.xml"] and len(rows["plain.xml"]) == 4
+    both = xml.read_pages(spark, str(tmp_path))
+    assert both.groupBy("shard").count().orderBy("shard").collect() == [("plain.xml", 4), ("shard.bz2", 4)]
+    # Python unpacks small files several times faster than Spark's splittable reader.
+    assert "MapInArrow" in both._jdf.queryExecution().executedPlan().toString()
