@@ -1,18 +1,21 @@
-"""Incoming-link counts maintained by a stateful stream with retraction.
-
-Each page's current version lives in Spark's state store, keyed by page id
-(``applyInPandasWithState``), so the stream never rereads or rewrites a page
-table: per micro-batch only the pages that arrive are looked at.  When an
-arriving row is newer than the stored version (same order as a batch load),
-the operator emits -1 for every link of the superseded article version and
-+1 for every link of the new one; a page that turned into a redirect or left
-namespace 0 emits only retractions.  Older, repeated or out-of-order rows
-emit nothing.
-
-The deltas of a micro-batch are summed per link and applied to the stored
-count table as version ``batch id + 1``, computed from the version before it,
-so a replayed batch rewrites the same version; the state store is versioned
-by the same batch ids, so restarts neither lose nor double-count rows.
+"""The article table and incoming-link counts, kept current as page files arrive.
+
+Every micro-batch adds a slice to the table ``page_changes``: the pages whose
+newest version (same order as a batch load) came with this batch, with their
+links and those of the version they replace.  Older, repeated or out-of-order
+rows add nothing.  The article table is each page's latest change.
+
+Link counts follow from a slice: -1 for every link of a replaced article
+version, +1 for every link of the new one; a page that turned into a redirect
+or left namespace 0 only retracts.  The sums are applied to the stored counts.
+
+Slices and counts of a micro-batch are version ``batch id + 1`` of their table,
+computed from the versions before it, so a replayed batch rewrites the same
+versions and restarts neither lose nor double-count rows.
+
+:func:`link_deltas` gives the same changes of counts as a stream of its own, for
+other sinks.  It keeps page versions in Spark's state store and calls Python for
+every page, which takes far longer.
 """
 
 from __future__ import annotations
@@ -20,12 +23,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkgraph.functions.wikitext import link_targets
-from linkgraph.operators.pages import flatten_rows, is_valid
+from linkgraph.operators.pages import current_pages, flatten_rows, is_valid, keep_newest
 from linkgraph.plans.store import Store
 from linkgraph.streaming.pages import _quarantine, page_file_stream
 
@@ -119,6 +122,20 @@ def link_deltas(rows: DataFrame) -> DataFrame:
     )
 
 
+def store_changes(batch: DataFrame, batch_id: int, store: Store) -> DataFrame:
+    """Store the pages whose newest version came with this micro-batch; ``replaced`` holds the links they had before."""
+    version = F.struct("time_stamp", "revision_id", "loaded_at", "has_text", "shard")
+    article = F.coalesce((F.col("ns") == 0) & ~F.col("is_redirect"), F.lit(False))
+    newest = current_pages(batch, with_links=True).select("page_id", "page_title", article.alias("article"), "links", version.alias("version"))
+    if store.exists_at("page_changes", batch_id):
+        earlier = store.read_batches("page_changes", at_most=batch_id).select("page_id", F.struct(version.alias("version"), "links").alias("change"))
+        stored = earlier.groupBy("page_id").agg(F.max("change").alias("stored"))
+        newest = newest.join(stored, "page_id", "left").where("stored IS NULL OR version > stored.version").withColumn("replaced", F.col("stored.links"))
+    else:
+        newest = newest.withColumn("replaced", F.lit(None).cast("array<string>"))
+    return store.write_at("page_changes", newest.select("page_id", "page_title", "article", "links", "replaced", "version.*"), batch_id + 1)
+
+
 def apply_deltas(deltas: DataFrame, batch_id: int, store: Store) -> None:
     """Sum a micro-batch's deltas per link and write the next count version."""
     summed = deltas.groupBy("link").agg(F.sum("delta").alias("delta"))
@@ -132,6 +149,14 @@ def apply_deltas(deltas: DataFrame, batch_id: int, store: Store) -> None:
     store.write_at("link_counts", updated.where(F.col("in_degree") > 0), batch_id + 1)
 
 
+def update_counts(batch: DataFrame, batch_id: int, store: Store) -> None:
+    """Store a micro-batch's page changes and the link counts that follow from them."""
+    changes = store_changes(batch, batch_id, store)
+    added = changes.select(F.explode("links").alias("link"), F.lit(1).cast("bigint").alias("delta"))
+    retracted = changes.select(F.explode("replaced").alias("link"), F.lit(-1).cast("bigint").alias("delta"))
+    apply_deltas(added.unionByName(retracted), batch_id, store)
+
+
 def run_link_count_stream(
     spark: SparkSession,
     source: str,
@@ -146,11 +171,9 @@ def run_link_count_stream(
     Bad rows go to the quarantine table by a second query on the same files.
     """
     rows = page_file_stream(spark, source, files_per_batch, bytes_per_batch)
-    counts = (
-        link_deltas(rows)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_deltas(df, batch_id, store))
-        .option("checkpointLocation", f"{checkpoint}/counts")
-    )
+    counts = rows.writeStream.foreachBatch(
+        lambda df, batch_id: update_counts(df, batch_id, store)
+    ).option("checkpointLocation", f"{checkpoint}/counts")
     quarantine = rows.writeStream.foreachBatch(
         lambda df, batch_id: _quarantine(df, store, batch_id + 1)
     ).option("checkpointLocation", f"{checkpoint}/quarantine")
@@ -162,96 +185,13 @@ def run_link_count_stream(
     return counts.start(), quarantine.start()
 
 
-# --- the article table as a change log ---------------------------------------
-
-CHANGE_SCHEMA = (
-    "page_id long, page_title string, revision_id long, time_us long, article boolean, links array<string>"
-)
-PAGE_STATE_SCHEMA = (
-    "time_us long, revision_id long, loaded_us long, has_text boolean, shard string, page_title string"
-)
-
-
-def page_change_operator():
-    """State function: emit a page's new current version whenever it changes.
-
-    The state holds only the version key and title; the emitted row carries
-    the links.  Self-contained so it is shipped to executors by value.
-    """
-
-    def present(value) -> bool:
-        return value is not None and not (isinstance(value, float) and pd.isna(value))
-
-    def version_key(time_us, revision_id, loaded_us, has_text, shard) -> tuple:
-        return (
-            present(time_us),
-            int(time_us) if present(time_us) else 0,
-            present(revision_id),
-            int(revision_id) if present(revision_id) else 0,
-            present(loaded_us),
-            int(loaded_us) if present(loaded_us) else 0,
-            bool(has_text),
-            present(shard),
-            shard if present(shard) else "",
-        )
-
-    def operator(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        current_key = version_key(*tuple(state.get)[:5]) if state.exists else None
-        best, best_key = None, current_key
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                cand_key = version_key(row.time_us, row.revision_id, row.loaded_us, row.has_text, row.shard)
-                if best_key is None or cand_key > best_key:
-                    best, best_key = row, cand_key
-        if best is None:
-            return
-        state.update(
-            (
-                int(best.time_us) if present(best.time_us) else None,
-                int(best.revision_id) if present(best.revision_id) else None,
-                int(best.loaded_us) if present(best.loaded_us) else None,
-                bool(best.has_text),
-                best.shard if present(best.shard) else None,
-                best.page_title if present(best.page_title) else None,
-            )
-        )
-        yield pd.DataFrame(
-            {
-                "page_id": [int(key[0])],
-                "page_title": [best.page_title if present(best.page_title) else None],
-                "revision_id": [int(best.revision_id) if present(best.revision_id) else None],
-                "time_us": [int(best.time_us) if present(best.time_us) else None],
-                "article": [bool(best.article)],
-                "links": [list(best.links) if best.links is not None else None],
-            }
-        )
-
-    return operator
-
-
-def page_changes(rows: DataFrame) -> DataFrame:
-    """Streaming rows of pages whose current version changed in a micro-batch."""
-    return page_versions(rows).groupBy("page_id").applyInPandasWithState(
-        page_change_operator(), CHANGE_SCHEMA, PAGE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def write_changes(changes: DataFrame, batch_id: int, store: Store) -> None:
-    """Store a micro-batch's page changes as its own slice (rewritten on replay)."""
-    changes.write.mode("overwrite").parquet(f"{store.table_root('page_changes')}/batch={batch_id}")
-
-
 def current_articles_from_changes(store: Store) -> DataFrame:
     """The article link table: each page's latest change, if that version is an article."""
-    changes = store.spark.read.parquet(store.table_root("page_changes"))
-    latest = changes.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("page_id").orderBy(F.desc("batch")))
-    ).where(F.col("_n") == 1)
-    return latest.where(F.col("article")).select(
+    return keep_newest(store.read_batches("page_changes")).where("article").select(
         "page_id",
         "page_title",
         "revision_id",
-        F.timestamp_micros("time_us").alias("time_stamp"),
+        "time_stamp",
         "links",
         F.size("links").cast("bigint").alias("out_degree"),
     )
@@ -266,13 +206,11 @@ def run_page_change_stream(
     available_now: bool = True,
     bytes_per_batch: int | None = None,
 ):
-    """Keep the article table current as a change log; page versions live in the state store."""
+    """Keep the article table current as a log of page changes."""
     rows = page_file_stream(spark, source, files_per_batch, bytes_per_batch)
-    changes = (
-        page_changes(rows)
-        .writeStream.foreachBatch(lambda df, batch_id: write_changes(df, batch_id, store))
-        .option("checkpointLocation", f"{checkpoint}/changes")
-    )
+    changes = rows.writeStream.foreachBatch(
+        lambda df, batch_id: store_changes(df, batch_id, store)
+    ).option("checkpointLocation", f"{checkpoint}/changes")
     quarantine = rows.writeStream.foreachBatch(
         lambda df, batch_id: _quarantine(df, store, batch_id + 1)
     ).option("checkpointLocation", f"{checkpoint}/quarantine")

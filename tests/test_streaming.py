@@ -86,3 +86,15 @@ def test_small_files_share_a_micro_batch(spark, scratch_dir):
     quarantine.awaitTermination()
     assert {r.link: r.in_degree for r in store.read("link_counts").collect()} == EXPECTED_COUNTS
     assert store.current_path("link_counts").endswith("v=1")
+
+
+def test_count_stream_stores_only_page_changes(spark, scratch_dir):
+    """A batch adds the pages it changed, with the links they had before; replaying it changes nothing."""
+    store = Store(spark, f"{scratch_dir}/store")
+    batches = [spark.createDataFrame(rows, PAGE_ROW) for rows in FILES]
+    for batch_id in (0, 1, 1, 2):
+        scounts.update_counts(batches[batch_id], batch_id, store)
+    changes = store.read_batches("page_changes").collect()
+    assert sorted((r.page_id, r.revision_id, r.replaced) for r in changes if r.page_id != 1) == [(2, 20, None), (3, 30, None)]
+    assert sorted((r.revision_id, r.article, r.replaced or []) for r in changes if r.page_id == 1) == [(10, True, []), (11, False, ["B", "C"])]
+    assert {r.link: r.in_degree for r in store.read("link_counts").collect()} == EXPECTED_COUNTS
