@@ -142,6 +142,17 @@ def test_load_dump_files(spark, scratch_dir):
     assert sorted(tuple(r) for r in store.read("link_counts").collect()) == [("No", 1), ("P1", 2), ("P2", 1), ("P3", 1)]
 
 
+def test_load_dump_files_keeps_parsed_rows(spark, scratch_dir):
+    """The load reads rows that were parsed once; one of these made-up pages is corrupt."""
+    with open(scratch_dir + "/dump.xml", "w") as fh:
+        fh.write("<page><title>A</title><ns>0</ns><id>1</id><revision><id>5</id><timestamp>2015-01-01T00:00:00Z</timestamp><text>[[A]]</text></revision></page>\n<page><title>B</title><ns>0</ns><id>2</page>\n")
+    store = Store(spark, scratch_dir + "/store")
+    jobs.load_dump_files(spark, scratch_dir + "/*.xml", store)
+    rows = store.read("page_rows").collect()
+    assert [r.title for r in rows if r._corrupt_record is None] == ["A"]
+    assert [r.shard for r in rows] == ["dump.xml"] * 2 and all(r.loaded_at for r in rows)
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_page_larger_than_a_split_loses_no_revision(spark, scratch_dir, compress):
     """Made up for the test: a page over many splits between two short ones, one without revisions, and markup in texts."""
